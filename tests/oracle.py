@@ -81,16 +81,21 @@ def _close(a, b, rel=1e-9):
     return a == b
 
 
-def assert_same_rows(spark_df, expected: pd.DataFrame, rel: float = 1e-9) -> None:
-    got_pd = spark_df.toPandas()
-    assert list(got_pd.columns) == list(expected.columns), (list(got_pd.columns), list(expected.columns))
-    got = sorted(_rows(got_pd), key=_key)
-    exp = sorted(_rows(expected), key=_key)
+def sql_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
+    cur = duck(folder).execute(sql)
+    columns = [d[0] for d in cur.description]
+    return columns, cur.fetchall()
+
+
+def assert_same_rows(spark_df, expected: tuple[list[str], list[tuple]], rel: float = 1e-9) -> None:
+    columns, rows = expected
+    assert list(spark_df.columns) == list(columns), (list(spark_df.columns), list(columns))
+    got = sorted((tuple(_norm_value(v) for v in r) for r in spark_df.collect()), key=_key)
+    exp = sorted((tuple(_norm_value(v) for v in r) for r in rows), key=_key)
     assert len(got) == len(exp), f"row count {len(got)} != {len(exp)}"
     for g, e in zip(got, exp):
         assert _close(g, e, rel), f"\n got {g}\n exp {e}"
 
 
 def check_against_sql(spark_df, folder: str, sql: str, rel: float = 1e-9) -> None:
-    expected = duck(folder).execute(sql).fetchdf()
-    assert_same_rows(spark_df, expected, rel)
+    assert_same_rows(spark_df, sql_rows(folder, sql), rel)
