@@ -70,3 +70,14 @@ def write_extracts(df: DataFrame, path: str, file_column: str = "source_file") -
         .option("ignoreTrailingWhiteSpace", "false")
         .csv(path)
     )
+
+
+def inferred_types(spark: SparkSession, path: str) -> DataFrame:
+    """Column name, position and the type Spark infers for each column of headed extracts.
+
+    Inference is Spark's own distributed pass over the files; only the
+    resulting schema (one entry per column) reaches the driver.
+    """
+    schema = read_extracts_inferred(spark, path).schema
+    rows = [(f.name, i + 1, f.dataType.simpleString()) for i, f in enumerate(schema.fields)]
+    return spark.createDataFrame(rows, "column_name string, position int, inferred_type string")

@@ -1,0 +1,49 @@
+"""Tables replaced by whole versions, for merges on plain Parquet.
+
+A merge reads the current version, computes the next one and writes it to a
+new folder ``<root>/version=<n>``; only after that write succeeds is ``n``
+appended to the small log table ``<root>/_versions``.  A crash during a
+merge leaves the last committed version intact, and rerunning a merge with
+the same ``n`` rewrites the same folder, so replays are harmless.  (With a
+table format that has its own transaction log, such as Delta, ``MERGE``
+replaces this.)
+"""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
+
+from lakecheck.sources.tables import write_table
+
+
+def _log(root: str) -> str:
+    return os.path.join(root, "_versions")
+
+
+def version_path(root: str, version: int) -> str:
+    return os.path.join(root, f"version={version}")
+
+
+def latest_version(spark: SparkSession, root: str) -> int | None:
+    """The highest committed version number, or None for a table not yet written."""
+    try:
+        row = spark.read.parquet(_log(root)).agg(F.max("version").alias("v")).first()
+    except AnalysisException:
+        return None
+    return None if row is None or row["v"] is None else int(row["v"])
+
+
+def read_latest(spark: SparkSession, root: str) -> DataFrame | None:
+    v = latest_version(spark, root)
+    return None if v is None else spark.read.parquet(version_path(root, v))
+
+
+def commit(spark: SparkSession, df: DataFrame, root: str, version: int) -> int:
+    """Write ``df`` as ``version`` and record it; returns the rows written."""
+    rows = write_table(df, version_path(root, version), label=f"version {version}")
+    spark.createDataFrame([(int(version),)], "version bigint").write.mode("append").parquet(_log(root))
+    return rows
