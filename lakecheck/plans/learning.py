@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +13,7 @@ from lakecheck.operators.current import current_employees, with_employee_key
 from lakecheck.operators.matching import match_names
 from lakecheck.operators.models import GroupedMedianRegressor, categorical_logistic_pipeline, positive_probability
 from lakecheck.plans.workforce import REPORT_YEAR_END, completed_years
-from lakecheck.sources.tables import DEPARTMENTS, EMPLOYEE_FIELDS, EMPLOYEE_ROWS, read_input
+from lakecheck.sources.tables import DEPARTMENTS, EMPLOYEE_FIELDS, EMPLOYEE_ROWS, read_input, run_folder
 
 # Held-out employees: every fifth key.
 TEST_MODULUS = 5
@@ -102,8 +103,11 @@ def attrition_classifier(spark: SparkSession, sf_dir: str) -> DataFrame:
         "last_seen_day",
     ]
     data = data.select("employee_key", "status", "label", *categorical, *[F.col(c).cast("double").alias(c) for c in numeric])
-    model = categorical_logistic_pipeline(categorical, numeric, "label").fit(data.where(~_is_test(F.col("employee_key"))))
-    scored = positive_probability(model, data, "attrition_probability")
+    fitted = categorical_logistic_pipeline(categorical, numeric, "label").fit(data.where(~_is_test(F.col("employee_key"))))
+    # The trained model is kept with the run and scoring uses the saved copy.
+    path = f"{run_folder(spark, 'attrition_model')}/model"
+    fitted.write().overwrite().save(path)
+    scored = positive_probability(PipelineModel.load(path), data, "attrition_probability")
     return scored.select(
         "employee_key", F.col("dept").alias("department_key"), "job_level", "status", "attrition_probability",
         _is_test(F.col("employee_key")).alias("held_out"),
