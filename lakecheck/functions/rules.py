@@ -107,6 +107,19 @@ def all_pass(rules: Sequence[Rule]) -> Column:
     return out
 
 
+def where_all_pass(rules: Sequence[Rule]) -> Column:
+    """Condition for ``where``: every rule passes.
+
+    A filter drops rows whose condition is NULL, so the rules can be combined
+    without the NULL guard; that keeps plain predicates such as ``IS NOT
+    NULL`` and ``IN`` visible to the Parquet scan for pushdown.
+    """
+    out = F.lit(True)
+    for r in rules:
+        out = out & r.check
+    return out
+
+
 def failed_names(rules: Sequence[Rule], sep: str = ",") -> Column:
     """Comma-joined names of the failing rules, in rule order; '' when none fail."""
     names = F.array(*[F.when(~r.passes(), F.lit(r.name)) for r in rules])

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakecheck.functions.rules import all_pass, strict_rules
+from lakecheck.functions.rules import strict_rules, where_all_pass
 from lakecheck.functions.values import employee_key
 
 ORDER_COLUMNS = ("extracted_at", "source_file", "line_no")
@@ -50,7 +50,7 @@ def current_employees(bronze: DataFrame, columns: Sequence[str] | None = None) -
     keeps the aggregate buffer and the shuffle narrow.
     """
     payload = list(columns) if columns is not None else list(bronze.columns)
-    valid = with_employee_key(bronze.where(all_pass(strict_rules())))
+    valid = with_employee_key(bronze.where(where_all_pass(strict_rules())))
     return latest_per_key(valid, "employee_key", ORDER_COLUMNS, payload)
 
 

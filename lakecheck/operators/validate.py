@@ -11,13 +11,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakecheck.functions.rules import Rule, all_pass, basic_rules, failed_names, strict_rules
+from lakecheck.functions.rules import Rule, all_pass, basic_rules, failed_names, strict_rules, where_all_pass
 from lakecheck.functions.values import iso_date
 
 
 def passing(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Rows passing every rule (repeats kept)."""
-    return df.where(all_pass(rules))
+    return df.where(where_all_pass(rules))
 
 
 def failing(df: DataFrame, rules: Sequence[Rule], reason_col: str = "failed_rules") -> DataFrame:

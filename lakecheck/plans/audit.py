@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakecheck.functions.rules import all_pass, strict_rules
+from lakecheck.functions.rules import strict_rules, where_all_pass
 from lakecheck.functions.values import (
     MICROS_PER_HOUR,
     employee_key,
@@ -174,7 +174,7 @@ def _rows(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _valid(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return _rows(spark, sf_dir).where(all_pass(strict_rules()))
+    return _rows(spark, sf_dir).where(where_all_pass(strict_rules()))
 
 
 def id_normalization_report(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakecheck.functions.rules import all_pass, strict_rules
+from lakecheck.functions.rules import all_pass, strict_rules, where_all_pass
 from lakecheck.functions.values import employee_key
 from lakecheck.sources.tables import EMPLOYEE_ROWS, read_input
 
@@ -25,7 +25,7 @@ SAMPLE_TARGET_ROWS = 20_000
 
 def approx_distinct_employees(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Approximate distinct employees per department over valid rows (HyperLogLog++)."""
-    rows = read_input(spark, sf_dir, EMPLOYEE_ROWS).where(all_pass(strict_rules()))
+    rows = read_input(spark, sf_dir, EMPLOYEE_ROWS).where(where_all_pass(strict_rules()))
     keyed = rows.select("department", employee_key("employee_id").alias("k")).where(F.col("k").isNotNull())
     return keyed.groupBy("department").agg(F.approx_count_distinct("k", DISTINCT_RSD).alias("distinct_employees"))
 
@@ -38,7 +38,7 @@ def approx_top_managers(spark: SparkSession, sf_dir: str, share: float = HEAVY_H
     any other; the total comes from a scalar subquery over the same rows.
     The reported counts are exact, which satisfies any error bound.
     """
-    rows = read_input(spark, sf_dir, EMPLOYEE_ROWS).where(all_pass(strict_rules()))
+    rows = read_input(spark, sf_dir, EMPLOYEE_ROWS).where(where_all_pass(strict_rules()))
     named = rows.select(employee_key("manager_id").alias("manager_key")).where(F.col("manager_key").isNotNull())
     total = named.select(F.count(F.lit(1))).scalar()
     counts = named.groupBy("manager_key").agg(F.count(F.lit(1)).alias("rows_estimate"))

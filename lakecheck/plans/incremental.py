@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from lakecheck.functions.rules import all_pass, strict_rules
+from lakecheck.functions.rules import strict_rules, where_all_pass
 from lakecheck.functions.values import iso_date
 from lakecheck.operators.cdc import AFTER_FIELDS, usable_events
 from lakecheck.operators.current import ORDER_COLUMNS, latest_per_key, with_employee_key
@@ -68,7 +68,7 @@ SILVER_STATE_COLUMNS = ("employee_key", *EMPLOYEE_FIELDS, "source_file", "line_n
 
 def silver_rows(batch: DataFrame) -> DataFrame:
     """Strict-valid rows with a usable id, in the shape of the Silver state."""
-    valid = with_employee_key(batch.where(all_pass(strict_rules()))).where(F.col("employee_key").isNotNull())
+    valid = with_employee_key(batch.where(where_all_pass(strict_rules()))).where(F.col("employee_key").isNotNull())
     return valid.withColumn("hire_date", iso_date("hire_date")).select(*SILVER_STATE_COLUMNS)
 
 

@@ -6,7 +6,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakecheck.functions.rules import all_pass, strict_rules
+from lakecheck.functions.rules import all_pass, strict_rules, where_all_pass
 from lakecheck.functions.values import finite_number_value, iso_date, name_key
 from lakecheck.operators.anomaly import score_rows, shape_frequencies
 from lakecheck.operators.current import current_employees, with_employee_key
@@ -63,7 +63,7 @@ def salary_model_by_level(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _history_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per-employee features from the valid extract history plus the current row."""
     rows = read_input(spark, sf_dir, EMPLOYEE_ROWS)
-    valid = with_employee_key(rows.where(all_pass(strict_rules()))).where(F.col("employee_key").isNotNull())
+    valid = with_employee_key(rows.where(where_all_pass(strict_rules()))).where(F.col("employee_key").isNotNull())
     hist = valid.groupBy("employee_key").agg(
         F.count(F.lit(1)).alias("extract_rows"),
         F.count_distinct("salary").alias("salary_values"),

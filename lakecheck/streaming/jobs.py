@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lakecheck.functions.rules import all_pass, failed_names, strict_rules
+from lakecheck.functions.rules import failed_names, strict_rules, where_all_pass
 from lakecheck.functions.values import number_value, utc_hour_start
 from lakecheck.operators.validate import parse_date_append, parse_date_in_place
 from lakecheck.plans.incremental import apply_change_batch
@@ -114,7 +114,7 @@ def running_gold(rows: DataFrame, root: str, checkpoint: str) -> StreamingQuery:
     the complete Gold is written to ``<root>/gold/batch_id=<id>``; the
     latest batch folder is the current Gold.
     """
-    valid = rows.where(all_pass(strict_rules()))
+    valid = rows.where(where_all_pass(strict_rules()))
     agg = valid.groupBy("department").agg(
         F.count(F.lit(1)).alias("valid_rows"), F.sum(number_value("salary")).alias("_sum")
     )
