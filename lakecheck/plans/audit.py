@@ -32,9 +32,9 @@ from lakecheck.plans.workforce import (
     FINITE_SALARY_SQL,
     department_dimension,
 )
-from lakecheck.sources.tables import EMPLOYEE_FIELDS, EMPLOYEE_ROWS, read_input
+from lakecheck.sources.tables import DEPARTMENTS, EMPLOYEE_FIELDS, EMPLOYEE_ROWS, read_input
 
-# --- reference SQL ------------------------------------------------------------
+# --- expected-result SQL ------------------------------------------------------------
 
 ID_NORMALIZATION_SQL = f"""
 SELECT employee_id AS raw_id, {EMPLOYEE_KEY_SQL} AS employee_key, CAST(count(*) AS BIGINT) AS rows
@@ -353,3 +353,24 @@ def salary_change_between_extracts(spark: SparkSession, sf_dir: str) -> DataFram
     return seq.where(F.col("previous_salary").isNotNull() & (F.col("salary") != F.col("previous_salary"))).select(
         "employee_key", "extracted_at", "source_file", "line_no", "previous_salary", "salary", change.alias("change_pct")
     )
+
+
+CLOSED_DEPARTMENT_ROWS_SQL = f"""
+WITH v AS (
+  SELECT DISTINCT source_file, line_no, department, CAST(timezone('UTC', extracted_at) AS DATE) AS extract_date
+  FROM employee_rows WHERE {STRICT_VALID_SQL}
+),
+d AS (SELECT lower(regexp_replace(trim(department, ' '), ' +', ' ', 'g')) AS k, dept_code, closed_on FROM departments)
+SELECT v.source_file, v.line_no, v.department, d.dept_code, d.closed_on, v.extract_date
+FROM v JOIN d ON lower(regexp_replace(trim(v.department, ' '), ' +', ' ', 'g')) = d.k
+WHERE d.closed_on IS NOT NULL AND d.closed_on < v.extract_date
+"""
+
+
+def closed_department_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Valid rows that place an employee in a department already closed when the file was cut."""
+    v = _valid(spark, sf_dir).select("source_file", "line_no", "department", utc_date("extracted_at").alias("extract_date"))
+    closed = read_input(spark, sf_dir, DEPARTMENTS).where(F.col("closed_on").isNotNull())
+    dims = checked_broadcast(closed.select(name_key("department").alias("_dkey"), "dept_code", "closed_on"))
+    hits = v.withColumn("_dkey", name_key("department")).join(dims, "_dkey").where(F.col("closed_on") < F.col("extract_date"))
+    return hits.select("source_file", "line_no", "department", "dept_code", "closed_on", "extract_date").distinct()

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lakecheck.operators import contract as c
 from lakecheck.sources.tables import EMPLOYEE_FIELDS, EMPLOYEE_ROWS, FIELD_RULES, read_input, read_table, run_folder, write_table
 
-# --- reference SQL ------------------------------------------------------------------
+# --- expected-result SQL ------------------------------------------------------------------
 # The contract is read from field_rules by unpivoting the raw fields, so the SQL
 # states the checks once for all fields.
 

@@ -61,7 +61,7 @@ EMPLOYEE_ROW_COLUMNS_SQL = (
     "work_location, employment_type, source_file, line_no, extracted_at, landed_at"
 )
 
-# --- reference SQL ----------------------------------------------------------
+# --- expected-result SQL ----------------------------------------------------------
 
 SILVER_STRICT_SQL = f"""
 SELECT employee_id, name, salary, ({ISO_HIRE_DATE_SQL}) AS hire_date, department, email, phone,

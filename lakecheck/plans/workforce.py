@@ -321,3 +321,44 @@ def duplicate_email_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 def latest_row_per_employee(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each employee's most recent raw row, valid or not."""
     return latest_raw_rows(_rows(spark, sf_dir))
+
+
+HEADCOUNT_VS_BUDGET_SQL = f"""
+WITH {CURRENT_EMPLOYEES_SQL},
+d AS (SELECT *, lower(regexp_replace(trim(department, ' '), ' +', ' ', 'g')) AS k FROM departments),
+a AS (
+  SELECT d.dept_code, count(*) AS n FROM cur JOIN d ON {NAME_KEY_DEPT_SQL.replace('department', 'cur.department')} = d.k
+  WHERE cur.status = 'Active' GROUP BY d.dept_code
+)
+SELECT d.dept_code, d.department, d.budget_headcount, CAST(coalesce(a.n, 0) AS BIGINT) AS active_employees,
+       CASE WHEN d.budget_headcount > 0 THEN coalesce(a.n, 0) / d.budget_headcount END AS budget_utilization,
+       d.closed_on IS NULL AS is_open
+FROM d LEFT JOIN a ON a.dept_code = d.dept_code
+"""
+
+
+def headcount_vs_budget(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Current Active headcount of each known department against its budgeted headcount.
+
+    Employees are matched to departments by the department-name key; the
+    per-department counts come from one aggregate and meet the small
+    departments table in a size-checked broadcast join.
+    """
+    depts = read_input(spark, sf_dir, DEPARTMENTS)
+    cur = _current(spark, sf_dir, ["department", "status"]).where(F.col("status") == "Active")
+    dims = checked_broadcast(depts.select(name_key("department").alias("_dkey"), "dept_code"))
+    active = (
+        cur.select(name_key("department").alias("_dkey"))
+        .join(dims, "_dkey")
+        .groupBy("dept_code")
+        .agg(F.count(F.lit(1)).alias("active_employees"))
+    )
+    out = depts.join(active, "dept_code", "left").withColumn("active_employees", F.coalesce("active_employees", F.lit(0)))
+    return out.select(
+        "dept_code",
+        "department",
+        "budget_headcount",
+        "active_employees",
+        F.when(F.col("budget_headcount") > 0, F.col("active_employees") / F.col("budget_headcount")).alias("budget_utilization"),
+        F.col("closed_on").isNull().alias("is_open"),
+    )

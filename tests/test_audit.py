@@ -1,4 +1,4 @@
-"""Audit and history reports against their reference SQL."""
+"""Audit and history reports against their expected-result SQL."""
 
 import pytest
 
@@ -19,11 +19,12 @@ CASES = [
     (a.headcount_month_end, a.HEADCOUNT_MONTH_END_SQL),
     (a.salary_change_between_extracts, a.SALARY_CHANGE_SQL),
     (a.name_variants_report, a.NAME_VARIANTS_SQL),
+    (a.closed_department_rows, a.CLOSED_DEPARTMENT_ROWS_SQL),
 ]
 
 
 @pytest.mark.parametrize("fn,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, sf001, fn, sql):
+def test_matches_expected_sql(spark, sf001, fn, sql):
     check_against_sql(fn(spark, sf001), sf001, sql, rel=1e-9)
 
 

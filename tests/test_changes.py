@@ -1,4 +1,4 @@
-"""Change-feed queries against reference SQL, and order independence of the CDC operators."""
+"""Change-feed queries against expected-result SQL, and order independence of the CDC operators."""
 
 import pytest
 from pyspark.sql import functions as F
@@ -19,7 +19,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("fn,sql", CASES, ids=[x[0].__name__ for x in CASES])
-def test_matches_reference_sql(spark, sf001, fn, sql):
+def test_matches_expected_sql(spark, sf001, fn, sql):
     check_against_sql(fn(spark, sf001), sf001, sql)
 
 

@@ -1,4 +1,4 @@
-"""Contract checks against reference SQL, and the partition law between valid rows and rejects."""
+"""Contract checks against expected-result SQL, and the partition law between valid rows and rejects."""
 
 import pytest
 
@@ -16,7 +16,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("fn,sql", CASES, ids=[x[0].__name__ for x in CASES])
-def test_matches_reference_sql(spark, sf001, fn, sql):
+def test_matches_expected_sql(spark, sf001, fn, sql):
     check_against_sql(fn(spark, sf001), sf001, sql)
 
 

@@ -1,4 +1,4 @@
-"""Estimates checked against exact values computed by reference SQL."""
+"""Estimates checked against exact values computed by expected-result SQL."""
 
 from lakecheck.plans import estimates as e
 from lakecheck.plans.quality import STRICT_VALID_SQL

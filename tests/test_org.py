@@ -1,4 +1,4 @@
-"""Organisation structure queries against reference SQL, and the hierarchy operators on built graphs."""
+"""Organisation structure queries against expected-result SQL, and the hierarchy operators on built graphs."""
 
 import pytest
 
@@ -16,7 +16,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("fn,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, sf001, fn, sql):
+def test_matches_expected_sql(spark, sf001, fn, sql):
     check_against_sql(fn(spark, sf001), sf001, sql)
 
 

@@ -1,4 +1,4 @@
-"""Validation queries against their reference SQL on the sf0.01 tables."""
+"""Validation queries against their expected-result SQL on the sf0.01 tables."""
 
 import pytest
 
@@ -21,7 +21,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("fn,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, sf001, fn, sql):
+def test_matches_expected_sql(spark, sf001, fn, sql):
     check_against_sql(fn(spark, sf001), sf001, sql, rel=1e-9)
 
 

@@ -1,4 +1,4 @@
-"""Current-employee reports against their reference SQL."""
+"""Current-employee reports against their expected-result SQL."""
 
 import math
 
@@ -21,11 +21,12 @@ CASES = [
     (w.department_enrichment, w.DEPARTMENT_ENRICHMENT_SQL),
     (w.duplicate_email_report, w.DUPLICATE_EMAIL_SQL),
     (w.latest_row_per_employee, w.LATEST_ROW_SQL),
+    (w.headcount_vs_budget, w.HEADCOUNT_VS_BUDGET_SQL),
 ]
 
 
 @pytest.mark.parametrize("fn,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, sf001, fn, sql):
+def test_matches_expected_sql(spark, sf001, fn, sql):
     check_against_sql(fn(spark, sf001), sf001, sql, rel=1e-9)
 
 
