@@ -10,7 +10,8 @@ recompute from the last round only.
 
 Joins are keyed on the ancestor column, which is skewed in real hierarchies
 (everybody ends below the same few executives); the right side has one row
-per key, so adaptive execution can split a hot left partition.
+per key, so hot ancestors are split off and joined by broadcast
+(:func:`lakecheck.operators.skew.split_hot_join`).
 """
 
 from __future__ import annotations
@@ -20,6 +21,8 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakecheck.operators.skew import split_hot_join
+
 MAX_ROUNDS = 64
 
 
@@ -58,7 +61,7 @@ def resolve_chains(links: DataFrame, node: str = "node", parent: str = "parent")
                 F.lit(False).alias("s_done"),
             )
         ).withColumnRenamed("node", "s_node")
-        j = _cut(active.join(state, active["anc"] == state["s_node"], "inner"))
+        j = _cut(split_hot_join(active, state, "anc", "s_node", "inner"))
         newly = j.where("s_done").select("node", (F.col("dist") + F.col("depth")).cast("int").alias("depth"), "top")
         active = j.where(~F.col("s_done")).select(
             "node", F.col("s_anc").alias("anc"), (F.col("dist") + F.col("s_dist")).cast("int").alias("dist")
@@ -96,7 +99,9 @@ def find_cycles(links: DataFrame, node: str = "node", parent: str = "parent") ->
     for _ in range(rounds):
         r = g.select(F.col("node").alias("r_node"), F.col("anc").alias("r_anc"), F.col("mn").alias("r_mn"))
         g = _cut(
-            g.join(r, g["anc"] == r["r_node"]).select("node", F.col("r_anc").alias("anc"), F.least("mn", "r_mn").alias("mn"))
+            split_hot_join(g, r, "anc", "r_node", "inner").select(
+                "node", F.col("r_anc").alias("anc"), F.least("mn", "r_mn").alias("mn")
+            )
         )
     on_cycle = g.select(F.col("anc").alias("node")).distinct()
     members = g.join(on_cycle, "node", "left_semi").select("node", F.col("mn").alias("cycle_id"))

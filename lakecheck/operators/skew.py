@@ -1,0 +1,43 @@
+"""Joins that split hot keys off before the shuffle.
+
+In a lookup join the right side has one row per key, but the left side can
+hold a key on a large share of its rows -- every employee's chain ends at the
+same few executives.  A shuffle join sends all of a key's rows to one task.
+Here the keys holding more than ``1/fanout`` of the left rows are found with a
+partial aggregate; there can be at most ``fanout`` of them, so they and their
+right-side rows are a proven-small table that is broadcast.  Left rows with a
+hot key join that broadcast table in place, without a shuffle; the remaining
+rows take the ordinary shuffle join.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# A key is hot when it holds more than 1/HOT_FANOUT of the left rows.
+HOT_FANOUT = 200
+
+
+def hot_keys(left: DataFrame, key: str, fanout: int = HOT_FANOUT) -> DataFrame:
+    """Keys holding more than ``1/fanout`` of the rows (at most ``fanout`` of them)."""
+    total = left.select(F.count(F.lit(1))).scalar()
+    counts = left.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    return counts.where(F.col("_n") * F.lit(fanout) > total).select(F.col(key).alias("_hot"))
+
+
+def split_hot_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str, how: str = "inner", fanout: int = HOT_FANOUT) -> DataFrame:
+    """``left.join(right, left[left_key] == right[right_key], how)`` for a right side unique per key.
+
+    ``how`` is ``inner`` or ``left``.  Hot keys are joined by broadcast, the
+    rest by the usual shuffle join; the union is the same result.
+    """
+    if how not in ("inner", "left"):
+        raise ValueError("split_hot_join supports inner and left joins")
+    hot = F.broadcast(hot_keys(left, left_key, fanout))
+    left_hot = left.join(hot, left[left_key] == hot["_hot"], "left_semi")
+    left_cold = left.join(hot, left[left_key] == hot["_hot"], "left_anti")
+    right_hot = F.broadcast(right.join(hot, right[right_key] == hot["_hot"], "left_semi"))
+    a = left_hot.join(right_hot, left_hot[left_key] == right_hot[right_key], how)
+    b = left_cold.join(right, left_cold[left_key] == right[right_key], how)
+    return a.unionByName(b)

@@ -9,6 +9,7 @@ from lakecheck.functions.values import employee_key, name_key
 from lakecheck.operators.current import current_employees
 from lakecheck.operators.hierarchy import ancestor_pairs, find_cycles, resolve_chains
 from lakecheck.operators.lookup import checked_broadcast
+from lakecheck.operators.skew import split_hot_join
 from lakecheck.plans.workforce import CURRENT_EMPLOYEES_SQL
 from lakecheck.sources.tables import DEPARTMENTS, EMPLOYEE_ROWS, read_input
 
@@ -98,11 +99,14 @@ def manager_links(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Current employees with ``manager_id`` as written, its key ``mk`` and ``manager_key``.
 
     ``manager_key`` is ``mk`` when it names a current employee, else NULL.
+    A manager named by many employees is a hot join key; it is split off and
+    joined by broadcast.
     """
     cur = current_employees(read_input(spark, sf_dir, EMPLOYEE_ROWS), ["manager_id"])
-    raw = cur.select("employee_key", "manager_id", employee_key("manager_id").alias("mk"))
-    keys = cur.select(F.col("employee_key").alias("_k"), F.lit(True).alias("_is_current"))
-    joined = raw.join(keys, raw["mk"] == keys["_k"], "left")
+    # Materialised once: the snapshot is read four times by the hot-key split below.
+    raw = cur.select("employee_key", "manager_id", employee_key("manager_id").alias("mk")).checkpoint(eager=True)
+    keys = raw.select(F.col("employee_key").alias("_k"), F.lit(True).alias("_is_current"))
+    joined = split_hot_join(raw, keys, "mk", "_k", "left")
     return joined.select(
         "employee_key", "manager_id", "mk", F.when(F.col("_is_current"), F.col("mk")).alias("manager_key")
     )
