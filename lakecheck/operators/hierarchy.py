@@ -10,8 +10,9 @@ recompute from the last round only.
 
 Joins are keyed on the ancestor column, which is skewed in real hierarchies
 (everybody ends below the same few executives); the right side has one row
-per key, so hot ancestors are split off and joined by broadcast
-(:func:`lakecheck.operators.skew.split_hot_join`).
+per key, so on large rounds hot ancestors are split off and joined by
+broadcast (:func:`lakecheck.operators.skew.lookup_join`).  Each round's
+termination check is one aggregate over the checkpointed round.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakecheck.operators.skew import split_hot_join
+from lakecheck.operators.skew import lookup_join
 
 MAX_ROUNDS = 64
 
@@ -50,7 +51,10 @@ def resolve_chains(links: DataFrame, node: str = "node", parent: str = "parent")
     done = base.where(F.col("parent").isNull()).select("node", F.lit(0).alias("depth"), F.col("node").alias("top"))
     active = base.where(F.col("parent").isNotNull()).select("node", F.col("parent").alias("anc"), F.lit(1).alias("dist"))
     done, active = _cut(done), _cut(active)
+    active_rows = active.count()
     for _ in range(MAX_ROUNDS):
+        if active_rows == 0:
+            break
         state = done.select(
             "node", F.lit(None).cast(base.schema["node"].dataType).alias("s_anc"), F.lit(None).cast("int").alias("s_dist"),
             "depth", "top", F.lit(True).alias("s_done"),
@@ -61,13 +65,15 @@ def resolve_chains(links: DataFrame, node: str = "node", parent: str = "parent")
                 F.lit(False).alias("s_done"),
             )
         ).withColumnRenamed("node", "s_node")
-        j = _cut(split_hot_join(active, state, "anc", "s_node", "inner"))
+        j = _cut(lookup_join(active, state, "anc", "s_node", "inner", active_rows))
+        counts = j.agg(F.count(F.when(F.col("s_done"), 1)).alias("newly"), F.count(F.when(~F.col("s_done"), 1)).alias("left")).first()
         newly = j.where("s_done").select("node", (F.col("dist") + F.col("depth")).cast("int").alias("depth"), "top")
         active = j.where(~F.col("s_done")).select(
             "node", F.col("s_anc").alias("anc"), (F.col("dist") + F.col("s_dist")).cast("int").alias("dist")
         )
         done = done.unionByName(newly)
-        if newly.isEmpty():
+        active_rows = int(counts["left"])
+        if int(counts["newly"]) == 0:
             break
     resolved = done.select("node", "depth", "top", F.lit(False).alias("in_cycle"))
     stuck = active.select(
@@ -99,7 +105,7 @@ def find_cycles(links: DataFrame, node: str = "node", parent: str = "parent") ->
     for _ in range(rounds):
         r = g.select(F.col("node").alias("r_node"), F.col("anc").alias("r_anc"), F.col("mn").alias("r_mn"))
         g = _cut(
-            split_hot_join(g, r, "anc", "r_node", "inner").select(
+            lookup_join(g, r, "anc", "r_node", "inner", n).select(
                 "node", F.col("r_anc").alias("anc"), F.least("mn", "r_mn").alias("mn")
             )
         )

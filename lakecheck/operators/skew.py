@@ -41,3 +41,15 @@ def split_hot_join(left: DataFrame, right: DataFrame, left_key: str, right_key:
     a = left_hot.join(right_hot, left_hot[left_key] == right_hot[right_key], how)
     b = left_cold.join(right, left_cold[left_key] == right[right_key], how)
     return a.unionByName(b)
+
+
+# Below this many left rows a single task handles any one key quickly, so the
+# hot-key split (two extra passes) is not worth it.
+SPLIT_MIN_ROWS = 1_000_000
+
+
+def lookup_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str, how: str, left_rows: int) -> DataFrame:
+    """Join against a right side unique per key, splitting hot keys when ``left_rows`` is large."""
+    if left_rows > SPLIT_MIN_ROWS:
+        return split_hot_join(left, right, left_key, right_key, how)
+    return left.join(right, left[left_key] == right[right_key], how)

@@ -9,7 +9,7 @@ from lakecheck.functions.values import employee_key, name_key
 from lakecheck.operators.current import current_employees
 from lakecheck.operators.hierarchy import ancestor_pairs, find_cycles, resolve_chains
 from lakecheck.operators.lookup import checked_broadcast
-from lakecheck.operators.skew import split_hot_join
+from lakecheck.operators.skew import lookup_join
 from lakecheck.plans.workforce import CURRENT_EMPLOYEES_SQL
 from lakecheck.sources.tables import DEPARTMENTS, EMPLOYEE_ROWS, read_input
 
@@ -103,10 +103,10 @@ def manager_links(spark: SparkSession, sf_dir: str) -> DataFrame:
     joined by broadcast.
     """
     cur = current_employees(read_input(spark, sf_dir, EMPLOYEE_ROWS), ["manager_id"])
-    # Materialised once: the snapshot is read four times by the hot-key split below.
+    # Materialised once: it is counted, then read again by the join (twice more when hot keys are split).
     raw = cur.select("employee_key", "manager_id", employee_key("manager_id").alias("mk")).checkpoint(eager=True)
     keys = raw.select(F.col("employee_key").alias("_k"), F.lit(True).alias("_is_current"))
-    joined = split_hot_join(raw, keys, "mk", "_k", "left")
+    joined = lookup_join(raw, keys, "mk", "_k", "left", raw.count())
     return joined.select(
         "employee_key", "manager_id", "mk", F.when(F.col("_is_current"), F.col("mk")).alias("manager_key")
     )
