@@ -78,3 +78,17 @@ def test_ancestor_pairs(spark):
     df = spark.createDataFrame([("a", None), ("b", "a"), ("c", "b"), ("d", "a")], "node string, parent string")
     got = {(r["ancestor"], r["node"], r["distance"]) for r in ancestor_pairs(df).collect()}
     assert got == {("a", "a", 0), ("b", "b", 0), ("c", "c", 0), ("d", "d", 0), ("a", "b", 1), ("b", "c", 1), ("a", "c", 2), ("a", "d", 1)}
+
+
+def test_chains_and_cycles_with_hot_keys_split(spark, monkeypatch):
+    from lakecheck.operators import skew
+
+    monkeypatch.setattr(skew, "SPLIT_MIN_ROWS", 0)
+    graph = dict(GRAPH)
+    graph.update({1000 + i: 10 for i in range(300)})  # one manager with many reports
+    graph.update({2000 + i: 31 for i in range(200)})  # many employees leading into a cycle
+    df = spark.createDataFrame(list(graph.items()), "node bigint, parent bigint")
+    got = {r["node"]: (r["depth"], r["top"], r["in_cycle"]) for r in resolve_chains(df).collect()}
+    assert got == _brute_chains(graph)
+    cyc = {r["node"]: (r["cycle_id"], r["cycle_length"]) for r in find_cycles(df).collect()}
+    assert cyc == _brute_cycles(graph)
