@@ -374,3 +374,71 @@ def closed_department_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
     dims = checked_broadcast(closed.select(name_key("department").alias("_dkey"), "dept_code", "closed_on"))
     hits = v.withColumn("_dkey", name_key("department")).join(dims, "_dkey").where(F.col("closed_on") < F.col("extract_date"))
     return hits.select("source_file", "line_no", "department", "dept_code", "closed_on", "extract_date").distinct()
+
+
+WORKFORCE_FLOW_SQL = f"""
+WITH v AS (
+  SELECT DISTINCT {EMPLOYEE_KEY_SQL} AS k, source_file, line_no, extracted_at,
+         lower(regexp_replace(trim(department, ' '), ' +', ' ', 'g')) AS dept, status
+  FROM employee_rows WHERE {STRICT_VALID_SQL}
+),
+l AS (
+  SELECT *, lag(dept) OVER w AS prev_dept, lag(status) OVER w AS prev_status
+  FROM v WHERE k IS NOT NULL
+  WINDOW w AS (PARTITION BY k ORDER BY extracted_at, source_file, line_no)
+),
+e AS (
+  SELECT dept, CAST(date_trunc('month', timezone('UTC', extracted_at)) AS DATE) AS month, 'exit' AS kind
+  FROM l WHERE prev_status = 'Active' AND status = 'Inactive'
+  UNION ALL
+  SELECT dept, CAST(date_trunc('month', timezone('UTC', extracted_at)) AS DATE), 'return'
+  FROM l WHERE prev_status = 'Inactive' AND status = 'Active'
+  UNION ALL
+  SELECT dept, CAST(date_trunc('month', timezone('UTC', extracted_at)) AS DATE), 'transfer_in'
+  FROM l WHERE prev_dept IS NOT NULL AND prev_dept <> dept
+  UNION ALL
+  SELECT prev_dept, CAST(date_trunc('month', timezone('UTC', extracted_at)) AS DATE), 'transfer_out'
+  FROM l WHERE prev_dept IS NOT NULL AND prev_dept <> dept
+)
+SELECT dept AS department_key, month,
+       CAST(count(*) FILTER (WHERE kind = 'exit') AS BIGINT) AS exits,
+       CAST(count(*) FILTER (WHERE kind = 'return') AS BIGINT) AS returns,
+       CAST(count(*) FILTER (WHERE kind = 'transfer_in') AS BIGINT) AS transfers_in,
+       CAST(count(*) FILTER (WHERE kind = 'transfer_out') AS BIGINT) AS transfers_out
+FROM e GROUP BY 1, 2
+"""
+
+
+def workforce_flow_monthly(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Monthly exits, returns and transfers per department between consecutive valid rows of an employee.
+
+    Departments are compared by their name key (trimmed, spaces collapsed,
+    lower case), so spelling variants are not transfers.  The previous row
+    comes from the hour-bucketed previous-row operator, and the events are
+    counted per (department key, UTC month of the later row).
+    """
+    v = with_employee_key(_valid(spark, sf_dir).select("employee_id", "source_file", "line_no", "extracted_at", "department", "status"))
+    v = v.select(
+        "employee_key", "source_file", "line_no", "extracted_at", name_key("department").alias("dept"), "status"
+    ).where(F.col("employee_key").isNotNull()).distinct()
+    seq = neighbour_within(
+        v, "employee_key", ["extracted_at", "source_file", "line_no"], utc_hour_start("extracted_at"), ["dept", "status"], "prev", "prev_"
+    )
+    month = utc_month("extracted_at")
+    moved = F.col("prev_dept").isNotNull() & (F.col("prev_dept") != F.col("dept"))
+    events = F.array_compact(
+        F.array(
+            F.when((F.col("prev_status") == "Active") & (F.col("status") == "Inactive"), F.struct(F.col("dept").alias("d"), F.lit("exit").alias("kind"))),
+            F.when((F.col("prev_status") == "Inactive") & (F.col("status") == "Active"), F.struct(F.col("dept").alias("d"), F.lit("return").alias("kind"))),
+            F.when(moved, F.struct(F.col("dept").alias("d"), F.lit("transfer_in").alias("kind"))),
+            F.when(moved, F.struct(F.col("prev_dept").alias("d"), F.lit("transfer_out").alias("kind"))),
+        )
+    )
+    ev = seq.select(month.alias("month"), F.explode(events).alias("e")).select(F.col("e.d").alias("department_key"), "month", F.col("e.kind").alias("kind"))
+    kind = F.col("kind")
+    return ev.groupBy("department_key", "month").agg(
+        F.count(F.when(kind == "exit", 1)).alias("exits"),
+        F.count(F.when(kind == "return", 1)).alias("returns"),
+        F.count(F.when(kind == "transfer_in", 1)).alias("transfers_in"),
+        F.count(F.when(kind == "transfer_out", 1)).alias("transfers_out"),
+    )

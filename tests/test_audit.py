@@ -20,6 +20,7 @@ CASES = [
     (a.salary_change_between_extracts, a.SALARY_CHANGE_SQL),
     (a.name_variants_report, a.NAME_VARIANTS_SQL),
     (a.closed_department_rows, a.CLOSED_DEPARTMENT_ROWS_SQL),
+    (a.workforce_flow_monthly, a.WORKFORCE_FLOW_SQL),
 ]
 
 
