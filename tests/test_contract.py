@@ -3,7 +3,7 @@
 import pytest
 
 from lakecheck.operators.contract import conform, load_contract, validate
-from lakecheck.plans import contract_checks as cc
+from lakecheck.plans import contract_queries as cc
 from lakecheck.sources.tables import EMPLOYEE_ROWS, FIELD_RULES, read_input
 from tests.oracle import check_against_sql
 
