@@ -15,7 +15,8 @@ _NUM = "'[+-]?(([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?|NaN|Infinity)'"
 _ISO = "CASE WHEN regexp_full_match({v}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN try_strptime({v}, '%Y-%m-%d')::DATE END"
 _INT_OK = "(regexp_full_match(trim({v}, ' '), '[+-]?[0-9]+') AND TRY_CAST(trim({v}, ' ') AS BIGINT) IS NOT NULL)"
 
-_CHECKED_SQL = f"""
+# Every (row, field, check) with whether the raw value fails the check.
+CHECKED_VALUES_SQL = f"""
 r AS (SELECT row_number() OVER () AS rid, * FROM employee_rows),
 rr AS (SELECT rid, source_file, line_no, {", ".join(EMPLOYEE_FIELDS)} FROM r),
 u AS (SELECT * FROM rr UNPIVOT INCLUDE NULLS (value FOR field_name IN ({", ".join(EMPLOYEE_FIELDS)}))),
@@ -51,13 +52,13 @@ x AS (
 """
 
 CONTRACT_VIOLATION_COUNTS_SQL = f"""
-WITH {_CHECKED_SQL}
+WITH {CHECKED_VALUES_SQL}
 SELECT field_name, check_name AS "check", CAST(count(*) AS BIGINT) AS violations
 FROM x WHERE failed GROUP BY field_name, check_name
 """
 
 CONTRACT_REJECTS_SQL = f"""
-WITH {_CHECKED_SQL},
+WITH {CHECKED_VALUES_SQL},
 bad AS (SELECT DISTINCT source_file, line_no, position, i, field_name || ':' || check_name AS label FROM x WHERE failed)
 SELECT source_file, line_no, string_agg(label, ',' ORDER BY position, i) AS failed_checks
 FROM bad GROUP BY source_file, line_no
@@ -88,7 +89,7 @@ _TYPED_COLUMNS_SQL = ", ".join(_typed_sql(f) for f in EMPLOYEE_FIELDS)
 CONTRACT_CONFORM_SQL = f"SELECT {_TYPED_COLUMNS_SQL} FROM employee_rows"
 
 CONTRACT_VALIDATE_SQL = f"""
-WITH {_CHECKED_SQL},
+WITH {CHECKED_VALUES_SQL},
 failing AS (SELECT DISTINCT rid FROM x WHERE failed)
 SELECT {_TYPED_COLUMNS_SQL} FROM r WHERE rid NOT IN (SELECT rid FROM failing)
 """
