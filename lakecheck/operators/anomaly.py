@@ -20,14 +20,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakecheck.operators.lookup import checked_broadcast
+from lakecheck.operators.lookup import BROADCAST_MAX_ROWS
+
+
+_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+_LOWER = "abcdefghijklmnopqrstuvwxyz"
+_DIGITS = "0123456789"
 
 
 def value_shape(c: Column) -> Column:
-    s = F.regexp_replace(c, "[A-Z]+", "A")
-    s = F.regexp_replace(s, "[a-z]+", "a")
-    s = F.regexp_replace(s, r"\p{L}+", "u")
-    s = F.regexp_replace(s, "[0-9]+", "9")
+    """Layout of a value: ASCII letter and digit classes by ``translate``, other letters ``u``, runs collapsed."""
+    s = F.translate(c, _UPPER + _LOWER + _DIGITS, "A" * 26 + "a" * 26 + "9" * 10)
+    s = F.regexp_replace(s, r"[\p{L}&&[^\x00-\x7F]]", "u")
+    s = F.regexp_replace(s, r"([Aa9u])\1+", "$1")
     return F.when(c.isNull(), F.lit("<null>")).when(c == "", F.lit("<empty>")).otherwise(s)
 
 
@@ -41,14 +46,17 @@ def shape_frequencies(df: DataFrame, fields: Sequence[str]) -> DataFrame:
     return counts.select("field_name", "shape", (-F.log(F.col("n") / total)).alias("surprise"))
 
 
-def score_rows(df: DataFrame, fields: Sequence[str], freq: DataFrame) -> DataFrame:
-    """Append ``anomaly_score`` (sum of field surprises), ``rarest_field`` and ``rarest_shape``."""
+def score_rows(df: DataFrame, fields: Sequence[str], freq: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Append ``anomaly_score`` (sum of field surprises), ``rarest_field`` and ``rarest_shape``.
+
+    One count of the whole frequency table bounds every per-field table, so
+    the per-field joins are broadcast after a single size check.
+    """
+    small = freq.limit(max_rows + 1).count() <= max_rows
     out = df
     for i, f in enumerate(fields):
-        t = checked_broadcast(
-            freq.where(F.col("field_name") == f).select(F.col("shape").alias(f"_s{i}"), F.col("surprise").alias(f"_x{i}"))
-        )
-        out = out.withColumn(f"_s{i}", value_shape(F.col(f))).join(t, f"_s{i}", "left")
+        t = freq.where(F.col("field_name") == f).select(F.col("shape").alias(f"_s{i}"), F.col("surprise").alias(f"_x{i}"))
+        out = out.withColumn(f"_s{i}", value_shape(F.col(f))).join(F.broadcast(t) if small else t, f"_s{i}", "left")
     parts = [F.struct(F.coalesce(F.col(f"_x{i}"), F.lit(0.0)).alias("x"), F.lit(f).alias("field"), F.col(f"_s{i}").alias("shape")) for i, f in enumerate(fields)]
     score = sum((F.coalesce(F.col(f"_x{i}"), F.lit(0.0)) for i in range(len(fields))), F.lit(0.0))
     rarest = F.greatest(*parts)

@@ -102,7 +102,10 @@ def attrition_classifier(spark: SparkSession, sf_dir: str) -> DataFrame:
         "tenure_years", "log_salary", "extract_rows", "salary_values", "departments_seen", "levels_seen", "span_days",
         "last_seen_day",
     ]
-    data = data.select("employee_key", "status", "label", *categorical, *[F.col(c).cast("double").alias(c) for c in numeric])
+    # Materialised once: every pipeline stage and optimiser iteration reads it.
+    data = data.select(
+        "employee_key", "status", "label", *categorical, *[F.col(c).cast("double").alias(c) for c in numeric]
+    ).checkpoint(eager=True)
     fitted = categorical_logistic_pipeline(categorical, numeric, "label").fit(data.where(~_is_test(F.col("employee_key"))))
     # The trained model is kept with the run and scoring uses the saved copy.
     path = f"{run_folder(spark, 'attrition_model')}/model"
