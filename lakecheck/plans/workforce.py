@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from lakecheck.functions.values import email_key, finite_number_value, iso_date, name_key
 from lakecheck.operators.current import current_employees, latest_raw_rows
-from lakecheck.operators.curate import finite_salary_stats
+from lakecheck.operators.curate import exact_median, finite_salary_stats
 from lakecheck.operators.lookup import checked_broadcast
 from lakecheck.operators.ranking import rank_desc_within, top_n_within
 from lakecheck.plans.quality import EMPLOYEE_ROW_COLUMNS_SQL, STRICT_VALID_SQL
@@ -177,13 +177,9 @@ def salary_stats_by_department(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def salary_median_by_department(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Exact median of finite salaries per department.
-
-    ``median`` keeps a value -> count map per group with partial aggregation,
-    so its state grows with distinct salaries, not with rows.
-    """
-    cur = _current(spark, sf_dir, ["department", "salary"]).withColumn("v", finite_number_value("salary"))
-    return cur.where(F.col("v").isNotNull()).groupBy("department").agg(F.median("v").alias("median_salary"))
+    """Exact median of finite salaries per department, from a value histogram (see ``exact_median``)."""
+    cur = _current(spark, sf_dir, ["department", "salary"]).select("department", finite_number_value("salary").alias("v"))
+    return exact_median(cur, "department", "v", "median_salary")
 
 
 def headcount_by_department_status(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -71,3 +71,16 @@ def test_split_hot_join_equals_join(spark):
         got = split_hot_join(left, right, "k", "rk", how, fanout=10)
         want = left.join(right, left["k"] == right["rk"], how)
         assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+
+
+def test_exact_median_equals_sorted_middle(spark):
+    import statistics
+
+    from lakecheck.operators.curate import exact_median
+
+    df = _events(spark).select(F.col("f").alias("g"), "v")
+    got = {r["g"]: r["median"] for r in exact_median(df, "g", "v").collect()}
+    groups = {}
+    for r in df.collect():
+        groups.setdefault(r["g"], []).append(r["v"])
+    assert got == {g: statistics.median(vs) for g, vs in groups.items()}
