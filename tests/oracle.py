@@ -50,21 +50,6 @@ def _norm_value(v):
     return v
 
 
-def _rows(df: pd.DataFrame) -> list[tuple]:
-    out = []
-    for rec in df.itertuples(index=False, name=None):
-        row = []
-        for v in rec:
-            try:
-                if v is not None and not isinstance(v, (list, tuple, np.ndarray)) and pd.isna(v) and not isinstance(v, float):
-                    v = None
-            except (TypeError, ValueError):
-                pass
-            row.append(_norm_value(v))
-        out.append(tuple(row))
-    return out
-
-
 def _key(row):
     return tuple((x is None, "" if x is None else str(x)) for x in row)
 
