@@ -9,6 +9,8 @@ from lakecheck.functions.rules import failed_names, strict_rules
 from lakecheck.functions.values import MICROS_PER_HOUR, utc_date
 from lakecheck.operators.cdc import AFTER_FIELDS, dedupe_events, final_state, flatten_after, history_intervals
 from lakecheck.plans.quality import STRICT_RULES_SQL
+from lakecheck.plans.incremental import apply_change_batch, current_records
+from lakecheck.sources import versioned
 from lakecheck.sources.tables import EMPLOYEE_CHANGES, read_input, read_table, run_folder, write_table
 
 # The default instant for the as-of query.
@@ -82,14 +84,15 @@ def cdc_dedupe_replays(spark: SparkSession, sf_dir: str) -> DataFrame:
 def cdc_apply_current_state(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Current record of every employee after applying inserts, updates and deletes.
 
-    The result is merged into a current-state table: re-applying the same
-    events gives the same table because the state is a function of the
-    event set, not of arrival order.
+    The events are merged into a current-state table keyed by employee_id
+    (deletes kept as tombstones, so a late older event cannot revive an
+    employee); the table holds each employee's final event.  Re-applying the
+    same events gives the same table because the state is a function of the
+    event set, not of arrival order or batching.
     """
-    state = final_state(_events(spark, sf_dir))
-    path = f"{run_folder(spark, 'cdc_current')}/current"
-    write_table(state, path, label="current_state")
-    return read_table(spark, path)
+    root = f"{run_folder(spark, 'cdc_current')}/state"
+    apply_change_batch(spark, root, _events(spark, sf_dir))
+    return current_records(versioned.read_latest(spark, root))
 
 
 def scd2_employee_history(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -42,3 +42,18 @@ def test_history_versions_chain(spark, sf001):
     bad = h.where(F.col("valid_to").isNotNull() & (F.col("valid_to") < F.col("valid_from"))).count()
     assert bad == 0
     assert h.groupBy("employee_id").agg(F.sum(F.col("is_current").cast("int")).alias("n")).where("n > 1").count() == 0
+
+
+def test_batched_merge_equals_one_shot(spark, sf001):
+    from lakecheck.plans.incremental import apply_change_batch, current_records
+    from lakecheck.sources import versioned
+    from lakecheck.sources.tables import run_folder
+
+    ev = read_input(spark, sf001, EMPLOYEE_CHANGES)
+    root = f"{run_folder(spark, 'merge_test')}/state"
+    # Batches applied newest first, and one batch applied twice.
+    for part in (2, 0, 1, 0):
+        apply_change_batch(spark, root, ev.where(F.abs(F.hash("change_id")) % 3 == part))
+    merged = current_records(versioned.read_latest(spark, root))
+    whole = final_state(ev)
+    assert_same_rows(merged, (whole.columns, [tuple(r) for r in whole.collect()]))
