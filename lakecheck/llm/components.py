@@ -37,6 +37,8 @@ def connected_components(spark: SparkSession, links: DataFrame) -> DataFrame:
         .select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v"))
         .distinct()
     )
+    edges.write.parquet(step := os.path.join(folder, "links"))
+    edges = spark.read.parquet(step)
     before = None
     done = 0
     while True:

@@ -6,10 +6,11 @@ image, so a signature costs half as many hash evaluations as one of minima
 alone.  Bands of signature values put similar sets into common buckets; a link
 is made only after the full sets are compared.
 
-No bucket is compared pair by pair as a whole.  First every member is compared
-with the bucket's smallest id; that joins groups of copies, however large, with
-one comparison each.  Only members of different components are compared after
-that, in blocks of bounded size, so no link between components is lost.
+No bucket is compared pair by pair as a whole.  First its members are linked by a
+tree of their most similar signatures, one comparison of full sets for each
+member; that joins groups of copies, however large.  Only members that are in
+different components after that are compared with each other, in blocks of
+bounded size, so no link between components is lost.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakecheck.llm.batches import sorted_groups
+from lakecheck.llm.batches import whole_groups
 from lakecheck.llm.components import connected_components
 from lakecheck.llm.words import hashed_words, mix, shingle_set
 from lakecheck.sources.tables import read_input, run_folder
@@ -36,8 +37,8 @@ BANDS = 48
 BAND_VALUES = 6
 # Members of a bucket compared at a time; larger buckets are compared block by block.
 BLOCK = 256
-# Signatures of sets at 0.75 agree in less than 0.6 of 288 values with probability below 1e-7.
-MIN_AGREEMENT = 0.6
+# Signatures of sets at similarity 0.75 agree in less than 0.65 of their 288 values with probability 5e-5.
+MIN_AGREEMENT = 0.65
 
 _rng = np.random.default_rng(20_11)
 _FACTORS = _rng.integers(0, 1 << 63, BANDS * BAND_VALUES // 2, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -91,21 +92,57 @@ def _compare_sets(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield batch.loc[keep, ["a", "b"]]
 
 
+def _marks(batch: pd.DataFrame) -> np.ndarray:
+    """One byte of each signature value, a row per document."""
+    return np.frombuffer(b"".join(batch["marks"]), dtype=np.uint8).reshape(len(batch), -1)
+
+
+def _tree(marks: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Links of a spanning tree of the most similar rows, without those that are too different."""
+    rest = np.arange(1, len(marks))
+    nearest, parent = (marks[rest] == marks[0]).mean(axis=1), np.zeros(len(rest), dtype=int)
+    while len(rest):
+        best = int(np.argmax(nearest))
+        row = rest[best]
+        if nearest[best] >= MIN_AGREEMENT:
+            yield parent[best], row
+        rest, nearest, parent = (np.delete(x, best) for x in (rest, nearest, parent))
+        agreement = (marks[rest] == marks[row]).mean(axis=1)
+        parent = np.where(agreement > nearest, row, parent)
+        nearest = np.maximum(agreement, nearest)
+
+
+def _pairs(nodes: np.ndarray, one: np.ndarray, two: np.ndarray) -> pd.DataFrame:
+    found = np.sort(np.column_stack([nodes[one], nodes[two]]), axis=1)
+    return pd.DataFrame(found[found[:, 0] != found[:, 1]], columns=["a", "b"])
+
+
+def _nearest_pairs(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The tree of likely links of each block of a bucket."""
+    for batch, begins in whole_groups(batches, ["bucket", "block"]):
+        marks, nodes, sizes = _marks(batch), batch["node"].to_numpy(), np.diff(begins)
+        two = begins[:-1][sizes == 2]
+        two = two[(marks[two] == marks[two + 1]).mean(axis=1) >= MIN_AGREEMENT]
+        yield _pairs(nodes, two, two + 1)
+        for begin, end in zip(begins[:-1][sizes > 2], begins[1:][sizes > 2]):
+            links = np.array(list(_tree(marks[begin:end])), dtype=int).reshape(-1, 2) + begin
+            yield _pairs(nodes, links[:, 0], links[:, 1])
+
+
 def _differing_pairs(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Likely pairs between components within one pair of blocks of a bucket."""
-    for group in sorted_groups(batches, ["bucket", "low", "high"]):
-        nodes, roots, sizes = (group[c].to_numpy() for c in ("node", "component", "n_shingles"))
-        marks = np.frombuffer(b"".join(group["marks"]), dtype=np.uint8).reshape(len(group), -1)
-        block, within = group["block"].to_numpy(), group["low"].iloc[0] == group["high"].iloc[0]
-        for i in range(len(group)):
-            other = roots != roots[i]
-            other &= (nodes > nodes[i]) if within else (block > block[i])
-            other &= 100 * np.minimum(sizes, sizes[i]) >= MIN_SIMILARITY_PCT * np.maximum(sizes, sizes[i])
-            rest = np.flatnonzero(other)
-            rest = rest[(marks[rest] == marks[i]).mean(axis=1) >= MIN_AGREEMENT]
-            if len(rest):
-                pair = np.sort(np.column_stack([np.full(len(rest), nodes[i]), nodes[rest]]), axis=1)
-                yield pd.DataFrame(pair, columns=["a", "b"])
+    """All likely links between components within one pair of blocks of a bucket."""
+    for batch, begins in whole_groups(batches, ["bucket", "low", "high"]):
+        marks = _marks(batch)
+        nodes, roots, sizes, block = (batch[c].to_numpy() for c in ("node", "component", "n_shingles", "block"))
+        within = (batch["low"] == batch["high"]).to_numpy()
+        for begin, end in zip(begins[:-1], begins[1:]):
+            for i in range(begin, end - 1):
+                rest = np.arange(i + 1, end)
+                rest = rest[(roots[rest] != roots[i]) & (within[i] | (block[rest] != block[i]))]
+                rest = rest[100 * np.minimum(sizes[rest], sizes[i]) >= MIN_SIMILARITY_PCT * np.maximum(sizes[rest], sizes[i])]
+                rest = rest[(marks[rest] == marks[i]).mean(axis=1) >= MIN_AGREEMENT]
+                if len(rest):
+                    yield _pairs(nodes, np.full(len(rest), i), rest)
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -150,41 +187,44 @@ def near_duplicate_classes(spark: SparkSession, docs: DataFrame) -> DataFrame:
     sets = stored(
         sketches.join(nodes.select(F.col("node").alias("doc_id"), "set_key"), ["doc_id", "set_key"]).drop("set_key"), "sets"
     )
-    entries = sets.select(F.col("doc_id").alias("node"), "n_shingles", F.explode("bands").alias("bucket"))
-    buckets = entries.groupBy("bucket").agg(F.min("node").alias("first"), F.count("*").alias("members")).where("members > 1")
-    members = stored(entries.join(buckets, "bucket"), "members")
+    entries = sets.select(F.col("doc_id").alias("node"), "n_shingles", "marks", F.explode("bands").alias("bucket"))
+    buckets = entries.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
+    blocks = F.ceil(F.col("members") / BLOCK).cast("long")
+    members = stored(
+        entries.join(buckets, "bucket").withColumn("block", F.pmod(F.xxhash64("node", "bucket"), blocks)), "members"
+    )
     texts = stored(
         docs.select("doc_id", "text").join(members.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi"),
         "texts",
     )
 
-    to_first = members.where("node > first").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()
-    links = stored(_confirmed(to_first, texts), "links-to-first")
+    nearest = (
+        members.select("bucket", "block", "node", "marks")
+        .repartition("bucket", "block")
+        .sortWithinPartitions("bucket", "block")
+        .mapInPandas(_nearest_pairs, "a long, b long")
+    )
+    links = stored(_confirmed(nearest.distinct(), texts), "links")
     copies = sketches.where("set_key is not null").join(nodes, "set_key").where("doc_id <> node").select("doc_id", "node")
     joined = connected_components(spark, links)
 
     # What remains of a bucket: members of different components, in blocks compared two by two.
-    placed = members.where("members > 2").join(
-        joined.select(F.col("id").alias("node"), "component"), "node", "left"
-    ).withColumn("component", F.coalesce("component", "node"))
+    placed = members.join(joined.select(F.col("id").alias("node"), "component"), "node", "left").withColumn(
+        "component", F.coalesce("component", "node")
+    )
     mixed = placed.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
-    blocks = F.ceil(F.col("members") / BLOCK).cast("long")
-    block = F.pmod(F.xxhash64("node"), blocks)
     paired = (
-        placed.where("node > first")
+        placed.where("members > 2")
         .join(mixed.select("bucket"), "bucket", "left_semi")
-        .join(sets.select(F.col("doc_id").alias("node"), "marks"), "node")
-        .withColumn("block", block)
         .withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
         .withColumn("low", F.least("block", "with"))
         .withColumn("high", F.greatest("block", "with"))
-        .drop("first", "members", "with")
+        .drop("members", "with")
         .repartition("bucket", "low", "high")
         .sortWithinPartitions("bucket", "low", "high")
     )
     across = stored(paired.mapInPandas(_differing_pairs, "a long, b long").distinct(), "pairs-across")
-    more = _confirmed(across, texts)
-    classes = connected_components(spark, links.union(more).union(copies))
+    classes = connected_components(spark, joined.union(_confirmed(across, texts)).union(copies))
 
     return (
         sketches.select("doc_id", "n_shingles")
