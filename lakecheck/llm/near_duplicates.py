@@ -187,19 +187,22 @@ def near_duplicate_classes(spark: SparkSession, docs: DataFrame) -> DataFrame:
     sets = stored(
         sketches.join(nodes.select(F.col("node").alias("doc_id"), "set_key"), ["doc_id", "set_key"]).drop("set_key"), "sets"
     )
-    entries = sets.select(F.col("doc_id").alias("node"), "n_shingles", "marks", F.explode("bands").alias("bucket"))
+    entries = sets.select(F.col("doc_id").alias("node"), F.explode("bands").alias("bucket"))
     buckets = entries.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
     blocks = F.ceil(F.col("members") / BLOCK).cast("long")
     members = stored(
         entries.join(buckets, "bucket").withColumn("block", F.pmod(F.xxhash64("node", "bucket"), blocks)), "members"
     )
+    marks = sets.select(F.col("doc_id").alias("node"), "n_shingles", "marks")
     texts = stored(
         docs.select("doc_id", "text").join(members.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi"),
         "texts",
     )
 
     nearest = (
-        members.select("bucket", "block", "node", "marks")
+        members.select("bucket", "block", "node")
+        .join(marks, "node")
+        .drop("n_shingles")
         .repartition("bucket", "block")
         .sortWithinPartitions("bucket", "block")
         .mapInPandas(_nearest_pairs, "a long, b long")
@@ -216,6 +219,7 @@ def near_duplicate_classes(spark: SparkSession, docs: DataFrame) -> DataFrame:
     paired = (
         placed.where("members > 2")
         .join(mixed.select("bucket"), "bucket", "left_semi")
+        .join(marks, "node")
         .withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
         .withColumn("low", F.least("block", "with"))
         .withColumn("high", F.greatest("block", "with"))
