@@ -61,10 +61,11 @@ def repeated_chunks(docs: DataFrame) -> DataFrame:
     position.  Chunks of one line and blank ones never count as repeated.  Two
     different chunks with the same hash (one pair among billions of chunks) stay.
     """
+    # The outer explodes keep Spark from testing for empty arrays first, which would cut every text twice.
     chunks = text_chunks(docs.select("doc_id", "text")).withColumn("keys", F.transform("chunks", lambda c: F.xxhash64(c)))
     several_lines = F.col("chunk").contains("\n") & F.col("chunk").rlike(r"\S")
     texts = (
-        chunks.select("doc_id", F.explode("chunks").alias("chunk"))
+        chunks.select("doc_id", F.explode_outer("chunks").alias("chunk"))
         .where(several_lines)
         .groupBy(F.xxhash64("chunk").alias("key"), "chunk")
         .agg(F.min("doc_id").alias("first_doc"), F.count("*").alias("places"))
@@ -75,7 +76,7 @@ def repeated_chunks(docs: DataFrame) -> DataFrame:
         .where("texts = 1 and places > 1")
         .select("key", "first_doc")
     )
-    places = chunks.select("doc_id", "keys", F.posexplode("keys").alias("at", "key")).select(
+    places = chunks.select("doc_id", "keys", F.posexplode_outer("keys").alias("at", "key")).select(
         "doc_id", "at", "key", (F.array_position("keys", F.col("key")) <= F.col("at")).alias("again")
     )
     return (
