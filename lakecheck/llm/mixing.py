@@ -27,10 +27,6 @@ PARTS = 8_192
 # Target weights are source sizes to this power: large sources count less than their size, small ones more.
 TEMPERING = 0.5
 
-_SOURCE = F.coalesce(F.col("source"), F.lit(""))
-_CHARS = F.coalesce(F.length("text"), F.lit(0)).cast("long")
-_ORDER = F.xxhash64(F.lit("mix"), F.col("doc_id"))
-
 
 def source_sizes(sizes: DataFrame) -> dict[str, int]:
     """Characters by source; fails beyond PERIOD sources, which no schedule could hold."""
@@ -133,10 +129,13 @@ def mixed_order(docs: DataFrame, weights: dict[str, float] | None = None) -> Dat
     sources count as one source with the empty name, null texts as empty ones;
     repeated rows are placed one by one.
     """
-    part = F.shiftrightunsigned(_ORDER, 64 - (PARTS - 1).bit_length()).cast("int")
+    source = F.coalesce("source", F.lit("")).alias("mix_source")
+    chars = F.coalesce(F.length("text"), F.lit(0)).cast("long")
+    shuffled = F.xxhash64(F.lit("mix"), "doc_id")
+    part = F.shiftrightunsigned(shuffled, 64 - (PARTS - 1).bit_length()).cast("int")
     before = Window.partitionBy("mix_source").orderBy("mix_part").rowsBetween(Window.unboundedPreceding, -1)
     sizes = (
-        docs.select(_SOURCE.alias("mix_source"), part.alias("mix_part"), _CHARS.alias("chars"))
+        docs.select(source, part.alias("mix_part"), chars.alias("chars"))
         .groupBy("mix_source", "mix_part")
         .agg(F.sum("chars").alias("chars"))
     )
@@ -147,7 +146,7 @@ def mixed_order(docs: DataFrame, weights: dict[str, float] | None = None) -> Dat
     own = [c for c in docs.columns if not c.startswith("mix_")]
     earlier = Window.partitionBy("mix_source", "mix_part").orderBy("mix_key", "doc_id").rowsBetween(Window.unboundedPreceding, -1)
     placed = (
-        docs.select(*own, _SOURCE.alias("mix_source"), part.alias("mix_part"), _ORDER.alias("mix_key"), _CHARS.alias("mix_chars"))
+        docs.select(*own, source, part.alias("mix_part"), shuffled.alias("mix_key"), chars.alias("mix_chars"))
         .withColumn("mix_chars", F.coalesce(F.sum("mix_chars").over(earlier), F.lit(0)))
         .join(
             sizes.select("mix_source", "mix_part", F.coalesce(F.sum("chars").over(before), F.lit(0)).alias("mix_before")),
