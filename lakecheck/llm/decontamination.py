@@ -133,7 +133,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                     for words in hashed_words(batch["text"])
                     for text, item, *rest in index.leaks(words)
                 ]
-                out = pd.DataFrame(rows, columns=["doc_id", "item_id", "doc_word", "item_word", "agreeing_words"])
+                out = pd.DataFrame(rows, columns=["doc_id", "item_id", "doc_word", "item_word", "agreeing_words"], dtype=object)
                 yield out.sort_values("agreeing_words", ascending=False, kind="stable").drop_duplicates(["doc_id", "item_id"])
 
         found = found.union(map_frames(docs.select("doc_id", "text"), search, schema))

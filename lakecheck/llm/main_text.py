@@ -162,7 +162,7 @@ def _features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             layouts = [(path, style) for path, style in parsed.styles if path in paths]
             for kind, found in (("content", plain), ("layout", layouts)):
                 rows += [(host, path, kind, xxhash.xxh3_64_intdigest(x) >> 1, page) for path, x in set(found)]
-        yield pd.DataFrame(rows, columns=["host", "path", "kind", "feature", "page_id"])
+        yield pd.DataFrame(rows, columns=["host", "path", "kind", "feature", "page_id"], dtype=object)
 
 
 def site_frames(pages: DataFrame) -> DataFrame:

@@ -79,7 +79,7 @@ def _deadline(share: Column, k: Column) -> Column:
 
 
 def schedule(spark: SparkSession, blocks: dict[str, int], weights: dict[str, float]) -> DataFrame:
-    """One row per source: ``plan``, its phases with the slots that its blocks take in a period."""
+    """One row per source: ``mix_plan``, its phases with the slots that its blocks take in a period."""
     rows = spark.createDataFrame(
         phases(blocks, weights), "first_slot long, sources array<string>, shares array<int>, first_blocks array<long>"
     )
@@ -116,7 +116,7 @@ def schedule(spark: SparkSession, blocks: dict[str, int], weights: dict[str, flo
             ).alias("phase"),
         )
         .groupBy("mix_source")
-        .agg(F.sort_array(F.collect_list("phase")).alias("plan"))
+        .agg(F.sort_array(F.collect_list("phase")).alias("mix_plan"))
     )
 
 
@@ -155,7 +155,7 @@ def mixed_order(docs: DataFrame, weights: dict[str, float] | None = None) -> Dat
         .withColumn("mix_block", F.floor((F.col("mix_before") + F.col("mix_chars")) / BLOCK_CHARS))
         .join(F.broadcast(plans), "mix_source")  # PERIOD slots for each phase, and no more phases than sources
         .withColumn(
-            "mix_phase", F.element_at(F.filter("plan", lambda p: p["first_block"] <= F.col("mix_block")), -1)
+            "mix_phase", F.element_at(F.filter("mix_plan", lambda p: p["first_block"] <= F.col("mix_block")), -1)
         )
     )
     share, nth = F.col("mix_phase.share"), F.col("mix_block") - F.col("mix_phase.first_block")

@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakecheck.llm.batches import whole_groups
+from lakecheck.llm.batches import map_frames, whole_groups
 from lakecheck.llm.components import connected_components
 from lakecheck.llm.words import hashed_words, mix, shingle_set
 from lakecheck.sources.tables import read_input, run_folder
@@ -72,7 +72,7 @@ def _sketches(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 bands = mix((values.reshape(BANDS, -1) * place).sum(axis=1, dtype=np.uint64) + band_no)
                 key = xxhash.xxh3_128_digest(shingles.tobytes())
                 out.append((ids.iloc[row], len(shingles), key, bands.view(np.int64), mix(values).astype(np.uint8).tobytes()))
-            yield pd.DataFrame(out, columns=["doc_id", "n_shingles", "set_key", "bands", "marks"])
+            yield pd.DataFrame(out, columns=["doc_id", "n_shingles", "set_key", "bands", "marks"], dtype=object)
 
 
 def _shingle_sets(texts: Iterable[str | None]) -> Iterator[np.ndarray]:
@@ -172,8 +172,8 @@ def near_duplicate_classes(spark: SparkSession, docs: DataFrame) -> DataFrame:
         return spark.read.parquet(path)
 
     sketches = stored(
-        docs.select("doc_id", "text").mapInPandas(
-            _sketches, "doc_id long, n_shingles long, set_key binary, bands array<long>, marks binary"
+        map_frames(
+            docs.select("doc_id", "text"), _sketches, "doc_id long, n_shingles long, set_key binary, bands array<long>, marks binary"
         ),
         "sketches",
     )

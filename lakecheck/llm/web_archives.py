@@ -66,7 +66,7 @@ def write_archives(captures: DataFrame, path: str, segment_bytes: int = SEGMENT_
     that with the largest id is stored; the others become revisits of it.  Rows
     that repeat an id are one capture; rows without an id or response are left out.
     """
-    rows = captures.where("capture_id is not null and response is not null").dropDuplicates(["capture_id"])
+    rows = captures.select("capture_id", "url", "response").where("capture_id is not null and response is not null").dropDuplicates(["capture_id"])
     digests = map_frames(rows.select("capture_id", "response"), _digests, "capture_id long, digest string")
     stored = digests.groupBy("digest").agg(F.max("capture_id").alias("stored_id"))
     revisit = F.col("capture_id") != F.col("stored_id")
