@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 
 # A plain decimal number with optional sign, fraction and exponent, or the
 # special values NaN and Infinity (Java spelling), after trimming spaces.
-NUMBER_PATTERN = r"^[+-]?(([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|Infinity)$"
+NUMBER_PATTERN = r"^[+-]?(([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|Infinity)\z"
 # An optionally signed integer.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 # The only accepted date layout: four-digit year, two-digit month and day.
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 ISO_DATE_FORMAT = "yyyy-MM-dd"
 # A usable employee id: one to twelve digits once spaces are trimmed.
-ID_PATTERN = r"^[0-9]{1,12}$"
+ID_PATTERN = r"^[0-9]{1,12}\z"
 # An HTML tag, as the no_html contract check defines it.
 HTML_TAG_PATTERN = r"<[A-Za-z/!][^>]*>"
 

@@ -9,6 +9,8 @@ every operator here gives the same answer for any batching of the feed.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -43,23 +45,29 @@ def usable_events(events: DataFrame) -> DataFrame:
     return dedupe_events(events).where(F.col("employee_id").isNotNull()).withColumn("op", normalised_op())
 
 
-def final_state(events: DataFrame, as_of: Column | None = None) -> DataFrame:
-    """Each employee's governing event (greatest ``(changed_at, change_id)``), deletes removed.
+def governing_events(events: DataFrame, fields: Sequence[str] = AFTER_FIELDS) -> DataFrame:
+    """Each employee's event with the greatest ``(changed_at, change_id)``, carrying ``fields`` of the after record.
+
+    Replays are copies and cannot change a maximum, so they need no removal of
+    their own: the feed is shuffled once, after a partial aggregate.
+    """
+    after = F.when(F.col("after").isNotNull(), F.struct(*[F.col(f"after.{f}").alias(f) for f in fields])).alias("after")
+    packed = F.struct("changed_at", "change_id", normalised_op().alias("op"), after)
+    return events.where(F.col("employee_id").isNotNull()).groupBy("employee_id").agg(F.max(packed).alias("_e")).select("employee_id", "_e.*")
+
+
+def final_state(events: DataFrame, as_of: Column | None = None, fields: Sequence[str] = AFTER_FIELDS) -> DataFrame:
+    """Each employee's record after its governing event, deleted employees left out.
 
-    With ``as_of``, only events with ``changed_at <= as_of`` count.  A
-    partial aggregate per employee: replays and hot employees are reduced
-    before the shuffle.
+    With ``as_of``, only events with ``changed_at <= as_of`` count; the filter
+    reaches the scan.
     """
-    ev = usable_events(events)
-    if as_of is not None:
-        ev = ev.where(F.col("changed_at") <= as_of)
-    packed = F.struct("changed_at", "change_id", "op", "after")
-    last = ev.groupBy("employee_id").agg(F.max(packed).alias("_e"))
-    return last.where(F.col("_e.op") != "D").select(
+    ev = events if as_of is None else events.where(F.col("changed_at") <= as_of)
+    return governing_events(ev, fields).where(F.col("op") != "D").select(
         "employee_id",
-        *[F.col(f"_e.after.{f}").alias(f) for f in AFTER_FIELDS],
-        F.col("_e.changed_at").alias("changed_at"),
-        F.col("_e.change_id").alias("change_id"),
+        *[F.col(f"after.{f}").alias(f) for f in fields],
+        "changed_at",
+        "change_id",
     )
 
 

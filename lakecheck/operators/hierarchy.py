@@ -9,10 +9,9 @@ cluster's checkpoint folder, which cuts the lineage and lets a lost executor
 recompute from the last round only.
 
 Joins are keyed on the ancestor column, which is skewed in real hierarchies
-(everybody ends below the same few executives); the right side has one row
-per key, so on large rounds hot ancestors are split off and joined by
-broadcast (:func:`lakecheck.operators.skew.lookup_join`).  Each round's
-termination check is one aggregate over the checkpointed round.
+(everybody ends below the same few executives).  The right side has one row
+per key, so adaptive execution can split a hot ancestor's rows over tasks.
+Each round's termination check is one aggregate over the checkpointed round.
 """
 
 from __future__ import annotations
@@ -22,10 +21,6 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakecheck.operators.skew import lookup_join
-
-MAX_ROUNDS = 64
-
 
 def _cut(df: DataFrame) -> DataFrame:
     """Materialise a round's state in the checkpoint folder and drop its lineage."""
@@ -52,9 +47,7 @@ def resolve_chains(links: DataFrame, node: str = "node", parent: str = "parent")
     active = base.where(F.col("parent").isNotNull()).select("node", F.col("parent").alias("anc"), F.lit(1).alias("dist"))
     done, active = _cut(done), _cut(active)
     active_rows = active.count()
-    for _ in range(MAX_ROUNDS):
-        if active_rows == 0:
-            break
+    while active_rows:
         state = done.select(
             "node", F.lit(None).cast(base.schema["node"].dataType).alias("s_anc"), F.lit(None).cast("int").alias("s_dist"),
             "depth", "top", F.lit(True).alias("s_done"),
@@ -65,7 +58,7 @@ def resolve_chains(links: DataFrame, node: str = "node", parent: str = "parent")
                 F.lit(False).alias("s_done"),
             )
         ).withColumnRenamed("node", "s_node")
-        j = _cut(lookup_join(active, state, "anc", "s_node", "inner", active_rows))
+        j = _cut(active.join(state, active["anc"] == state["s_node"]))
         counts = j.agg(F.count(F.when(F.col("s_done"), 1)).alias("newly"), F.count(F.when(~F.col("s_done"), 1)).alias("left")).first()
         newly = j.where("s_done").select("node", (F.col("dist") + F.col("depth")).cast("int").alias("depth"), "top")
         active = j.where(~F.col("s_done")).select(
@@ -105,7 +98,7 @@ def find_cycles(links: DataFrame, node: str = "node", parent: str = "parent") ->
     for _ in range(rounds):
         r = g.select(F.col("node").alias("r_node"), F.col("anc").alias("r_anc"), F.col("mn").alias("r_mn"))
         g = _cut(
-            lookup_join(g, r, "anc", "r_node", "inner", n).select(
+            g.join(r, g["anc"] == r["r_node"]).select(
                 "node", F.col("r_anc").alias("anc"), F.least("mn", "r_mn").alias("mn")
             )
         )
@@ -115,21 +108,23 @@ def find_cycles(links: DataFrame, node: str = "node", parent: str = "parent") ->
     return members.join(sizes, "cycle_id").select(F.col("node").alias(node), "cycle_id", "cycle_length")
 
 
-def ancestor_pairs(links: DataFrame, node: str = "node", parent: str = "parent", max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """Closure of an acyclic hierarchy: ``(ancestor, node, distance)``, self at distance 0.
+def ancestor_pairs(links: DataFrame, node: str = "node", parent: str = "parent") -> DataFrame:
+    """Closure of a hierarchy of any depth: ``(ancestor, node, distance)``, self at distance 0.
 
-    One join per level; suited to shallow hierarchies such as departments.
+    One join per level; suited to shallow hierarchies such as departments.  A
+    cycle has no closure and raises ``ValueError``.
     """
-    base = links.select(F.col(node).alias("node"), F.col(parent).alias("parent"))
+    base = _cut(links.select(F.col(node).alias("node"), F.col(parent).alias("parent")))
+    nodes = base.count()
     pairs = base.select(F.col("node").alias("ancestor"), "node", F.lit(0).alias("distance"))
-    frontier = base.where(F.col("parent").isNotNull()).select(
-        F.col("parent").alias("ancestor"), "node", F.lit(1).alias("distance")
-    )
-    edges = base.where(F.col("parent").isNotNull()).select(F.col("node").alias("e_node"), F.col("parent").alias("e_parent"))
-    for _ in range(max_rounds):
-        frontier = _cut(frontier)
-        if frontier.isEmpty():
-            break
+    edges = base.where(F.col("parent").isNotNull())
+    frontier = edges.select(F.col("parent").alias("ancestor"), "node", F.lit(1).alias("distance"))
+    edges = edges.select(F.col("node").alias("e_node"), F.col("parent").alias("e_parent"))
+    level = 0
+    while not (frontier := _cut(frontier)).isEmpty():
+        level += 1
+        if level >= nodes:
+            raise ValueError("the hierarchy has a cycle")
         pairs = pairs.unionByName(frontier)
         frontier = frontier.join(edges, frontier["ancestor"] == edges["e_node"]).select(
             F.col("e_parent").alias("ancestor"), "node", (F.col("distance") + 1).alias("distance")

@@ -67,12 +67,12 @@ def quarantine_by_key(bronze: DataFrame, valid: DataFrame, key: str = "employee_
     This keeps the key-based Error table semantics: a row sharing its key with
     a valid row is not quarantined, and a valid row with a NULL key empties
     the result (``NOT IN`` over a list holding NULL).  Implemented as an
-    anti-join against the distinct valid keys -- a shuffle on the key that
-    adaptive execution can split when one key is hot -- instead of collecting
-    the keys to the driver.
+    anti-join whose right side keeps repeated keys: an anti-join needs no
+    distinct keys, and without that step adaptive execution can split the rows
+    of a hot key over tasks.
     """
     columns = bronze.columns
-    ids = valid.select(key).where(F.col(key).isNotNull()).distinct()
+    ids = valid.select(key).where(F.col(key).isNotNull())
     guarded = bronze.where(F.col(key).isNotNull() & (_null_key_guard(valid, key) == F.lit(0)))
     return guarded.join(ids, on=key, how="left_anti").select(*columns)
 
@@ -90,11 +90,11 @@ def quarantine_losses(bronze: DataFrame, key: str = "employee_id") -> DataFrame:
     valid = flagged.where("_ok")
     invalid = flagged.where(~F.col("_ok")).drop("_ok")
     guard = _null_key_guard(valid, key)
-    ids = valid.select(key).where(F.col(key).isNotNull()).distinct().withColumn("_shared", F.lit(True))
-    joined = invalid.join(ids, on=key, how="left")
-    reason = (
-        F.when(guard > 0, F.lit("null_id_in_silver"))
-        .when(F.col(key).isNull(), F.lit("null_id"))
-        .when(F.col("_shared"), F.lit("shares_valid_id"))
-    )
-    return joined.withColumn("reason", reason).where(F.col("reason").isNotNull()).select(*columns, "reason")
+    ids = valid.select(key).where(F.col(key).isNotNull())
+    # Rows with a key that no valid row has are lost only where the guard empties the quarantine.
+    keyed = invalid.where(F.col(key).isNotNull())
+    shared = keyed.join(ids, on=key, how="left_semi").withColumn("reason", F.lit("shares_valid_id"))
+    alone = keyed.where(guard > 0).join(ids, on=key, how="left_anti").withColumn("reason", F.lit("null_id_in_silver"))
+    without = invalid.where(F.col(key).isNull()).withColumn("reason", F.lit("null_id"))
+    lost = shared.unionByName(alone).unionByName(without)
+    return lost.withColumn("reason", F.when(guard > 0, "null_id_in_silver").otherwise(F.col("reason"))).select(*columns, "reason")

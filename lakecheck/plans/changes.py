@@ -105,7 +105,7 @@ def scd2_employee_history(spark: SparkSession, sf_dir: str) -> DataFrame:
 def asof_salary_on_date(spark: SparkSession, sf_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Salary and department of each employee as of an instant."""
     cut = F.to_timestamp(F.lit(as_of))
-    return final_state(_events(spark, sf_dir), cut).select("employee_id", "change_id", "salary", "department")
+    return final_state(_events(spark, sf_dir), cut, ("salary", "department")).select("employee_id", "change_id", "salary", "department")
 
 
 def late_change_report(spark: SparkSession, sf_dir: str) -> DataFrame:

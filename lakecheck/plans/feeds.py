@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from lakecheck.sources.feed import header_drift, malformed_lines, parse_records
 from lakecheck.sources.tables import FEED_LINES, read_input, read_table, run_folder, write_table
 
-HEADER_DRIFT_SQL = """
+HEADER_DRIFT_SQL = r"""
 WITH h AS (
   SELECT DISTINCT ON (file_name) file_name, starts_with(line, chr(65279)) AS has_bom,
-         string_split(CASE WHEN starts_with(line, chr(65279)) THEN substr(line, 2) ELSE line END, ',') AS names
+         string_split(regexp_replace(CASE WHEN starts_with(line, chr(65279)) THEN substr(line, 2) ELSE line END, '\r$', ''), ',') AS names
   FROM feed_lines WHERE line_no = 1
 ),
 c AS (SELECT ['employee_id', 'name', 'salary', 'hire_date', 'department', 'email', 'phone', 'address', 'city',

@@ -9,7 +9,6 @@ from lakecheck.functions.values import employee_key, name_key
 from lakecheck.operators.current import current_employees
 from lakecheck.operators.hierarchy import ancestor_pairs, find_cycles, resolve_chains
 from lakecheck.operators.lookup import checked_broadcast
-from lakecheck.operators.skew import lookup_join
 from lakecheck.plans.workforce import CURRENT_EMPLOYEES_SQL
 from lakecheck.sources.tables import DEPARTMENTS, EMPLOYEE_ROWS, read_input
 
@@ -99,14 +98,14 @@ def manager_links(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Current employees with ``manager_id`` as written, its key ``mk`` and ``manager_key``.
 
     ``manager_key`` is ``mk`` when it names a current employee, else NULL.
-    A manager named by many employees is a hot join key; it is split off and
-    joined by broadcast.
+    A manager named by many employees is a hot join key, whose rows adaptive
+    execution splits over tasks.
     """
     cur = current_employees(read_input(spark, sf_dir, EMPLOYEE_ROWS), ["manager_id"])
-    # Materialised once: it is counted, then read again by the join (twice more when hot keys are split).
+    # Materialised once, because the join reads it twice.
     raw = cur.select("employee_key", "manager_id", employee_key("manager_id").alias("mk")).checkpoint(eager=True)
     keys = raw.select(F.col("employee_key").alias("_k"), F.lit(True).alias("_is_current"))
-    joined = lookup_join(raw, keys, "mk", "_k", "left", raw.count())
+    joined = raw.join(keys, F.col("mk") == F.col("_k"), "left")
     return joined.select(
         "employee_key", "manager_id", "mk", F.when(F.col("_is_current"), F.col("mk")).alias("manager_key")
     )
@@ -129,12 +128,14 @@ def manager_cycle_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def span_of_control(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Direct reports per manager key named by current employees (self-links excluded)."""
-    links = manager_links(spark, sf_dir)
-    reports = links.where(F.col("mk").isNotNull() & (F.col("mk") != F.col("employee_key")))
-    agg = reports.groupBy(F.col("mk").alias("manager_key")).agg(
-        F.count(F.lit(1)).alias("direct_reports"), F.max(F.col("manager_key").isNotNull()).alias("manager_is_current")
+    cur = current_employees(read_input(spark, sf_dir, EMPLOYEE_ROWS), ["manager_id"])
+    links = cur.select("employee_key", employee_key("manager_id").alias("manager_key")).checkpoint(eager=True)
+    # Counted first, so the join sees one row for each manager.
+    reports = links.where("manager_key <> employee_key").groupBy("manager_key").agg(F.count(F.lit(1)).alias("direct_reports"))
+    present = links.select(F.col("employee_key").alias("_k"))
+    return reports.join(present, F.col("manager_key") == F.col("_k"), "left").select(
+        "manager_key", "direct_reports", F.col("_k").isNotNull().alias("manager_is_current")
     )
-    return agg
 
 
 def orphan_manager_report(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -19,7 +19,8 @@ CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
-    "multiLine": "true",
+    # A record is one line, so a large file is read by several tasks; other line breaks are data.
+    "lineSep": "\n",
     "mode": "PERMISSIVE",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",

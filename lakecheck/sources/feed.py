@@ -29,13 +29,18 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
     return lines.dropDuplicates(["file_name", "line_no"])
 
 
+def without_line_end(line: Column | str) -> Column:
+    """The line less one trailing carriage return, which belongs to its line ending."""
+    return F.regexp_replace(line, r"\r\z", "")
+
+
 def quote_count(c: Column) -> Column:
     return F.length(c) - F.length(F.regexp_replace(c, '"', ""))
 
 
 def headers(lines: DataFrame, fields: Sequence[str] = EMPLOYEE_FIELDS) -> DataFrame:
     """One row per file: BOM flag, header names as written and lower-cased, and match flags."""
-    h = lines.where(F.col("line_no") == 1).select("file_name", F.col("line").alias("_h"))
+    h = lines.where(F.col("line_no") == 1).select("file_name", without_line_end("line").alias("_h"))
     has_bom = F.col("_h").startswith(BOM)
     names = F.split(F.when(has_bom, F.expr("substring(_h, 2)")).otherwise(F.col("_h")), ",", -1)
     contract = F.array(*[F.lit(f) for f in fields])
@@ -66,7 +71,7 @@ def header_drift(lines: DataFrame, fields: Sequence[str] = EMPLOYEE_FIELDS) -> D
 
 def _record_lines(lines: DataFrame) -> DataFrame:
     body = lines.where(F.col("line_no") > 1)
-    stripped = F.regexp_replace("line", r"\r\z", "")
+    stripped = without_line_end("line")
     return body.select(
         "file_name", "line_no", stripped.alias("text"), (F.length("line") != F.length(stripped)).alias("had_cr")
     )
@@ -102,7 +107,7 @@ def unquote_all(raw: Column) -> Column:
         raw,
         lambda f: F.when(
             f.startswith('"') & f.endswith('"') & (F.length(f) >= 2),
-            F.regexp_replace(F.regexp_extract(f, r'^"(.*)"$', 1), '""', '"'),
+            F.replace(F.substr(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"')),
         ).otherwise(f),
     )
 

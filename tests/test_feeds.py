@@ -36,7 +36,7 @@ def _python_model(folder):
     df = pd.read_parquet(os.path.join(folder, "feed_lines.parquet")).drop_duplicates(["file_name", "line_no"])
     heads = {}
     for r in df[df.line_no == 1].itertuples():
-        h = r.line[1:] if r.line.startswith(BOM) else r.line
+        h = (r.line[1:] if r.line.startswith(BOM) else r.line).removesuffix("\r")
         heads[r.file_name] = h.split(",")
     records, malformed = [], []
     for r in df[df.line_no > 1].itertuples():
@@ -109,3 +109,31 @@ def test_quoted_fields(spark):
     assert got == {2: ("7", "Doe, Jane", "1,000"), 3: ("8", 'Say "hi"', None), 4: ("9", None, None)}
     assert [r["file_name"] for r in bad_files.collect()] == ["g.csv"]
     assert [r["line_no"] for r in bad_lines.collect()] == [5]
+
+
+def test_quoted_line_separators_are_data(spark):
+    from lakecheck.sources.feed import parse_records
+
+    # Made-up values with characters that some readers take for line breaks.
+    values = ["a\u0085b", "a\u2028b", "a\x0bb", "a\rb", ' "" ']
+    rows = [("f.csv", 1, "name,city\r"), *(("f.csv", i + 2, f'"{v}",x\r') for i, v in enumerate(values))]
+    lines = spark.createDataFrame(rows, "file_name string, line_no bigint, line string")
+    for _ in range(5):
+        got = parse_records(lines)[0].orderBy("line_no").collect()
+        assert [(r["name"], r["city"]) for r in got] == [(v.replace('""', '"'), "x") for v in values]
+
+
+def test_a_large_extract_is_read_by_several_tasks(spark, tmp_path):
+    from lakecheck.sources.extracts import read_extracts_as_text
+
+    folder = tmp_path / "source_file=a.csv"
+    folder.mkdir()
+    (folder / "a.csv").write_text("employee_id,name\n" + "".join(f'{i},"Doe, {i}"\n' for i in range(200_000)))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "512k")
+    try:
+        rows = read_extracts_as_text(spark, str(tmp_path), ["employee_id", "name"])
+        assert rows.rdd.getNumPartitions() > 4
+        assert rows.count() == 200_000 and rows.where("name = concat('Doe, ', employee_id)").count() == 200_000
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)

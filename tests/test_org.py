@@ -80,10 +80,20 @@ def test_ancestor_pairs(spark):
     assert got == {("a", "a", 0), ("b", "b", 0), ("c", "c", 0), ("d", "d", 0), ("a", "b", 1), ("b", "c", 1), ("a", "c", 2), ("a", "d", 1)}
 
 
-def test_chains_and_cycles_with_hot_keys_split(spark, monkeypatch):
-    from lakecheck.operators import skew
+def test_deep_hierarchies_have_all_ancestors(spark):
+    df = spark.createDataFrame([(i, i - 1 if i else None) for i in range(75)], "node bigint, parent bigint")
+    pairs = ancestor_pairs(df)
+    assert pairs.count() == 75 * 76 // 2
+    assert pairs.where("node = 74").agg({"distance": "max"}).first()[0] == 74
 
-    monkeypatch.setattr(skew, "SPLIT_MIN_ROWS", 0)
+
+def test_a_cycle_has_no_ancestor_closure(spark):
+    df = spark.createDataFrame([(1, 2), (2, 1), (3, None)], "node bigint, parent bigint")
+    with pytest.raises(ValueError, match="cycle"):
+        ancestor_pairs(df)
+
+
+def test_chains_and_cycles_with_hot_keys(spark):
     graph = dict(GRAPH)
     graph.update({1000 + i: 10 for i in range(300)})  # one manager with many reports
     graph.update({2000 + i: 31 for i in range(200)})  # many employees leading into a cycle

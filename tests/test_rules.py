@@ -15,25 +15,23 @@ from lakecheck.operators.validate import (
 )
 from lakecheck.sources.tables import EMPLOYEE_FIELDS, read_input
 
-VALID = {
-    "employee_id": "1001", "name": "Ana Diaz", "salary": "75000", "hire_date": "2020-01-15", "department": "Engineering",
-    "email": "ana@example.org", "phone": "555-0100", "address": "1 Main St", "city": "Springfield", "state": "IL",
-    "zip": "02134", "country": "US", "manager_id": "2001", "status": "Active", "termination_date": None,
-    "gender": "Female", "date_of_birth": "1990-05-01", "job_level": "Level 3", "work_location": "Site 1",
-    "employment_type": "Full-Time",
+# For each rule: its column, values that pass and values that fail.
+RULE_VALUES = {
+    "name_not_null": ("name", ["Li", "", " ", "null", "Ō'Neil <b>"], [None]),
+    "salary_numeric": ("salary", ["0", " 41.5 ", "-7", "+3.", ".5", "2E4", "NaN", "-1e-3"], [None, "", "4 1", "12k", "1,5", "nan", "5\n", "٣"]),
+    "hire_date_valid": ("hire_date", ["2000-02-29", "0001-01-01", "2999-12-31"], [None, "", "1900-02-29", "2020-13-01", "2020-00-10", "20-01-01", "2020-01-01\n", "2020/01/01"]),
+    "department_not_null": ("department", ["Tax", "", "TBD"], [None]),
+    "status_allowed": ("status", ["Active", "Inactive"], [None, "", "active", "Active ", "On leave"]),
+    "gender_allowed": ("gender", [None, "Male", "Female", "Other"], ["", "F", "male", "Other\t"]),
+    "birth_date_valid": ("date_of_birth", [None, "1969-12-31", "2030-06-30"], ["", "1969-12-32", "69-12-31", " 1969-12-31"]),
+    "employment_type_allowed": ("employment_type", [None, "Full-Time", "Part-Time", "Contract"], ["", "Full Time", "contract", "Intern"]),
 }
+BASIC = ("name_not_null", "salary_numeric", "hire_date_valid")
 
-# One defect per row, each breaking exactly one strict rule (made-up employees).
-DEFECTS = [
-    ("1002", {"name": None}, "name_not_null"),
-    ("1003", {"salary": None}, "salary_numeric"),
-    ("1004", {"hire_date": "not-a-date"}, "hire_date_valid"),
-    ("1005", {"gender": "Unknown"}, "gender_allowed"),
-    ("1006", {"status": "Retired"}, "status_allowed"),
-    ("1007", {"employment_type": "Seasonal"}, "employment_type_allowed"),
-    ("1008", {"date_of_birth": "31/12/1980"}, "birth_date_valid"),
-    ("1009", {"department": None}, "department_not_null"),
-]
+
+def _record(**changes):
+    """A row in which every rule's column holds the last value that passes."""
+    return {f: f"{f} text" for f in EMPLOYEE_FIELDS} | {column: passing[-1] for column, passing, _ in RULE_VALUES.values()} | changes
 
 
 def _frame(spark, rows):
@@ -41,37 +39,66 @@ def _frame(spark, rows):
     return spark.createDataFrame([tuple(r[f] for f in EMPLOYEE_FIELDS) for r in rows], schema)
 
 
-@pytest.fixture
-def nine(spark):
-    rows = [dict(VALID)]
-    for eid, change, _ in DEFECTS:
-        r = dict(VALID, employee_id=eid)
-        r.update(change)
-        rows.append(r)
-    return _frame(spark, rows)
-
-
-def test_strict_keeps_only_the_clean_row(nine):
-    silver = strict_silver(nine).collect()
-    assert [r["employee_id"] for r in silver] == ["1001"]
-    assert len(strict_silver(nine).columns) == 21
-    assert dict(strict_silver(nine).dtypes)["hire_date"] == "date"
-
-
-def test_each_defect_names_its_rule(nine):
-    got = {r["employee_id"]: r["failed_rules"] for r in quarantine_by_row(nine).collect()}
-    assert got == {eid: rule for eid, _, rule in DEFECTS}
-
-
-def test_key_quarantine_with_unique_keys_equals_row_quarantine(nine):
-    by_key = sorted(r["employee_id"] for r in quarantine_by_key(nine, strict_valid(nine)).collect())
-    assert by_key == sorted(eid for eid, _, _ in DEFECTS)
-
-
-def test_basic_rules_keep_rows_strict_rules_reject(nine):
-    kept = sorted(r["employee_id"] for r in basic_silver(nine).collect())
-    assert kept == ["1001", "1005", "1006", "1007", "1008", "1009"]
-    assert len(basic_silver(nine).columns) == 20
+@pytest.fixture(scope="module")
+def cases(spark):
+    """(frame, failing rules by id): single values, pairs of defects and a row that breaks every rule."""
+    rows, broken = [], {}
+
+    def add(failing, **changes):
+        key = f"case-{len(rows)}"
+        rows.append(_record(employee_id=key, **changes))
+        broken[key] = failing
+
+    for rule, (column, passing, failing) in RULE_VALUES.items():
+        for value in passing:
+            add([], **{column: value})
+        for value in failing:
+            add([rule], **{column: value})
+    order = list(RULE_VALUES)
+    for one, two in zip(order, order[3:] + order[:3]):
+        add(sorted((one, two), key=order.index), **{RULE_VALUES[r][0]: RULE_VALUES[r][2][-1] for r in (one, two)})
+    add(order, **{column: failing[0] for column, _, failing in RULE_VALUES.values()})
+    return _frame(spark, rows), broken
+
+
+def test_every_broken_rule_is_named_in_order(cases):
+    frame, broken = cases
+    got = {r["employee_id"]: r["failed_rules"].split(",") for r in quarantine_by_row(frame).collect()}
+    assert got == {key: rules for key, rules in broken.items() if rules}
+
+
+def test_silver_holds_the_rows_that_break_no_rule(cases):
+    frame, broken = cases
+    strict, basic = strict_silver(frame), basic_silver(frame)
+    assert {r["employee_id"] for r in strict.collect()} == {k for k, rules in broken.items() if not rules}
+    assert {r["employee_id"] for r in basic.collect()} == {k for k, rules in broken.items() if not set(rules) & set(BASIC)}
+    assert strict.columns == [*EMPLOYEE_FIELDS, "date_of_birth_parsed"] and basic.columns == list(EMPLOYEE_FIELDS)
+    assert dict(strict.dtypes)["hire_date"] == dict(basic.dtypes)["hire_date"] == "date"
+
+
+def test_a_hot_id_is_split_over_tasks(spark):
+    # One id on half of the rows; both sides are too large to broadcast at this setting.
+    def rows(n, valid):
+        key = F.when(F.col("id") % 2 == 0, "hot").otherwise(F.col("id").cast("string"))
+        return spark.range(0, n, 1, 8).select(key.alias("employee_id"), F.repeat(F.lit("x"), 200).alias("name"), F.lit(valid).alias("ok"))
+
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+    }
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        valid = spark.range(0, 400, 1, 8).select((F.col("id") * 1_000 + 1).cast("string").alias("employee_id"))
+        found = quarantine_by_key(rows(200_000, False), valid)
+        assert len(found.collect()) == 200_000 - 200
+        assert "skew=true" in found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
 
 
 # Key quarantine cases: (id, valid?) -> expected ids of the key quarantine.
@@ -89,7 +116,7 @@ KEY_CASES = [
 
 @pytest.mark.parametrize("rows,expected", KEY_CASES)
 def test_key_quarantine_cases(spark, rows, expected):
-    built = [dict(VALID, employee_id=eid, name=("x" if ok else None)) for eid, ok in rows]
+    built = [_record(employee_id=eid, name=("x" if ok else None)) for eid, ok in rows]
     df = _frame(spark, built) if built else spark.createDataFrame([], ", ".join(f"{f} string" for f in EMPLOYEE_FIELDS))
     got = sorted(r["employee_id"] for r in quarantine_by_key(df, strict_valid(df)).collect())
     assert got == sorted(expected)
@@ -125,7 +152,7 @@ def test_date_reading(spark, text, ok):
 @pytest.mark.parametrize(
     "text,key",
     [("1000000021", 1000000021), (" 1000000021 ", 1000000021), ("001000000184", 1000000184), ("1000000178.0", None),
-     ("E1000000224", None), ("1234567890123", None), ("", None), (None, None)],
+     ("E1000000224", None), ("12\r", None), ("12\n", None), ("1234567890123", None), ("", None), (None, None)],
 )
 def test_employee_key(spark, text, key):
     v = spark.createDataFrame([(text,)], "s string").select(employee_key("s").alias("k")).first()["k"]

@@ -62,17 +62,6 @@ def test_latest_per_key_equals_row_number(spark):
     assert sorted(tuple(r) for r in got.select(cols).collect()) == sorted(tuple(r) for r in want.select(cols).collect())
 
 
-def test_split_hot_join_equals_join(spark):
-    from lakecheck.operators.skew import split_hot_join
-
-    left = _events(spark).select("n", "k")
-    right = spark.createDataFrame([(k, f"name{k}") for k in range(0, 30)], "rk long, name string")
-    for how in ("inner", "left"):
-        got = split_hot_join(left, right, "k", "rk", how, fanout=10)
-        want = left.join(right, left["k"] == right["rk"], how)
-        assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
-
-
 def test_exact_median_equals_sorted_middle(spark):
     import statistics
 
