@@ -10,7 +10,6 @@ from lakecheck.functions.values import MICROS_PER_HOUR, utc_date
 from lakecheck.operators.cdc import AFTER_FIELDS, dedupe_events, final_state, flatten_after, history_intervals
 from lakecheck.plans.quality import STRICT_RULES_SQL
 from lakecheck.plans.incremental import apply_change_batch, current_records
-from lakecheck.sources import versioned
 from lakecheck.sources.tables import EMPLOYEE_CHANGES, read_input, read_table, run_folder, write_table
 
 # The default instant for the as-of query.
@@ -92,7 +91,7 @@ def cdc_apply_current_state(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     root = f"{run_folder(spark, 'cdc_current')}/state"
     apply_change_batch(spark, root, _events(spark, sf_dir))
-    return current_records(versioned.read_latest(spark, root))
+    return current_records(spark, root)
 
 
 def scd2_employee_history(spark: SparkSession, sf_dir: str) -> DataFrame:

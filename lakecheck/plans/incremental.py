@@ -1,64 +1,41 @@
 """Incremental jobs: load only new extract files, and merge batches into current-state tables.
 
-Every merge is a pure function of the old state and the batch (latest row or
-event per key), so applying the same batch twice, or batches out of order,
-gives the same table.
+A merge adds the batch's own latest rows to the table and leaves the rest
+alone; readers take the latest row per key over all parts.  Since that is a
+maximum, applying a batch twice, or batches out of order, gives the same table.
+After COMPACT_AFTER batches the parts are merged into one.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from lakecheck.functions.rules import strict_rules, where_all_pass
 from lakecheck.functions.values import iso_date
-from lakecheck.operators.cdc import AFTER_FIELDS, usable_events
+from lakecheck.operators.cdc import AFTER_FIELDS, governing_events
 from lakecheck.operators.current import ORDER_COLUMNS, latest_per_key, with_employee_key
 from lakecheck.sources import versioned
-from lakecheck.sources.tables import EMPLOYEE_FIELDS, LANDING_COLUMNS, append_table
-
-# --- loading new files only -------------------------------------------------------
+from lakecheck.sources.tables import EMPLOYEE_FIELDS, LANDING_COLUMNS
 
+COMPACT_AFTER = 24
 
-def loaded_files(spark: SparkSession, log_path: str) -> DataFrame:
-    """File names already loaded (empty before the first load)."""
-    try:
-        return spark.read.parquet(log_path).select("source_file").distinct()
-    except AnalysisException:
-        return spark.createDataFrame([], "source_file string")
+# --- loading new files only -------------------------------------------------------
 
 
-def append_new_files(spark: SparkSession, arrived: DataFrame, bronze_path: str, log_path: str, run_id: str) -> int:
-    """Append the rows of every arrived file whose name was not loaded before.
+def append_new_files(spark: SparkSession, arrived: DataFrame, bronze: str, fmt: str = "parquet") -> int:
+    """Append the rows of every arrived file whose name Bronze does not hold yet; returns their number.
 
     ``arrived`` holds extract rows with ``source_file`` and an ``arrival``
     column naming the delivery; a file delivered more than once is taken from
-    its first delivery only.  Bronze is partitioned by ``source_file`` and
-    written with dynamic partition overwrite, so a rerun after a crash
-    between the Bronze write and the log update rewrites the same partitions
-    instead of duplicating them.  The loaded names are then recorded.
+    its first delivery only.  One load is one part of Bronze, entered when it is
+    complete, so a load repeated after a crash or a restart adds nothing twice.
     """
-    new = arrived.join(loaded_files(spark, log_path), "source_file", "left_anti")
+    table = versioned.read(spark, bronze, fmt)
+    new = arrived if table is None else arrived.join(table.select("source_file").distinct(), "source_file", "left_anti")
     first = new.groupBy("source_file").agg(F.min("arrival").alias("arrival"))
-    rows = new.join(first, ["source_file", "arrival"], "left_semi").drop("arrival")
-    columns = [c for c in rows.columns if c != "source_file"] + ["source_file"]
-    (
-        rows.select(*columns)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("source_file")
-        .parquet(bronze_path)
-    )
-    names = first.select("source_file", F.lit(run_id).alias("run_id"))
-    return append_table(names, log_path)
-
-
-def read_bronze(spark: SparkSession, bronze_path: str) -> DataFrame:
-    """Bronze with its columns in record order (the partition column moves last on disk)."""
-    df = spark.read.parquet(bronze_path)
-    order = [c for c in (*EMPLOYEE_FIELDS, *LANDING_COLUMNS) if c in df.columns]
-    return df.select(*order)
+    rows = new.join(first, ["source_file", "arrival"], "left_semi").select(*EMPLOYEE_FIELDS, *LANDING_COLUMNS)
+    return versioned.commit(spark, rows, bronze, whole=False, fmt=fmt, label="bronze load")
 
 
 # --- current-employee Silver kept by merging extracts --------------------------------
@@ -72,67 +49,47 @@ def silver_rows(batch: DataFrame) -> DataFrame:
     return valid.withColumn("hire_date", iso_date("hire_date")).select(*SILVER_STATE_COLUMNS)
 
 
-def merge_latest(state: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Latest valid row per employee over the old state and a new batch of extract rows."""
-    rows = silver_rows(batch)
-    if state is not None:
-        rows = state.select(*SILVER_STATE_COLUMNS).unionByName(rows)
+def latest_silver(rows: DataFrame) -> DataFrame:
+    """Latest row per employee among rows in the shape of the Silver state."""
     payload = [c for c in SILVER_STATE_COLUMNS if c != "employee_key"]
     return latest_per_key(rows, "employee_key", ORDER_COLUMNS, payload).select(*SILVER_STATE_COLUMNS)
 
 
-def merge_extracts(spark: SparkSession, silver_root: str, batch: DataFrame) -> int:
-    """Merge one delivery of extract rows into the current-employee Silver; returns the version."""
-    current = versioned.latest_version(spark, silver_root)
-    state = None if current is None else spark.read.parquet(versioned.version_path(silver_root, current))
-    nxt = 0 if current is None else current + 1
-    versioned.commit(spark, merge_latest(state, batch), silver_root, nxt)
-    return nxt
+def merge_extracts(spark: SparkSession, silver_root: str, batch: DataFrame, fmt: str = "parquet") -> None:
+    """Merge one delivery of extract rows into the current-employee Silver."""
+    versioned.commit(spark, latest_silver(silver_rows(batch)), silver_root, whole=False, fmt=fmt, label="silver part")
+    if versioned.parts(spark, silver_root) > COMPACT_AFTER:
+        versioned.commit(spark, latest_silver(versioned.read(spark, silver_root, fmt)), silver_root, fmt=fmt, label="silver")
 
 
-def silver_current(spark: SparkSession, silver_root: str) -> DataFrame:
-    state = versioned.read_latest(spark, silver_root)
+def silver_current(spark: SparkSession, silver_root: str, fmt: str = "parquet") -> DataFrame:
+    state = versioned.read(spark, silver_root, fmt)
     if state is None:
         raise ValueError(f"no Silver has been merged at {silver_root}")
-    return state.select(*[c for c in SILVER_STATE_COLUMNS if c != "line_no"])
+    return latest_silver(state).select(*[c for c in SILVER_STATE_COLUMNS if c != "line_no"])
 
 
 # --- change feed merged batch by batch ----------------------------------------------------
 
-CHANGE_STATE_COLUMNS = ("employee_id", "changed_at", "change_id", "op", "after")
-
 
-def merge_changes(state: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Each employee's final event (deletes kept as tombstones) over old state and new events.
+def apply_change_batch(spark: SparkSession, state_root: str, batch: DataFrame, number: int | None = None, fmt: str = "parquet") -> None:
+    """Merge a batch of change events into the current-state table.
 
-    Keeping the delete as a tombstone lets an older insert that arrives
-    later lose against it.
+    The table holds each employee's final event.  Deletes stay in it, so an older
+    insert that arrives later loses against them.  With an explicit ``number`` (a
+    micro-batch id), a batch that was merged before is skipped.
     """
-    ev = usable_events(batch).select(*CHANGE_STATE_COLUMNS)
-    if state is not None:
-        ev = state.select(*CHANGE_STATE_COLUMNS).unionByName(ev)
-    last = ev.groupBy("employee_id").agg(F.max(F.struct("changed_at", "change_id", "op", "after")).alias("_e"))
-    return last.select("employee_id", "_e.changed_at", "_e.change_id", "_e.op", "_e.after")
+    versioned.commit(spark, governing_events(batch), state_root, whole=False, batch=number, fmt=fmt, label="change part")
+    if versioned.parts(spark, state_root) > COMPACT_AFTER:
+        merged = governing_events(versioned.read(spark, state_root, fmt))
+        versioned.commit(spark, merged, state_root, batch=number, fmt=fmt, label="changes")
 
 
-def current_records(state: DataFrame) -> DataFrame:
+def current_records(spark: SparkSession, state_root: str, fmt: str = "parquet") -> DataFrame:
     """Present employees of a change state: the after record, with the final event's time and id."""
-    return state.where(F.col("op") != "D").select(
+    state = versioned.read(spark, state_root, fmt)
+    if state is None:
+        raise ValueError(f"no changes have been merged at {state_root}")
+    return governing_events(state).where(F.col("op") != "D").select(
         "employee_id", *[F.col(f"after.{f}").alias(f) for f in AFTER_FIELDS], "changed_at", "change_id"
     )
-
-
-def apply_change_batch(spark: SparkSession, state_root: str, batch: DataFrame, version: int | None = None) -> int:
-    """Merge a batch of change events into the versioned current-state table.
-
-    With an explicit ``version`` (a micro-batch id), a batch already
-    committed is skipped, so a replayed micro-batch changes nothing.
-    """
-    current = versioned.latest_version(spark, state_root)
-    if version is not None and current is not None and current >= version:
-        return current
-    state = None if current is None else spark.read.parquet(versioned.version_path(state_root, current))
-    nxt = version if version is not None else (0 if current is None else current + 1)
-    versioned.commit(spark, merge_changes(state, batch).checkpoint(eager=True), state_root, nxt)
-    return nxt
-

@@ -1,49 +1,69 @@
-"""Tables replaced by whole versions, for merges on plain Parquet.
-
-A merge reads the current version, computes the next one and writes it to a
-new folder ``<root>/version=<n>``; only after that write succeeds is ``n``
-appended to the small log table ``<root>/_versions``.  A crash during a
-merge leaves the last committed version intact, and rerunning a merge with
-the same ``n`` rewrites the same folder, so replays are harmless.  (With a
-table format that has its own transaction log, such as Delta, ``MERGE``
-replaces this.)
+"""Tables on plain files that readers never see half-written.
+
+Each write goes to a folder of its own below the table's root.  Only when it
+has succeeded is the folder entered in the table's small log, either as the
+whole table or as a part added to it; readers follow the log.  A failed write
+leaves the previous table as it was, and whatever it left behind is never read.
+Folders of earlier versions stay for readers still at work on them, until the
+storage's own retention removes them.
+
+Delta and other formats with a transaction log replace tables safely by
+themselves; they can be used for the parts here too, through ``fmt``.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from lakecheck.sources.tables import write_table
 
+_LOG = "version bigint, folder string, whole boolean, batch bigint"
 
-def _log(root: str) -> str:
-    return os.path.join(root, "_versions")
 
+def _entries(spark: SparkSession, root: str) -> list[Row]:
+    """Log entries that make up the current table, oldest first: the last whole version and the parts after it."""
+    try:
+        log = spark.read.schema(_LOG).parquet(os.path.join(root, "_log"))
+        last = log.where("whole").agg(F.coalesce(F.max("version"), F.lit(0))).first()[0]
+    except AnalysisException:
+        return []
+    return log.where(F.col("version") >= last).orderBy("version").collect()
 
-def version_path(root: str, version: int) -> str:
-    return os.path.join(root, f"version={version}")
 
+def commit(
+    spark: SparkSession, df: DataFrame, root: str, whole: bool = True, batch: int | None = None, fmt: str = "parquet", label: str | None = None
+) -> int:
+    """Write ``df`` as the whole table, or as a part added to it; returns the rows written.
 
-def latest_version(spark: SparkSession, root: str) -> int | None:
-    """The highest committed version number, or None for a table not yet written."""
-    try:
-        row = spark.read.parquet(_log(root)).agg(F.max("version").alias("v")).first()
-    except AnalysisException:
-        return None
-    return None if row is None or row["v"] is None else int(row["v"])
+    A part that carries a ``batch`` number is not written again when that batch is
+    repeated; a whole table carries that of the last batch merged into it.
+    """
+    entries = _entries(spark, root)
+    if batch is not None and not whole and any(e.batch is not None and e.batch >= batch for e in entries):
+        return 0
+    folder = f"data-{uuid.uuid4().hex}"
+    rows = write_table(df, os.path.join(root, folder), fmt, label=label)
+    version = entries[-1].version + 1 if entries else 0
+    spark.createDataFrame([(version, folder, whole, batch)], _LOG).coalesce(1).write.mode("append").parquet(os.path.join(root, "_log"))
+    return rows
 
 
-def read_latest(spark: SparkSession, root: str) -> DataFrame | None:
-    v = latest_version(spark, root)
-    return None if v is None else spark.read.parquet(version_path(root, v))
+def read(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame | None:
+    """The current table, or None before the first write."""
+    parts = [spark.read.format(fmt).load(os.path.join(root, e.folder)) for e in _entries(spark, root)]
+    if not parts:
+        return None
+    table = parts[0]
+    for part in parts[1:]:
+        table = table.unionByName(part)
+    return table
 
 
-def commit(spark: SparkSession, df: DataFrame, root: str, version: int) -> int:
-    """Write ``df`` as ``version`` and record it; returns the rows written."""
-    rows = write_table(df, version_path(root, version), label=f"version {version}")
-    spark.createDataFrame([(int(version),)], "version bigint").write.mode("append").parquet(_log(root))
-    return rows
+def parts(spark: SparkSession, root: str) -> int:
+    """Number of folders that a reader of the current table opens."""
+    return len(_entries(spark, root))

@@ -19,17 +19,18 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.utils import AnalysisException
 
 from lakecheck.functions.rules import failed_names, strict_rules, where_all_pass
-from lakecheck.functions.values import number_value, utc_hour_start
+from lakecheck.functions.values import number_value, utc_date, utc_hour_start
+from lakecheck.operators.cdc import dedupe_events
 from lakecheck.operators.validate import parse_date_append, parse_date_in_place
 from lakecheck.plans.incremental import apply_change_batch
-from lakecheck.sources.feed import parse_records
+from lakecheck.sources.feed import distinct_lines, parse_records
 from lakecheck.sources.tables import write_table
 
-# How late a replayed change event may arrive and still be recognised, and how
-# late an event may arrive and still be counted in its hour.
-CHANGE_LATENESS = "72 hours"
+# How late an event may arrive and still be counted before its hour is published.
+CHANGE_LATENESS_HOURS = 72
 
 
 def landing_stream(spark: SparkSession, landing: str, schema, files_per_batch: int = 1) -> DataFrame:
@@ -142,82 +143,135 @@ def latest_batch(spark: SparkSession, path: str) -> DataFrame:
 # --- raw lines ----------------------------------------------------------------------------------
 
 
+def _earlier(spark: SparkSession, path: str, batch_id: int, schema: str) -> DataFrame:
+    """Rows that batches before ``batch_id`` wrote to a per-batch folder."""
+    try:
+        return spark.read.parquet(path).where(F.col("batch_id") < batch_id).drop("batch_id")
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
+_LINE = "file_name string, line_no bigint, line string"
+
+
 def parse_raw_lines(lines: DataFrame, root: str, checkpoint: str) -> StreamingQuery:
-    """Parse whole extract files as they land: records, unusable files and unbalanced lines.
+    """Parse extract files while their lines land: records, unusable files and unbalanced lines.
 
-    Each micro-batch holds whole files (a file lands as one unit), so its
-    header travels with its lines.
+    A file may land in parts, in any order and with repeats.  Lines are kept in
+    ``<root>/lines``; a line becomes a record in the batch in which both it and
+    its file's header are there, and a line that landed before is left out.
     """
 
-    def build(batch: DataFrame) -> dict[str, DataFrame]:
-        records, bad_files, bad_lines = parse_records(batch)
-        return {"records": records, "unusable_files": bad_files, "unbalanced_lines": bad_lines}
-
-    return (
-        lines.writeStream.foreachBatch(_batch_writer(root, build))
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        kept = os.path.join(root, "lines")
+        before = _earlier(spark, kept, batch_id, _LINE)
+        files = batch.select("file_name").distinct()
+        known = before.join(files, "file_name", "left_semi")
+        new = distinct_lines(batch.select("file_name", "line_no", "line")).join(
+            known.select("file_name", "line_no"), ["file_name", "line_no"], "left_anti"
+        )
+        write_table(new, os.path.join(kept, f"batch_id={batch_id}"), label=f"lines batch {batch_id}")
+        new = spark.read.schema(_LINE).parquet(os.path.join(kept, f"batch_id={batch_id}"))
+        headers = new.where("line_no = 1")
+        # Lines that waited for a header of this batch, and new lines of files whose header came before.
+        waited = known.join(headers.select("file_name"), "file_name", "left_semi")
+        older_headers = known.where("line_no = 1").join(new.select("file_name"), "file_name", "left_semi")
+        records, bad_files, bad_lines = parse_records(new.unionByName(waited).unionByName(older_headers))
+        outputs = {
+            "records": records,
+            "unusable_files": bad_files.join(headers.select("file_name"), "file_name", "left_semi"),
+            "unbalanced_lines": bad_lines,
+        }
+        for name, df in outputs.items():
+            write_table(df, os.path.join(root, name, f"batch_id={batch_id}"), label=f"{name} batch {batch_id}")
+
+    return lines.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
 
 
 # --- change events --------------------------------------------------------------------------------
 
 
-def dedupe_changes(events: DataFrame) -> DataFrame:
-    """Drop replays: the first copy of each change_id passes, later copies are dropped.
+def _first_seen(batch: DataFrame, batch_id: int, path: str) -> DataFrame:
+    """Events of the batch whose ``change_id`` no earlier batch has written to ``path``.
 
-    Replays are identical rows, so they share ``received_at``; the state of
-    seen ids is bounded by the watermark on ``received_at``.
+    Replays are copies and share ``changed_at``, so only the written events of
+    the days in the batch are looked at, however late a replay comes.
     """
-    return events.withWatermark("received_at", CHANGE_LATENESS).dropDuplicatesWithinWatermark(["change_id"])
+    events = dedupe_events(batch).withColumn("changed_on", utc_date("changed_at").cast("string"))
+    days = [r.changed_on for r in events.select("changed_on").distinct().collect()]
+    seen = _earlier(batch.sparkSession, path, batch_id, "change_id bigint, changed_on string")
+    seen = seen.where(F.col("changed_on").cast("string").isin(days)).select("change_id")
+    return events.join(seen, "change_id", "left_anti")
+
+
+def _write_first_seen(batch: DataFrame, batch_id: int, path: str) -> DataFrame:
+    """Write the first-seen events of a micro-batch by day and return them; a repeated batch rewrites its own folder."""
+    folder = os.path.join(path, f"batch_id={batch_id}")
+    _first_seen(batch, batch_id, path).write.mode("overwrite").partitionBy("changed_on").parquet(folder)
+    schema = batch.schema.add("changed_on", "string")
+    return batch.sparkSession.read.schema(schema).parquet(folder).drop("changed_on")
 
 
 def write_deduped_changes(events: DataFrame, path: str, checkpoint: str) -> StreamingQuery:
-    return (
-        dedupe_changes(events)
-        .writeStream.format("parquet")
-        .option("path", path)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
-    )
+    """Append the first copy of each change event to ``path``; a replay is recognised at any age."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        _write_first_seen(batch, batch_id, path)
+
+    return events.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+
+
+def deduped_changes(spark: SparkSession, path: str) -> DataFrame:
+    """Events written by :func:`write_deduped_changes`."""
+    return spark.read.parquet(path).drop("batch_id", "changed_on")
 
 
 def upsert_changes(events: DataFrame, state_root: str, checkpoint: str) -> StreamingQuery:
     """Merge each micro-batch into the current-state table; late older events never win."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        apply_change_batch(spark, state_root, batch, version=batch_id)
+        apply_change_batch(batch.sparkSession, state_root, batch, number=batch_id)
 
     return events.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
 
 
+_COUNTS = "window_start timestamp, op string, events bigint, received_until timestamp"
+
+
 def hourly_change_counts(events: DataFrame, root: str, checkpoint: str) -> StreamingQuery:
-    """Count first-seen events per hour of ``changed_at`` and op.
+    """Count change events per hour of ``changed_at`` and op, and publish each hour once it is complete.
 
-    Each micro-batch writes its partial counts to its own folder; the
-    counts table is their sum, so an event arriving up to the lateness
-    bound after its hour still lands in that hour's count.
+    First-seen events are counted per micro-batch in ``<root>/partials``.  Once
+    events received CHANGE_LATENESS_HOURS after the end of an hour are there,
+    that hour's counts are published in ``<root>/closed``.
     """
-    deduped = dedupe_changes(events)
 
-    def build(batch: DataFrame) -> dict[str, DataFrame]:
-        partial = batch.groupBy(utc_hour_start("changed_at").alias("window_start"), F.upper("op").alias("op")).agg(
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        new = _write_first_seen(batch, batch_id, os.path.join(root, "events"))
+        until = batch.agg(F.max("received_at")).first()[0]
+        partials = os.path.join(root, "partials")
+        counts = new.groupBy(utc_hour_start("changed_at").alias("window_start"), F.upper("op").alias("op")).agg(
             F.count(F.lit(1)).alias("events")
         )
-        return {"partials": partial}
+        write_table(counts.withColumn("received_until", F.lit(until).cast("timestamp")), os.path.join(partials, f"batch_id={batch_id}"))
+        before = _earlier(spark, partials, batch_id, _COUNTS)
+        reached = before.agg(F.max("received_until")).first()[0]
+        complete = F.col("window_start") + F.expr(f"INTERVAL {CHANGE_LATENESS_HOURS + 1} HOURS")
+        closed = complete <= F.greatest(F.lit(until).cast("timestamp"), F.lit(reached).cast("timestamp"))
+        if reached is not None:
+            closed &= complete > F.lit(reached)
+        rows = _earlier(spark, partials, batch_id + 1, _COUNTS).where(closed)
+        write_table(_summed(rows), os.path.join(root, "closed", f"batch_id={batch_id}"), label=f"closed hours of batch {batch_id}")
 
-    return (
-        deduped.writeStream.foreachBatch(_batch_writer(root, build))
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+    return events.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+
+
+def _summed(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("window_start", "op").agg(F.sum("events").cast("bigint").alias("events"))
 
 
 def hourly_counts_table(spark: SparkSession, root: str) -> DataFrame:
-    partials = read_batches(spark, os.path.join(root, "partials"))
-    return partials.groupBy("window_start", "op").agg(F.sum("events").cast("bigint").alias("events"))
+    """Counts of all hours so far, complete or not, with every event that has arrived."""
+    return _summed(read_batches(spark, os.path.join(root, "partials")))

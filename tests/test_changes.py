@@ -46,7 +46,6 @@ def test_history_versions_chain(spark, sf001):
 
 def test_batched_merge_equals_one_shot(spark, sf001):
     from lakecheck.plans.incremental import apply_change_batch, current_records
-    from lakecheck.sources import versioned
     from lakecheck.sources.tables import run_folder
 
     ev = read_input(spark, sf001, EMPLOYEE_CHANGES)
@@ -54,6 +53,6 @@ def test_batched_merge_equals_one_shot(spark, sf001):
     # Batches applied newest first, and one batch applied twice.
     for part in (2, 0, 1, 0):
         apply_change_batch(spark, root, ev.where(F.abs(F.hash("change_id")) % 3 == part))
-    merged = current_records(versioned.read_latest(spark, root))
+    merged = current_records(spark, root)
     whole = final_state(ev)
     assert_same_rows(merged, (whole.columns, [tuple(r) for r in whole.collect()]))

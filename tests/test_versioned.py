@@ -1,0 +1,63 @@
+"""Tables that stay whole while they are replaced, and merges that write their own rows only."""
+
+import glob
+import os
+
+import pytest
+from pyspark.sql import functions as F
+
+from lakecheck.plans import incremental
+from lakecheck.sources import versioned
+from lakecheck.sources.tables import read_input
+
+
+def _ids(df):
+    return sorted(r.id for r in df.collect())
+
+
+def test_a_failed_replacement_leaves_the_table(spark, tmp_path):
+    root = str(tmp_path / "table")
+    assert versioned.read(spark, root) is None
+    assert versioned.commit(spark, spark.range(5), root) == 5
+    broken = spark.range(0, 100, 1, 10).select(F.when(F.col("id") == 95, F.raise_error(F.lit("stop"))).otherwise(F.col("id")).cast("long").alias("id"))
+    with pytest.raises(Exception, match="stop"):
+        versioned.commit(spark, broken, root)
+    assert _ids(versioned.read(spark, root)) == list(range(5))
+    versioned.commit(spark, spark.range(7), root)
+    assert _ids(versioned.read(spark, root)) == list(range(7))
+
+
+def test_parts_add_to_the_table_and_repeated_batches_do_not(spark, tmp_path):
+    root = str(tmp_path / "table")
+    versioned.commit(spark, spark.range(3), root, whole=False, batch=0)
+    versioned.commit(spark, spark.range(10, 12), root, whole=False, batch=1)
+    assert versioned.commit(spark, spark.range(10, 12), root, whole=False, batch=1) == 0
+    assert _ids(versioned.read(spark, root)) == [0, 1, 2, 10, 11]
+    versioned.commit(spark, spark.range(1), root)
+    assert _ids(versioned.read(spark, root)) == [0]
+
+
+def test_a_small_batch_writes_its_own_rows_only(spark, sf0001, tmp_path, monkeypatch):
+    monkeypatch.setattr(incremental, "COMPACT_AFTER", 3)
+    rows = read_input(spark, sf0001, "employee_rows").withColumn("part", F.pmod(F.hash("source_file"), F.lit(5))).cache()
+    root = str(tmp_path / "silver")
+    for part in (3, 0, 4, 1, 2, 0):
+        incremental.merge_extracts(spark, root, rows.where(F.col("part") == part).drop("part"))
+    once = str(tmp_path / "once")
+    incremental.merge_extracts(spark, once, rows.drop("part"))
+    a, b = incremental.silver_current(spark, root), incremental.silver_current(spark, once)
+    assert sorted(map(str, a.collect())) == sorted(map(str, b.collect()))
+    assert versioned.parts(spark, root) <= 4
+    monkeypatch.setattr(incremental, "COMPACT_AFTER", 30)
+    before = set(glob.glob(os.path.join(root, "data-*")))
+    incremental.merge_extracts(spark, root, rows.where("part = 0").drop("part").limit(3))
+    (new,) = set(glob.glob(os.path.join(root, "data-*"))) - before
+    assert spark.read.parquet(new).count() <= 3
+
+
+def test_numeric_file_names_stay_text(spark, sf0001, tmp_path):
+    rows = read_input(spark, sf0001, "employee_rows").limit(20).withColumn("source_file", F.lit("007")).withColumn("arrival", F.lit(1))
+    root = str(tmp_path / "bronze")
+    assert incremental.append_new_files(spark, rows, root) == 20
+    assert incremental.append_new_files(spark, rows, root) == 0
+    assert {r.source_file for r in versioned.read(spark, root).collect()} == {"007"}
