@@ -10,7 +10,8 @@ No bucket is compared pair by pair as a whole.  First its members are linked by
 tree of their most similar signatures, one comparison of full sets for each
 member; that joins groups of copies, however large.  Only members that are in
 different components after that are compared with each other, in blocks of
-bounded size, so no link between components is lost.
+bounded size, so no link between components is lost; no pair leaves its task
+but for the links found.
 """
 
 from __future__ import annotations
@@ -87,8 +88,7 @@ def _compare_sets(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         keep = np.zeros(len(batch), dtype=bool)
         sets = _shingle_sets(chain.from_iterable(zip(batch["text_a"], batch["text_b"])))
         for i, (one, two) in enumerate(zip(sets, sets)):
-            common = len(np.intersect1d(one, two, assume_unique=True))
-            keep[i] = 100 * common >= MIN_SIMILARITY_PCT * (len(one) + len(two) - common)
+            keep[i] = _similar(one, two)
         yield batch.loc[keep, ["a", "b"]]
 
 
@@ -129,20 +129,43 @@ def _nearest_pairs(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield _pairs(nodes, links[:, 0], links[:, 1])
 
 
-def _differing_pairs(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """All likely links between components within one pair of blocks of a bucket."""
+def _similar(one: np.ndarray, two: np.ndarray) -> bool:
+    common = len(np.intersect1d(one, two, assume_unique=True))
+    return 100 * common >= MIN_SIMILARITY_PCT * (len(one) + len(two) - common)
+
+
+def _links_across(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Links that join different components, found within one pair of blocks of a bucket.
+
+    Full sets are compared here, so only links leave the task, and no more of them
+    than join its components.
+    """
     for batch, begins in whole_groups(batches, ["bucket", "low", "high"]):
-        marks = _marks(batch)
-        nodes, roots, sizes, block = (batch[c].to_numpy() for c in ("node", "component", "n_shingles", "block"))
-        within = (batch["low"] == batch["high"]).to_numpy()
+        marks, bands = _marks(batch), np.stack(batch["bands"])
+        nodes, roots, sizes, block, bucket = (batch[c].to_numpy().copy() for c in ("node", "component", "n_shingles", "block", "bucket"))
+        within, texts = (batch["low"] == batch["high"]).to_numpy(), batch["text"].to_numpy()
+        links = []
         for begin, end in zip(begins[:-1], begins[1:]):
+            sets: dict[int, np.ndarray] = {}
             for i in range(begin, end - 1):
                 rest = np.arange(i + 1, end)
                 rest = rest[(roots[rest] != roots[i]) & (within[i] | (block[rest] != block[i]))]
                 rest = rest[100 * np.minimum(sizes[rest], sizes[i]) >= MIN_SIMILARITY_PCT * np.maximum(sizes[rest], sizes[i])]
                 rest = rest[(marks[rest] == marks[i]).mean(axis=1) >= MIN_AGREEMENT]
-                if len(rest):
-                    yield _pairs(nodes, np.full(len(rest), i), rest)
+                # Two sets that share several buckets are compared in the first of them.
+                rest = rest[bands[i][(bands[rest] == bands[i]).argmax(axis=1)] == bucket[i]]
+                for j in rest:
+                    if roots[j] == roots[i]:
+                        continue
+                    for row in (i, j):
+                        if row not in sets:
+                            sets[row] = next(_shingle_sets([texts[row]]))
+                    if _similar(sets[i], sets[j]):
+                        links.append((i, j))
+                        own = roots[begin:end]
+                        own[own == roots[j]] = roots[i]
+        found = np.array(links, dtype=int).reshape(-1, 2)
+        yield _pairs(nodes, found[:, 0], found[:, 1])
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -193,7 +216,7 @@ def near_duplicate_classes(spark: SparkSession, docs: DataFrame) -> DataFrame:
     members = stored(
         entries.join(buckets, "bucket").withColumn("block", F.pmod(F.xxhash64("node", "bucket"), blocks)), "members"
     )
-    marks = sets.select(F.col("doc_id").alias("node"), "n_shingles", "marks")
+    signatures = sets.withColumnRenamed("doc_id", "node")
     texts = stored(
         docs.select("doc_id", "text").join(members.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi"),
         "texts",
@@ -201,8 +224,7 @@ def near_duplicate_classes(spark: SparkSession, docs: DataFrame) -> DataFrame:
 
     nearest = (
         members.select("bucket", "block", "node")
-        .join(marks, "node")
-        .drop("n_shingles")
+        .join(signatures.select("node", "marks"), "node")
         .repartition("bucket", "block")
         .sortWithinPartitions("bucket", "block")
         .mapInPandas(_nearest_pairs, "a long, b long")
@@ -219,7 +241,8 @@ def near_duplicate_classes(spark: SparkSession, docs: DataFrame) -> DataFrame:
     paired = (
         placed.where("members > 2")
         .join(mixed.select("bucket"), "bucket", "left_semi")
-        .join(marks, "node")
+        .join(signatures, "node")
+        .join(texts.withColumnRenamed("doc_id", "node"), "node")
         .withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
         .withColumn("low", F.least("block", "with"))
         .withColumn("high", F.greatest("block", "with"))
@@ -227,8 +250,8 @@ def near_duplicate_classes(spark: SparkSession, docs: DataFrame) -> DataFrame:
         .repartition("bucket", "low", "high")
         .sortWithinPartitions("bucket", "low", "high")
     )
-    across = stored(paired.mapInPandas(_differing_pairs, "a long, b long").distinct(), "pairs-across")
-    classes = connected_components(spark, joined.union(_confirmed(across, texts)).union(copies))
+    across = paired.mapInPandas(_links_across, "a long, b long")
+    classes = connected_components(spark, joined.union(across).union(copies))
 
     return (
         sketches.select("doc_id", "n_shingles")
