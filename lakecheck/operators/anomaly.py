@@ -8,20 +8,22 @@ shape is rare among all rows (``-log`` of its share), and a row's score is
 the sum over its fields.
 
 The shape frequencies come from one unpivoted aggregate (with map-side
-combine).  Each field's frequency table is small -- it has one row per
-distinct shape -- and is joined back with a size-checked broadcast, so
-scoring the rows needs no shuffle.
+combine).  Shapes on more than 1/COMMON_SHARE of the rows -- at most that many
+for each field -- are broadcast and cover nearly all values in place.  Only the
+rare values left over, which are spread over many shapes, are looked up with a
+join.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakecheck.operators.lookup import BROADCAST_MAX_ROWS
-
+# A shape on more than one row in so many is common; no field can have more common shapes than this.
+COMMON_SHARE = 200
 
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _LOWER = "abcdefghijklmnopqrstuvwxyz"
@@ -37,29 +39,44 @@ def value_shape(c: Column) -> Column:
 
 
 def shape_frequencies(df: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """``(field_name, shape, surprise)`` with ``surprise = -ln(rows with the shape / rows)``."""
+    """``(field_name, shape, surprise)`` with ``surprise = -ln(rows with the shape / rows)``, computed once."""
     shapes = df.select(*[value_shape(F.col(f)).alias(f) for f in fields])
     stack = ", ".join(f"'{f}', `{f}`" for f in fields)
     long = shapes.selectExpr(f"stack({len(fields)}, {stack}) AS (field_name, shape)")
     counts = long.groupBy("field_name", "shape").agg(F.count(F.lit(1)).alias("n"))
     total = df.select(F.count(F.lit(1))).scalar()
-    return counts.select("field_name", "shape", (-F.log(F.col("n") / total)).alias("surprise"))
+    return counts.select("field_name", "shape", (-F.log(F.col("n") / total)).alias("surprise")).checkpoint(eager=True)
 
 
-def score_rows(df: DataFrame, fields: Sequence[str], freq: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def score_rows(df: DataFrame, fields: Sequence[str], freq: DataFrame, key: Sequence[str]) -> DataFrame:
     """Append ``anomaly_score`` (sum of field surprises), ``rarest_field`` and ``rarest_shape``.
 
-    One count of the whole frequency table bounds every per-field table, so
-    the per-field joins are broadcast after a single size check.
+    ``key`` names columns that tell the rows of ``df`` apart.
     """
-    small = freq.limit(max_rows + 1).count() <= max_rows
-    out = df
+    common = freq.where(F.col("surprise") < math.log(COMMON_SHARE))
+    shaped = df
     for i, f in enumerate(fields):
-        t = freq.where(F.col("field_name") == f).select(F.col("shape").alias(f"_s{i}"), F.col("surprise").alias(f"_x{i}"))
-        out = out.withColumn(f"_s{i}", value_shape(F.col(f))).join(F.broadcast(t) if small else t, f"_s{i}", "left")
-    parts = [F.struct(F.coalesce(F.col(f"_x{i}"), F.lit(0.0)).alias("x"), F.lit(f).alias("field"), F.col(f"_s{i}").alias("shape")) for i, f in enumerate(fields)]
-    score = sum((F.coalesce(F.col(f"_x{i}"), F.lit(0.0)) for i in range(len(fields))), F.lit(0.0))
-    rarest = F.greatest(*parts)
-    out = out.withColumn("anomaly_score", score).withColumn("_r", rarest)
-    out = out.withColumn("rarest_field", F.col("_r.field")).withColumn("rarest_shape", F.col("_r.shape"))
-    return out.drop("_r", *[f"_s{i}" for i in range(len(fields))], *[f"_x{i}" for i in range(len(fields))])
+        own = common.where(F.col("field_name") == f).select(F.col("shape").alias(f"_s{i}"), F.col("surprise").alias(f"_x{i}"))
+        shaped = shaped.withColumn(f"_s{i}", value_shape(F.col(f))).join(F.broadcast(own), f"_s{i}", "left")
+
+    def found(i: int, f: str) -> Column:
+        return F.struct(F.col(f"_x{i}").alias("surprise"), F.lit(f).alias("field_name"), F.col(f"_s{i}").alias("shape"))
+
+    values = F.array(*[found(i, f) for i, f in enumerate(fields)])
+    rows = shaped.select(*df.columns, values.alias("_values"))
+    rare = (
+        rows.select(*key, F.explode(F.filter("_values", lambda v: v["surprise"].isNull())).alias("_v"))
+        .select(*key, "_v.field_name", "_v.shape")
+        .join(freq, ["field_name", "shape"])
+        .groupBy(*key)
+        .agg(F.sum("surprise").alias("_rare_sum"), F.max(F.struct("surprise", "field_name", "shape")).alias("_rarest"))
+    )
+    usual = F.aggregate("_values", F.lit(0.0), lambda total, v: total + F.coalesce(v["surprise"], F.lit(0.0)))
+    # A rare value is more surprising than any common one.
+    rarest = F.coalesce("_rarest", F.array_max("_values"))
+    return rows.join(rare, list(key), "left").select(
+        *df.columns,
+        (usual + F.coalesce("_rare_sum", F.lit(0.0))).alias("anomaly_score"),
+        rarest["field_name"].alias("rarest_field"),
+        rarest["shape"].alias("rarest_shape"),
+    )

@@ -7,14 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakecheck.functions.rules import all_pass, strict_rules, where_all_pass
-from lakecheck.functions.values import finite_number_value, iso_date, name_key
+from lakecheck.functions.values import employee_key, finite_number_value, iso_date, name_key
 from lakecheck.operators.anomaly import score_rows, shape_frequencies
 from lakecheck.operators.current import current_employees, with_employee_key
+from lakecheck.operators.lookup import checked_broadcast
 from lakecheck.operators.matching import match_names
 from lakecheck.operators.models import GroupedMedianRegressor, categorical_logistic_pipeline, positive_probability
 from lakecheck.plans.workforce import REPORT_YEAR_END, completed_years
-from lakecheck.sources.tables import DEPARTMENTS, EMPLOYEE_FIELDS, EMPLOYEE_ROWS, read_input, run_folder
+from lakecheck.sources.tables import DEPARTMENTS, EMPLOYEE_FIELDS, EMPLOYEE_ROWS, TIMESHEETS, read_input, read_table, run_folder, write_table
 
+# The attrition model looks at employees as they were at this date, and at their work in the months before.
+ATTRITION_CUT = "2026-07-01"
+RECENT_MONTHS = 3
 # Held-out employees: every fifth key.
 TEST_MODULUS = 5
 
@@ -60,60 +64,75 @@ def salary_model_by_level(spark: SparkSession, sf_dir: str) -> DataFrame:
     return model.transform(test, "predicted_salary").select("employee_key", "salary", "predicted_salary")
 
 
-def _history_features(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Per-employee features from the valid extract history plus the current row."""
-    rows = read_input(spark, sf_dir, EMPLOYEE_ROWS)
-    valid = with_employee_key(rows.where(where_all_pass(strict_rules()))).where(F.col("employee_key").isNotNull())
-    hist = valid.groupBy("employee_key").agg(
-        F.count(F.lit(1)).alias("extract_rows"),
-        F.count_distinct("salary").alias("salary_values"),
-        F.count_distinct(name_key("department")).alias("departments_seen"),
-        F.count_distinct("job_level").alias("levels_seen"),
-        ((F.unix_micros(F.max("extracted_at")) - F.unix_micros(F.min("extracted_at"))) / F.lit(86_400e6)).alias("span_days"),
-        (F.unix_micros(F.max("extracted_at")) / F.lit(86_400e6)).alias("last_seen_day"),
+def _staff_at(rows: DataFrame, departments: DataFrame, cut_date: str) -> DataFrame:
+    """Employees who are Active by their latest valid row before ``cut_date``, and whether a later row has them Inactive."""
+    cut = F.to_timestamp(F.lit(f"{cut_date}T00:00:00Z"))
+    valid = with_employee_key(rows.where(where_all_pass(strict_rules())))
+    before = current_employees(rows.where(F.col("extracted_at") < cut), ["department", "job_level", "employment_type", "hire_date", "salary", "status"])
+    left = valid.where((F.col("extracted_at") >= cut) & (F.col("status") == "Inactive")).select("employee_key").distinct()
+    codes = checked_broadcast(departments.select(name_key("department").alias("_dept"), "dept_code"))
+    years = completed_years(iso_date("hire_date"), F.lit(cut_date).cast("date"))
+    return (
+        before.where(F.col("status") == "Active")
+        .withColumn("_dept", name_key("department"))
+        .join(codes, "_dept", "left")
+        .join(left.withColumn("_left", F.lit(1.0)), "employee_key", "left")
+        .select(
+            "employee_key",
+            F.coalesce("dept_code", F.lit("(unknown)")).alias("dept_code"),
+            _category(F.col("job_level")).alias("job_level"),
+            _category(F.col("employment_type")).alias("employment_type"),
+            F.coalesce(years.cast("double"), F.lit(0.0)).alias("tenure_years"),
+            F.log1p(F.greatest(F.coalesce(finite_number_value("salary"), F.lit(0.0)), F.lit(0.0))).alias("log_salary"),
+            F.coalesce("_left", F.lit(0.0)).alias("left_later"),
+        )
     )
-    cur = current_employees(rows, ["department", "job_level", "employment_type", "hire_date", "salary", "status"])
-    years = completed_years(iso_date("hire_date"), F.lit(REPORT_YEAR_END).cast("date"))
-    salary = finite_number_value("salary")
-    feats = cur.select(
-        "employee_key",
-        "status",
-        _category(name_key("department")).alias("dept"),
-        _category(F.col("job_level")).alias("job_level"),
-        _category(F.col("employment_type")).alias("employment_type"),
-        F.coalesce(years.cast("double"), F.lit(0.0)).alias("tenure_years"),
-        F.log1p(F.greatest(F.coalesce(salary, F.lit(0.0)), F.lit(0.0))).alias("log_salary"),
-        (F.col("status") == "Inactive").cast("double").alias("label"),
+
+
+def _work_before(timesheets: DataFrame, cut_date: str) -> DataFrame:
+    """Absence and overtime of each employee in the RECENT_MONTHS before ``cut_date`` and in the months before those."""
+    months = F.months_between(F.lit(cut_date).cast("date"), "month")
+    recent, earlier = months.between(1, RECENT_MONTHS), months > RECENT_MONTHS
+    return (
+        timesheets.select(employee_key("employee_id").alias("employee_key"), "*")
+        .where(F.col("employee_key").isNotNull())
+        .groupBy("employee_key")
+        .agg(
+            *[
+                F.avg(F.when(period, F.col(value).cast("double"))).alias(f"{name}_{value}")
+                for name, period in (("recent", recent), ("earlier", earlier))
+                for value in ("absence_days", "overtime_hours")
+            ],
+            F.count(F.when(recent, 1)).cast("double").alias("recent_sheets"),
+        )
     )
-    return feats.join(hist, "employee_key")
 
 
-def attrition_classifier(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Probability that each current employee is (or becomes) inactive, learned from extract history.
+def attrition_classifier(spark: SparkSession, sf_dir: str, cut_date: str = ATTRITION_CUT) -> DataFrame:
+    """Chance that each employee Active at ``cut_date`` leaves later: (employee_key, dept_code, attrition_probability, left_later, held_out).
 
-    A logistic regression over level, department, employment type, tenure,
-    salary and history features (rows, salary values, departments and levels
-    seen, span of history, time of the latest extract) is trained on four fifths of the employees; every
-    current employee is scored, and ``held_out`` marks those not trained on.
+    Features are known at the cut date only: level, department, tenure and salary
+    from the extracts, absence and overtime from the timesheets.  The label is a
+    later extract row with status Inactive.  A logistic regression learns from
+    four fifths of the employees; ``held_out`` marks the others.
     """
-    data = _history_features(spark, sf_dir)
-    categorical = ["dept", "job_level", "employment_type"]
-    numeric = [
-        "tenure_years", "log_salary", "extract_rows", "salary_values", "departments_seen", "levels_seen", "span_days",
-        "last_seen_day",
-    ]
+    staff = _staff_at(read_input(spark, sf_dir, EMPLOYEE_ROWS), read_input(spark, sf_dir, DEPARTMENTS), cut_date)
+    work = _work_before(read_input(spark, sf_dir, TIMESHEETS), cut_date)
+    measures = [c for c in work.columns if c != "employee_key"]
+    joined = staff.join(work, "employee_key", "left")
+    # A missing measure is its own signal, beside a neutral value.
+    missing = [F.col(c).isNull().cast("double").alias(f"no_{c}") for c in measures]
     # Materialised once: every pipeline stage and optimiser iteration reads it.
-    data = data.select(
-        "employee_key", "status", "label", *categorical, *[F.col(c).cast("double").alias(c) for c in numeric]
-    ).checkpoint(eager=True)
-    fitted = categorical_logistic_pipeline(categorical, numeric, "label").fit(data.where(~_is_test(F.col("employee_key"))))
+    data = joined.select(*staff.columns, *missing, *[F.coalesce(c, F.lit(0.0)).alias(c) for c in measures]).checkpoint(eager=True)
+    numeric = ["tenure_years", "log_salary", *measures, *[f"no_{c}" for c in measures]]
+    pipeline = categorical_logistic_pipeline(["dept_code", "job_level", "employment_type"], numeric, "left_later")
+    fitted = pipeline.fit(data.where(~_is_test(F.col("employee_key"))))
     # The trained model is kept with the run and scoring uses the saved copy.
     path = f"{run_folder(spark, 'attrition_model')}/model"
-    fitted.write().overwrite().save(path)
+    fitted.write().save(path)
     scored = positive_probability(PipelineModel.load(path), data, "attrition_probability")
     return scored.select(
-        "employee_key", F.col("dept").alias("department_key"), "job_level", "status", "attrition_probability",
-        _is_test(F.col("employee_key")).alias("held_out"),
+        "employee_key", "dept_code", "attrition_probability", (F.col("left_later") == 1).alias("left_later"), _is_test(F.col("employee_key")).alias("held_out")
     )
 
 
@@ -134,9 +153,11 @@ def anomalous_row_detection(spark: SparkSession, sf_dir: str) -> DataFrame:
     ``passes_rules`` shows whether the strict rules accept the row, so the
     highest-scoring accepted rows are the bad records the rules miss.
     """
-    rows = read_input(spark, sf_dir, EMPLOYEE_ROWS).dropDuplicates(["source_file", "line_no"])
-    freq = shape_frequencies(rows, EMPLOYEE_FIELDS).checkpoint(eager=True)
-    scored = score_rows(rows, EMPLOYEE_FIELDS, freq)
+    # Stored once: the frequencies and the scores both read the rows without their copies.
+    path = f"{run_folder(spark, 'anomalies')}/rows"
+    write_table(read_input(spark, sf_dir, EMPLOYEE_ROWS).dropDuplicates(["source_file", "line_no"]), path, label="distinct rows")
+    rows = read_table(spark, path)
+    scored = score_rows(rows, EMPLOYEE_FIELDS, shape_frequencies(rows, EMPLOYEE_FIELDS), ["source_file", "line_no"])
     return scored.select(
         "source_file", "line_no", "employee_id", "anomaly_score", "rarest_field", "rarest_shape",
         all_pass(strict_rules()).alias("passes_rules"),

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import logging
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -22,6 +21,7 @@ FEED_LINES = "feed_lines"
 EMPLOYEE_CHANGES = "employee_changes"
 DEPARTMENTS = "departments"
 FIELD_RULES = "field_rules"
+TIMESHEETS = "timesheets"
 
 # The 20 fields of an employee record, in record order.
 EMPLOYEE_FIELDS = (
@@ -72,17 +72,12 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
     Jobs write intermediate tables and streaming checkpoints below it, never
-    to a machine-local temporary folder.  On a cluster it must be
-    configured.  A local-mode session without one (a single machine, where a
-    local folder is shared by every task) gets a fresh folder of its own.
+    to a machine-local temporary folder, so the session must have it set.
     """
     sc = spark.sparkContext
     found = sc.getCheckpointDir() if hasattr(sc, "getCheckpointDir") else None
     if not found:
         found = sc.getConf().get("spark.checkpoint.dir", None)
-    if not found and sc.master.startswith("local"):
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="lakecheck-"))
-        found = sc.getCheckpointDir()
     if not found:
         raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder for their tables")
     return found

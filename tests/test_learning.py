@@ -6,9 +6,10 @@ import statistics
 import pytest
 from pyspark.sql import functions as F
 
+from lakecheck.operators import anomaly
 from lakecheck.operators.anomaly import score_rows, shape_frequencies
 from lakecheck.operators.matching import match_names
-from lakecheck.plans import learning
+from lakecheck.plans import contract_queries, learning
 
 
 @pytest.mark.parametrize("sf", ["sf0.01", "sf0.1"])
@@ -22,18 +23,19 @@ def test_salary_model_held_out_error(spark, sf):
     assert statistics.median(errs) <= 0.22
 
 
-def test_attrition_classifier_ranks_held_out(spark):
+def _auc(label, score):
+    """Area under the ROC curve from ranks."""
+    ranks, n1 = score.rank(), int(label.sum())
+    return (ranks[label].sum() - n1 * (n1 + 1) / 2) / (n1 * (len(label) - n1))
+
+
+def test_attrition_classifier_ranks_held_out_employees(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
-    out = learning.attrition_classifier(spark, folder).where("held_out").select("status", "attrition_probability").toPandas()
-    assert out["attrition_probability"].between(0, 1).all()
-    # Area under the ROC curve from ranks (Mann-Whitney).  Status carries little
-    # signal in these extracts, so the bar is "clearly better than chance":
-    # about 6,000 held-out employees put chance at 0.50 +- 0.01.
-    pos = out["status"] == "Inactive"
-    ranks = out["attrition_probability"].rank()
-    n1, n0 = int(pos.sum()), int((~pos).sum())
-    auc = (ranks[pos].sum() - n1 * (n1 + 1) / 2) / (n1 * n0)
-    assert auc > 0.52
+    out = learning.attrition_classifier(spark, folder).where("held_out").toPandas()
+    assert out["attrition_probability"].between(0, 1).all() and out["employee_key"].is_unique
+    # The simple baseline: the share of leavers in the employee's department.
+    share = out["dept_code"].map(out.groupby("dept_code")["left_later"].mean())
+    assert _auc(out["left_later"], out["attrition_probability"]) > max(0.8, _auc(out["left_later"], share) + 0.1)
 
 
 def test_match_names_brute_force(spark):
@@ -58,16 +60,27 @@ def test_department_matching_covers_variants(spark, sf001):
             assert r["method"] == "unmatched"
 
 
-def test_anomaly_scores_rank_rare_shapes(spark):
-    # Made-up rows: many ordinary salaries and one odd spelling.
-    rows = spark.createDataFrame([(str(50000 + i), "Ann") for i in range(50)] + [("$1,000", "Ann")], "salary string, name string")
+def test_scores_are_the_sums_of_the_surprises(spark, monkeypatch):
+    # Made-up rows: ordinary salaries, a few odd spellings and names of two layouts.
+    values = [(i, str(50000 + i), "Ann" if i % 3 else "Ann Lee") for i in range(50)] + [(90, "$1,000", "Ann"), (91, "n/a", None)]
+    rows = spark.createDataFrame(values, "id int, salary string, name string")
     freq = shape_frequencies(rows, ["salary", "name"])
-    scored = score_rows(rows, ["salary", "name"], freq).orderBy(F.desc("anomaly_score")).collect()
-    assert scored[0]["salary"] == "$1,000"
-    assert scored[0]["rarest_field"] == "salary"
+    surprise = {(r.field_name, r.shape): r.surprise for r in freq.collect()}
+    for share in (1, 3, 1_000):  # no common shapes, some, and only common ones
+        monkeypatch.setattr(anomaly, "COMMON_SHARE", share)
+        scored = {r.id: r for r in score_rows(rows, ["salary", "name"], freq, ["id"]).collect()}
+        assert len(scored) == len(values)
+        assert scored[90].anomaly_score == pytest.approx(surprise["salary", "$9,9"] + surprise["name", "Aa"])
+        assert (scored[90].rarest_field, scored[90].rarest_shape) == ("salary", "$9,9")
+        assert scored[1].anomaly_score == pytest.approx(surprise["salary", "9"] + surprise["name", "Aa"])
 
 
-def test_anomalous_row_detection_runs(spark, sf001):
-    out = learning.anomalous_row_detection(spark, sf001)
-    n = out.count()
-    assert n == out.select("source_file", "line_no").distinct().count()
+def test_top_scores_are_bad_records_that_the_rules_miss(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    scored = learning.anomalous_row_detection(spark, folder)
+    rejects = contract_queries.contract_rejects(spark, folder).select("source_file", "line_no", F.lit(True).alias("bad"))
+    rows = scored.where("passes_rules").join(rejects, ["source_file", "line_no"], "left").select("anomaly_score", "bad").toPandas()
+    bad = rows["bad"].notna()
+    top = rows["anomaly_score"].rank(ascending=False) <= 1_000
+    assert scored.count() == scored.select("source_file", "line_no").distinct().count()
+    assert bad[top].mean() > 2 * bad.mean()
