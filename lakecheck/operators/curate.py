@@ -9,10 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakecheck.functions.values import decimal_value, finite_number_value, number_value
+from lakecheck.operators.ranking import value_counts_before
 
 
 def group_avg(df: DataFrame, by: str | Sequence[str], value: str = "salary", alias: str = "avg_salary") -> DataFrame:
@@ -59,21 +60,14 @@ def distinct_keys(df: DataFrame, key: str) -> DataFrame:
 def exact_median(df: DataFrame, by: str, value: str, alias: str = "median") -> DataFrame:
     """Exact median of ``value`` per group (mean of the two middle values for an even count).
 
-    A histogram of distinct values per group is built with a partial
-    aggregate, a running count over it finds the middle rank(s), and only
-    the value(s) at those ranks are kept.  The sorted state is the group's
-    distinct values, processed by a window that spills to disk, instead of
-    an in-memory value map per group.
+    The values at the middle rank(s) are picked from a running count over the
+    distinct values (:func:`lakecheck.operators.ranking.value_counts_before`),
+    which neither holds nor sorts a group in one task.
     """
-    v = df.where(F.col(value).isNotNull()).groupBy(by, value).agg(F.count(F.lit(1)).alias("_n"))
-    running = Window.partitionBy(by).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = Window.partitionBy(by)
-    v = v.withColumn("_cum", F.sum("_n").over(running)).withColumn("_tot", F.sum("_n").over(whole))
-    lo = F.floor((F.col("_tot") + 1) / 2)
-    hi = F.floor(F.col("_tot") / 2) + 1
-
-    def at(k):
-        return F.when((F.col("_cum") - F.col("_n") < k) & (k <= F.col("_cum")), F.col(value))
-
-    agg = v.groupBy(by).agg(F.max(at(lo)).alias("_lo"), F.max(at(hi)).alias("_hi"))
-    return agg.select(by, ((F.col("_lo") + F.col("_hi")) / 2).alias(alias))
+    counts = value_counts_before(df, by, value)
+    lower, upper = F.floor((F.col("_all") + 1) / 2), F.floor(F.col("_all") / 2) + 1
+
+    def at(rank):
+        return F.max(F.when((F.col("_before") < rank) & (rank <= F.col("_before") + F.col("_n")), F.col(value)))
+
+    return counts.groupBy(by).agg(((at(lower) + at(upper)) / 2).alias(alias))

@@ -49,6 +49,11 @@ def _current(spark: SparkSession, path: str, fmt: str) -> DataFrame:
     return versioned.read(spark, path, fmt)
 
 
+def replace_silver(spark: SparkSession, rows: DataFrame, silver_path: str, fmt: str = "parquet") -> int:
+    """Replace Silver by the strict-valid rows of a delivery; a failed run leaves the previous Silver readable."""
+    return _replace(strict_silver(rows), silver_path, fmt, label="silver")
+
+
 def ingest(spark: SparkSession, raw_path: str, bronze_path: str, fmt: str = "parquet") -> int:
     """Land headed CSV extracts as Bronze, unfiltered, replacing earlier Bronze."""
     raw = read_extracts_as_text(spark, raw_path)

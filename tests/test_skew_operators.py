@@ -73,3 +73,17 @@ def test_exact_median_equals_sorted_middle(spark):
     for r in df.collect():
         groups.setdefault(r["g"], []).append(r["v"])
     assert got == {g: statistics.median(vs) for g, vs in groups.items()}
+
+
+def test_median_and_rank_of_a_group_with_distinct_values(spark):
+    import statistics
+
+    from lakecheck.operators.curate import exact_median
+
+    rnd = random.Random(5)
+    values = [("big", rnd.uniform(-1e5, 3e5)) for _ in range(4_000)] + [("odd", v) for v in (1e300, -1e300, 0.0, 5.0)] + [(None, 3.0)]
+    df = spark.createDataFrame(values, "g string, v double").repartition(5)
+    got = {r["g"]: r["median"] for r in exact_median(df, "g", "v").collect()}
+    assert got == {g: statistics.median(v for k, v in values if k == g) for g in ("big", "odd", None)}
+    ranks = {r["v"]: r["r"] for r in rank_desc_within(df, "g", "v", "r").where("g = 'big'").collect()}
+    assert ranks == {v: i + 1 for i, v in enumerate(sorted((v for g, v in values if g == "big"), reverse=True))}
