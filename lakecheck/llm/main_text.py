@@ -13,6 +13,7 @@ articles always stay, though a site may show one article on many pages.
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
@@ -23,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakecheck.llm.batches import map_frames
-from lakecheck.sources.tables import read_input
+from lakecheck.sources.tables import read_input, run_folder
 
 # Nodes of lower importance (0: the same on all pages, 1: different on each) are removed,
 # where they were seen on this many pages at least.
@@ -206,7 +207,10 @@ def main_texts(pages: DataFrame) -> DataFrame:
     Repeated rows are pages of their own.
     """
     hosted = pages.select("page_id", "url", "html", F.lower(F.try_parse_url("url", F.lit("HOST"))).alias("host"))
-    frames = site_frames(hosted.where("host is not null and html is not null").select("page_id", "host", "html"))
+    # As a table of known size, Spark can send few frames to the pages instead of moving all pages by host.
+    path = os.path.join(run_folder(pages.sparkSession, "main-text"), "frames")
+    site_frames(hosted.where("host is not null and html is not null").select("page_id", "host", "html")).write.parquet(path)
+    frames = pages.sparkSession.read.parquet(path)
 
     def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
