@@ -129,6 +129,12 @@ def conform(df: DataFrame, contract: Sequence[FieldRule]) -> DataFrame:
     return df.select(*[typed_value(r, F.col(r.field_name)).alias(r.field_name) for r in contract])
 
 
+def checked(df: DataFrame, contract: Sequence[FieldRule]) -> DataFrame:
+    """Every row with its ``failed_checks`` and whether it is ``rejected``."""
+    require_fields(df, contract)
+    return df.withColumn("failed_checks", failed_checks(contract)).withColumn("rejected", F.col("failed_checks") != "")
+
+
 def validate(df: DataFrame, contract: Sequence[FieldRule]) -> tuple[DataFrame, DataFrame]:
     """``(valid, rejects)``: conformed rows passing every check, and failing rows with ``failed_checks``."""
     require_fields(df, contract)

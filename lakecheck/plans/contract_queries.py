@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakecheck.operators import contract as c
 from lakecheck.sources.tables import EMPLOYEE_FIELDS, EMPLOYEE_ROWS, FIELD_RULES, read_input, read_table, run_folder, write_table
@@ -109,11 +110,10 @@ def contract_conform(spark: SparkSession, sf_dir: str) -> DataFrame:
 def contract_validate(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Rows passing every contract check, typed; the failing rows go to a rejects table."""
     rows, contract = _inputs(spark, sf_dir)
-    valid, rejects = c.validate(rows, contract)
     folder = run_folder(spark, "contract")
-    write_table(valid, f"{folder}/valid", label="contract_valid")
-    write_table(rejects, f"{folder}/rejects", label="contract_rejects")
-    return read_table(spark, f"{folder}/valid")
+    # One pass runs all checks; its table holds the rejects in a partition of their own.
+    write_table(c.checked(rows, contract), f"{folder}/checked", label="contract_checked", partition_by="rejected")
+    return c.conform(read_table(spark, f"{folder}/checked").where(~F.col("rejected")), contract)
 
 
 def contract_rejects(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -48,14 +48,15 @@ def read_table(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFram
     return spark.read.format(fmt).load(path)
 
 
-def write_table(df: DataFrame, path: str, fmt: str = "parquet", label: str | None = None) -> int:
+def write_table(df: DataFrame, path: str, fmt: str = "parquet", label: str | None = None, partition_by: str | None = None) -> int:
     """Replace the table at ``path`` with ``df`` and return the number of rows written.
 
     The count is gathered by an :class:`Observation` during the single write
     action, so the data is not scanned a second time.
     """
     obs = Observation(f"write_{uuid.uuid4().hex}")
-    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.format(fmt).mode("overwrite").save(path)
+    counted = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.format(fmt).mode("overwrite")
+    (counted.partitionBy(partition_by) if partition_by else counted).save(path)
     rows = int(obs.get.get("rows", 0) or 0)
     log.info("%s: wrote %d rows to %s", label or "table", rows, path)
     return rows
