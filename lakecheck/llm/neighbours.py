@@ -13,6 +13,7 @@ region however large it is.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from lakecheck.llm.batches import map_frames
-from lakecheck.sources.tables import read_input
+from lakecheck.sources.tables import read_input, run_folder
 
 SAMPLE = 50_000
 LIST_VECTORS = 200
@@ -31,11 +32,14 @@ MAX_CENTROIDS = 2_048
 # A vector is listed under centroids up to this many times as far as its nearest one,
 # and a query reads the lists up to that many times.
 LISTED_RATIO = 1.05
-SEARCHED_RATIO = 1.3
+SEARCHED_RATIO = 1.25
 MAX_LISTED = 4
-# Graph search: links of a centroid, and candidates kept while searching.
-LINKS = 24
-BEAM = 96
+# Graph search: links of a centroid, and candidates kept while searching for a vector's lists and for a query's.
+LINKS = 12
+LISTED_BEAM = 12
+SEARCHED_BEAM = 80
+# A query reads on until its lists hold this many entries for each neighbour asked for.
+LEAST_ENTRIES = 20
 # Most vectors or queries of a list in one task.
 PART = 5_000
 
@@ -124,28 +128,40 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20) -> D
     rows = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).select("embedding").toPandas()
     graph = learn_centroids(raised(rows["embedding"]), min(MAX_CENTROIDS, -(-measured["n"] // LIST_VECTORS)))
 
-    def listed(df: DataFrame, ratio: float, most: int, searching: bool) -> DataFrame:
+    folder = run_folder(vectors.sparkSession, "neighbours")
+
+    def listed(df: DataFrame, ratio: float, beam: int, name: str, sizes: np.ndarray | None = None) -> DataFrame:
+        """Rows of ``df`` once for each list; ``sizes`` of the lists are given for queries."""
+
         def assign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for batch in batches:
                 for begin in range(0, len(batch), 128):
                     part = batch.iloc[begin : begin + 128]
                     own = raised(part["embedding"])
-                    if searching:
+                    if sizes is not None:
                         own[:, -1] = 0
                         own *= np.sqrt(longest) / np.linalg.norm(own, axis=1)[:, None]
-                    lists, distance = graph.nearest(own, BEAM)
+                    lists, distance = graph.nearest(own, beam)
                     near = distance <= ratio * distance[:, :1] + 1e-9
-                    near[:, most:] = False
+                    if sizes is None:
+                        near[:, MAX_LISTED:] = False
+                    else:
+                        near |= np.cumsum(sizes[lists], axis=1) - sizes[lists] < LEAST_ENTRIES * k
                     row, column = np.nonzero(near)
                     yield part.iloc[row].assign(list=lists[row, column])
 
-        return map_frames(df, assign, "vec_id long, embedding array<double>, list int")
+        map_frames(df, assign, "vec_id long, embedding array<double>, list int").write.parquet(path := os.path.join(folder, name))
+        return df.sparkSession.read.parquet(path)
 
-    entries = listed(vectors, LISTED_RATIO, MAX_LISTED, False)
-    asked = listed(queries.dropDuplicates(["vec_id"]), SEARCHED_RATIO, BEAM, True)
-    # One row for each centroid.
+    entries = listed(vectors, LISTED_RATIO, LISTED_BEAM, "entries")
+    # One number for each centroid.
+    counts = entries.groupBy("list").agg(F.count("*").alias("entries"))
+    sizes = np.zeros(len(graph.centroids), dtype=np.int64)
+    for r in counts.collect():
+        sizes[r.list] = r.entries
+    asked = listed(queries.dropDuplicates(["vec_id"]), SEARCHED_RATIO, SEARCHED_BEAM, "queries", sizes)
     parts = (
-        entries.groupBy("list").agg(F.ceil(F.count("*") / PART).cast("int").alias("parts"))
+        counts.select("list", F.ceil(F.col("entries") / PART).cast("int").alias("parts"))
         .join(asked.groupBy("list").agg(F.ceil(F.count("*") / PART).cast("int").alias("shares")), "list")
     )
     split = F.broadcast(parts)
