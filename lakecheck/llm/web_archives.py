@@ -49,9 +49,8 @@ def payload_digest(payload: bytes) -> str:
 
 def _digests(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        yield pd.DataFrame(
-            {"capture_id": batch["capture_id"], "digest": [payload_digest(http_payload(r)) for r in batch["response"]]}
-        )
+        digests = [payload_digest(http_payload(r)) for r in batch["response"]]
+        yield pd.DataFrame({"capture_id": batch["capture_id"], "response_key": batch["response_key"], "digest": digests})
 
 
 def _header(name: str, value: Column) -> Column:
@@ -66,8 +65,16 @@ def write_archives(captures: DataFrame, path: str, segment_bytes: int = SEGMENT_
     that with the largest id is stored; the others become revisits of it.  Rows
     that repeat an id are one capture; rows without an id or response are left out.
     """
-    rows = captures.select("capture_id", "url", "response").where("capture_id is not null and response is not null").dropDuplicates(["capture_id"])
-    digests = map_frames(rows.select("capture_id", "response"), _digests, "capture_id long, digest string")
+    rows = captures.select("capture_id", "url", "response", F.xxhash64("response").alias("response_key")).where(
+        "capture_id is not null and response is not null"
+    )
+    # Rows that repeat an id are told apart here by a few bytes, so responses move once, to their digests.
+    digests = (
+        map_frames(rows.drop("url"), _digests, "capture_id long, response_key long, digest string")
+        .groupBy("capture_id")
+        .agg(F.min(F.struct("response_key", "digest")).alias("first"))
+        .select("capture_id", "first.*")
+    )
     stored = digests.groupBy("digest").agg(F.max("capture_id").alias("stored_id"))
     revisit = F.col("capture_id") != F.col("stored_id")
     number = F.col("part") + 1
@@ -75,7 +82,9 @@ def write_archives(captures: DataFrame, path: str, segment_bytes: int = SEGMENT_
     identifier = F.concat(F.lit(_ID), F.col("capture_id"))
     kind = F.when(number > 1, "continuation").when(revisit, "revisit").otherwise("response")
     segments = (
-        rows.join(digests.join(stored, "digest"), "capture_id")
+        rows.join(digests.join(stored, "digest").withColumnRenamed("response_key", "kept_key"), "capture_id")
+        .where("response_key = kept_key")
+        .dropDuplicates(["capture_id"])
         .withColumn("block", F.when(revisit, F.lit(b"")).otherwise(F.col("response")))
         .withColumn("parts", parts)
         .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
