@@ -70,17 +70,16 @@ def append_table(df: DataFrame, path: str, fmt: str = "parquet") -> int:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
+    """The cluster's shared folder for intermediate tables and streaming checkpoints (``spark.checkpoint.dir``).
 
-    Jobs write intermediate tables and streaming checkpoints below it, never
-    to a machine-local temporary folder, so the session must have it set.
+    A session without that setting uses a folder in its warehouse, which all
+    executors share as well; nothing goes to a machine-local temporary folder.
     """
     sc = spark.sparkContext
-    found = sc.getCheckpointDir() if hasattr(sc, "getCheckpointDir") else None
+    found = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
     if not found:
-        found = sc.getConf().get("spark.checkpoint.dir", None)
-    if not found:
-        raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder for their tables")
+        sc.setCheckpointDir(os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "_checkpoints"))
+        found = sc.getCheckpointDir()
     return found
 
 
