@@ -1,10 +1,9 @@
-"""Nearest neighbours by inner product, with an index of balanced posting lists.
+"""Nearest neighbours by inner product, with an index of posting lists.
 
-Vectors are listed under their nearest centroids; one near a border is listed
-under several.  A graph over the centroids, small enough for every task, leads
-to the lists near a vector without comparing all centroids.  A query reads the
-lists whose centroids are not much farther than the nearest one, so queries in
-dense regions read few lists and those between clusters more.
+Vectors are listed under their nearest centroid.  A query reads the lists whose
+centroids are not much farther than the nearest ones, however many these are:
+queries in dense regions read few lists, those between clusters more, and where
+all centroids are about as far, nearly all.
 
 Centroids are learned from a sample of SAMPLE vectors; every vector is listed.
 A list with many vectors or many queries is split, so no task holds a whole
@@ -13,9 +12,9 @@ region however large it is.
 
 from __future__ import annotations
 
+import math
 import os
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -27,52 +26,31 @@ from lakecheck.llm.batches import map_frames
 from lakecheck.sources.tables import read_input, run_folder
 
 SAMPLE = 50_000
-LIST_VECTORS = 200
 MAX_CENTROIDS = 2_048
-# A vector is listed under centroids up to this many times as far as its nearest one,
-# and a query reads the lists up to that many times.
-LISTED_RATIO = 1.05
-SEARCHED_RATIO = 1.25
-MAX_LISTED = 4
-# Graph search: links of a centroid, and candidates kept while searching for a vector's lists and for a query's.
-LINKS = 12
-LISTED_BEAM = 12
-SEARCHED_BEAM = 80
-# A query reads on until its lists hold this many entries for each neighbour asked for.
+# The nearest lists with this many entries for each neighbour asked for are always read ...
 LEAST_ENTRIES = 20
+# ... and all others up to this many times as far as these.
+SEARCHED_RATIO = 1.2
 # Most vectors or queries of a list in one task.
 PART = 5_000
 
 
-@dataclass
-class CentroidGraph:
-    """Centroids with links to their nearest ones."""
-
-    centroids: np.ndarray
-    links: np.ndarray
-    entries: np.ndarray
-
-    def nearest(self, vectors: np.ndarray, kept: int) -> tuple[np.ndarray, np.ndarray]:
-        """Numbers and distances of about the ``kept`` nearest centroids of each vector, nearest first."""
-        kept = min(kept, len(self.centroids))
-        norms = (self.centroids**2).sum(axis=1)
-        far = np.float64(np.inf)
-        beam = np.broadcast_to(self.entries, (len(vectors), len(self.entries)))
-        best = None
-        while True:
-            near = np.sort(np.concatenate([beam, self.links[beam].reshape(len(vectors), -1)], axis=1), axis=1)
-            distance = norms[near] - 2 * np.einsum("ij,ikj->ik", vectors, self.centroids[near])
-            distance[:, 1:][near[:, 1:] == near[:, :-1]] = far
-            order = np.argsort(distance, axis=1, kind="stable")[:, :kept]
-            beam, distance = np.take_along_axis(near, order, axis=1), np.take_along_axis(distance, order, axis=1)
-            total = np.where(np.isfinite(distance), distance, 0).sum() - np.isfinite(distance).sum() * 1e6
-            if best is not None and total >= best - 1e-9:
-                return beam, np.sqrt(np.maximum(distance + (vectors**2).sum(axis=1)[:, None], 0))
-            best = total
-
-
-def learn_centroids(sample: np.ndarray, count: int, rounds: int = 8) -> CentroidGraph:
-    """k-means over the sample, and the graph over its centroids."""
+def _distances(vectors: np.ndarray, centroids: np.ndarray) -> np.ndarray:
+    squared = (vectors**2).sum(axis=1)[:, None] + (centroids**2).sum(axis=1) - 2 * vectors @ centroids.T
+    return np.sqrt(np.maximum(squared, 0))
+
+
+def lists_to_read(queries: np.ndarray, centroids: np.ndarray, sizes: np.ndarray, least: int) -> np.ndarray:
+    """Whether each query reads each list; ``least`` is the number of entries that it reads at least."""
+    distance = _distances(queries, centroids)
+    order = np.argsort(distance, axis=1)
+    enough = np.cumsum(sizes[order], axis=1) >= min(least, sizes.sum())
+    reach = np.take_along_axis(distance, np.take_along_axis(order, enough.argmax(axis=1)[:, None], axis=1), axis=1)
+    return (distance <= SEARCHED_RATIO * reach + 1e-9) & (sizes > 0)
+
+
+def learn_centroids(sample: np.ndarray, count: int, rounds: int = 8) -> np.ndarray:
+    """Centroids by k-means over the sample."""
     rng = np.random.default_rng(5)
     centroids = sample[rng.choice(len(sample), min(count, len(sample)), replace=False)]
     for _ in range(rounds):
@@ -83,10 +61,7 @@ def learn_centroids(sample: np.ndarray, count: int, rounds: int = 8) -> Centroid
         sums = np.zeros_like(centroids)
         np.add.at(sums, nearest, sample)
         centroids = np.where(sizes[:, None] > 0, sums / np.maximum(sizes, 1)[:, None], centroids)
-    order = np.argsort((centroids**2).sum(axis=1)[None, :] - 2 * centroids @ centroids.T, axis=1)
-    # Near links lead to the exact place, a few random ones across the space.
-    across = rng.integers(0, len(centroids), (len(centroids), 4))
-    return CentroidGraph(centroids, np.concatenate([order[:, :LINKS], across], axis=1), rng.permutation(len(centroids))[:32])
+    return centroids
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -126,40 +101,37 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20) -> D
         return np.column_stack([own, np.sqrt(np.maximum(longest - (own**2).sum(axis=1), 0))])
 
     rows = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).select("embedding").toPandas()
-    graph = learn_centroids(raised(rows["embedding"]), min(MAX_CENTROIDS, -(-measured["n"] // LIST_VECTORS)))
+    # Half the root of the table's size: lists and their number grow alike.
+    centroids = learn_centroids(raised(rows["embedding"]), min(MAX_CENTROIDS, math.isqrt(measured["n"]) // 2 + 1))
 
     folder = run_folder(vectors.sparkSession, "neighbours")
 
-    def listed(df: DataFrame, ratio: float, beam: int, name: str, sizes: np.ndarray | None = None) -> DataFrame:
-        """Rows of ``df`` once for each list; ``sizes`` of the lists are given for queries."""
+    def listed(df: DataFrame, name: str, sizes: np.ndarray | None = None) -> DataFrame:
+        """Vectors with their list; or, given the ``sizes`` of the lists, queries once for each list they read."""
 
         def assign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for batch in batches:
                 for begin in range(0, len(batch), 128):
                     part = batch.iloc[begin : begin + 128]
                     own = raised(part["embedding"])
-                    if sizes is not None:
-                        own[:, -1] = 0
-                        own *= np.sqrt(longest) / np.linalg.norm(own, axis=1)[:, None]
-                    lists, distance = graph.nearest(own, beam)
-                    near = distance <= ratio * distance[:, :1] + 1e-9
                     if sizes is None:
-                        near[:, MAX_LISTED:] = False
-                    else:
-                        near |= np.cumsum(sizes[lists], axis=1) - sizes[lists] < LEAST_ENTRIES * k
-                    row, column = np.nonzero(near)
-                    yield part.iloc[row].assign(list=lists[row, column])
+                        yield part.assign(list=_distances(own, centroids).argmin(axis=1))
+                        continue
+                    own[:, -1] = 0
+                    own *= np.sqrt(longest) / np.linalg.norm(own, axis=1)[:, None]
+                    row, column = np.nonzero(lists_to_read(own, centroids, sizes, LEAST_ENTRIES * k))
+                    yield part.iloc[row].assign(list=column)
 
         map_frames(df, assign, "vec_id long, embedding array<double>, list int").write.parquet(path := os.path.join(folder, name))
         return df.sparkSession.read.parquet(path)
 
-    entries = listed(vectors, LISTED_RATIO, LISTED_BEAM, "entries")
+    entries = listed(vectors, "entries")
     # One number for each centroid.
     counts = entries.groupBy("list").agg(F.count("*").alias("entries"))
-    sizes = np.zeros(len(graph.centroids), dtype=np.int64)
+    sizes = np.zeros(len(centroids), dtype=np.int64)
     for r in counts.collect():
         sizes[r.list] = r.entries
-    asked = listed(queries.dropDuplicates(["vec_id"]), SEARCHED_RATIO, SEARCHED_BEAM, "queries", sizes)
+    asked = listed(queries.dropDuplicates(["vec_id"]), "queries", sizes)
     parts = (
         counts.select("list", F.ceil(F.col("entries") / PART).cast("int").alias("parts"))
         .join(asked.groupBy("list").agg(F.ceil(F.count("*") / PART).cast("int").alias("shares")), "list")

@@ -1,4 +1,5 @@
 import numpy as np
+import pandas as pd
 
 from lakecheck.llm.neighbours import nearest_neighbours
 
@@ -41,6 +42,20 @@ def test_recall_against_all_pairs(spark):
     assert _recall(spark, dict(enumerate(lengths))) >= 0.9
 
 
+def test_as_many_lists_are_read_as_the_distances_ask_for(spark):
+    # Clusters along 110 axes, all as far from the queries, whose neighbours are spread over them.
+    rng = np.random.default_rng(2)
+    points = np.repeat(np.eye(110), 200, axis=0) * rng.uniform(0.95, 1.05, (22_000, 1))
+    points[::2_200] = 1 + 0.01 * rng.normal(size=(10, 110))
+    table = spark.createDataFrame(pd.DataFrame({"vec_id": np.arange(22_000), "embedding": points.tolist()}), "vec_id long, embedding array<double>")
+    found = nearest_neighbours(table, table.where("vec_id % 2200 = 0"), 40).collect()
+    for q in range(0, 22_000, 2_200):
+        scores = points @ points[q]
+        scores[q] = -np.inf
+        best = set(np.argsort(-scores)[:40].tolist())
+        assert len(best & {r.vec_id for r in found if r.query_id == q}) >= 0.95 * 40
+
+
 def test_equal_vectors_are_ranked_by_id(spark):
     rows = [(i, [1.0, 2.0]) for i in range(100)] + [(200 + i, [0.5, float(i)]) for i in range(-3, 2)]
     table = spark.createDataFrame(rows, SCHEMA)
