@@ -1,27 +1,29 @@
 """Order documents so that every stretch of the corpus holds its sources by target weight.
 
-Each source's documents, shuffled, are cut into blocks of equal length.  Pfair
-scheduling gives block ``k`` of a source with weight ``w`` the release time
-``floor((k - 1) / w)`` and the deadline ``ceil(k / w)``, in slots of one block;
-of the released blocks, that with the earliest deadline comes next.  At any
-slot each source is then less than one block away from its target.  The
-schedule repeats after PERIOD slots, so only one period is worked out.
+Each source's documents, shuffled, are cut into blocks of equal length.  If all
+sources were read at once, each as fast as its weight says, block ``k`` of a
+source would begin and end at certain times.  Pfair scheduling makes these its
+release time and deadline, rounded outwards to slots of one block; of the
+released blocks, that with the earliest deadline comes next.  At any slot each
+source is then less than one block away from its target, however long the corpus.
 
 A source that runs out leaves its slots to the others, whose weights are scaled
-up; no document is dropped or repeated.  Everything is DataFrame functions.
+up; no document is dropped or repeated.  Documents are placed by DataFrame
+functions; only the order of the blocks is worked out in one place.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import heapq
+
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from lakecheck.sources.tables import read_input
 
 BLOCK_CHARS = 100_000
-# Weights are rounded to multiples of 1 / PERIOD; also the most sources that can be mixed.
-PERIOD = 1_000
 # Every source's documents are numbered in this many parts at once.
 PARTS = 8_192
 # Target weights are source sizes to this power: large sources count less than their size, small ones more.
@@ -29,94 +31,65 @@ TEMPERING = 0.5
 
 
 def source_sizes(sizes: DataFrame) -> dict[str, int]:
-    """Characters by source; fails beyond PERIOD sources, which no schedule could hold."""
-    rows = sizes.groupBy("mix_source").agg(F.sum("chars").alias("chars")).limit(PERIOD + 1).collect()
-    if len(rows) > PERIOD:
-        raise ValueError(f"more than {PERIOD} sources cannot be mixed; group small ones first")
-    return {r.mix_source: r.chars for r in rows}
+    """Characters by source."""
+    return {r.mix_source: r.chars for r in sizes.groupBy("mix_source").agg(F.sum("chars").alias("chars")).collect()}
 
 
 def tempered(sizes: dict[str, int], power: float = TEMPERING) -> dict[str, float]:
     return {source: max(chars, 1) ** power for source, chars in sizes.items()}
 
 
-def _shares(weights: dict[str, float]) -> dict[str, int]:
-    """Whole slots of a period by source, one at least, PERIOD in all."""
-    total = sum(weights.values())
-    exact = {s: w / total * PERIOD for s, w in weights.items()}
-    shares = {s: max(1, int(x)) for s, x in exact.items()}
-    for s in sorted(exact, key=lambda s: (shares[s] - exact[s], s))[: max(0, PERIOD - sum(shares.values()))]:
-        shares[s] += 1
-    while sum(shares.values()) > PERIOD:  # many sources with less than one slot
-        shares[max(shares, key=lambda s: (shares[s], s))] -= 1
-    return shares
-
-
-def phases(blocks: dict[str, int], weights: dict[str, float]) -> list[tuple[int, list[str], list[int], list[int]]]:
-    """Stretches between which a source runs out: (first slot, sources, shares, first blocks).
-
-    Sources without a positive weight follow after all others, by their size.
-    """
-    used = dict.fromkeys(blocks, 0)
-    slot, found = 0, []
-    while left := [s for s in sorted(blocks) if used[s] < blocks[s]]:
-        active = [s for s in left if weights.get(s, 0) > 0]
-        shares = _shares({s: weights[s] for s in active} if active else {s: blocks[s] for s in left})
-        found.append((slot, list(shares), list(shares.values()), [used[s] for s in shares]))
-        periods = min(-(-(blocks[s] - used[s]) // shares[s]) for s in shares)
-        slot += periods * PERIOD
-        for s in shares:
-            used[s] += periods * shares[s]
-    return found
+def _windows(blocks: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Release time and deadline of every block, by source and number."""
+    finish = blocks / weights
+    order = np.argsort(finish, kind="stable")
+    # Before the i-th source ends, i sources are used up and the others go on.
+    used = np.concatenate([[0], np.cumsum(blocks[order])])
+    active = np.concatenate([np.cumsum(weights[order][::-1])[::-1], [0.0]])
 
+    def slots(clock: np.ndarray) -> np.ndarray:
+        ended = np.searchsorted(finish[order], clock)
+        return used[ended] + clock * active[ended]
 
-def _release(share: Column, k: Column) -> Column:
-    return F.floor(k * PERIOD / share)
+    source = np.repeat(np.arange(len(blocks)), blocks)
+    nth = np.arange(len(source)) - np.repeat(np.cumsum(blocks) - blocks, blocks)
+    # Sums that are whole but for rounding count as whole.
+    release = np.floor(slots(nth / weights[source]) + 1e-6).astype(np.int64)
+    return release, np.ceil(slots((nth + 1) / weights[source]) - 1e-6).astype(np.int64)
 
 
-def _deadline(share: Column, k: Column) -> Column:
-    return F.ceil((k + 1) * PERIOD / share)
+def _earliest_deadlines_first(release: np.ndarray, deadline: np.ndarray) -> np.ndarray:
+    """Slot of each block."""
+    coming, times, ends = np.argsort(release, kind="stable").tolist(), release.tolist(), deadline.tolist()
+    slots = np.empty(len(coming), dtype=np.int64)
+    ready: list[tuple[int, int]] = []
+    at = 0
+    for slot in range(len(coming)):
+        while at < len(coming) and (times[coming[at]] <= slot or not ready):
+            heapq.heappush(ready, (ends[coming[at]], coming[at]))
+            at += 1
+        slots[heapq.heappop(ready)[1]] = slot
+    return slots
 
 
 def schedule(spark: SparkSession, blocks: dict[str, int], weights: dict[str, float]) -> DataFrame:
-    """One row per source: ``mix_plan``, its phases with the slots that its blocks take in a period."""
-    rows = spark.createDataFrame(
-        phases(blocks, weights), "first_slot long, sources array<string>, shares array<int>, first_blocks array<long>"
-    )
-
-    def next_block(done: Column, slot: Column) -> Column:
-        released = F.transform(
-            "shares",
-            lambda share, s: F.when(
-                (F.get(done, s) < share) & (_release(share, F.get(done, s)) <= slot),
-                F.struct(_deadline(share, F.get(done, s)).alias("deadline"), s.alias("s")),
-            ),
-        )
-        return F.array_min(released)["s"]
-
-    def place(state: Column, slot: Column) -> Column:
-        turn = next_block(state["done"], slot)
-        return F.struct(
-            F.transform(state["done"], lambda n, s: F.when(s == turn, n + 1).otherwise(n)).alias("done"),
-            F.array_append(state["turns"], turn).alias("turns"),
-        )
+    """One row per source: ``mix_slots``, ``mix_releases`` and ``mix_deadlines`` of its blocks.
 
-    begin = F.struct(
-        F.transform("shares", lambda _: F.lit(0)).alias("done"), F.array().cast("array<int>").alias("turns")
-    )
-    turns = F.aggregate(F.sequence(F.lit(0), F.lit(PERIOD - 1)), begin, place, lambda state: state["turns"])
-    slots = F.filter(F.transform("turns", lambda turn, t: F.when(turn == F.col("s"), t)), lambda t: t.isNotNull())
-    return (
-        rows.withColumn("turns", turns)
-        .select("*", F.posexplode("sources").alias("s", "mix_source"))
-        .select(
-            "mix_source",
-            F.struct(
-                F.get("first_blocks", "s").alias("first_block"), "first_slot", F.get("shares", "s").alias("share"), slots.alias("slots")
-            ).alias("phase"),
-        )
-        .groupBy("mix_source")
-        .agg(F.sort_array(F.collect_list("phase")).alias("mix_plan"))
+    Sources without a positive weight follow after all others, by their size.
+    """
+    weighted = [s for s in sorted(blocks) if weights.get(s, 0) > 0]
+    others = [s for s in sorted(blocks) if not weights.get(s, 0) > 0]
+    rows, first = [], 0
+    for group, shares in ((weighted, weights), (others, blocks)):
+        if group:
+            counts, share = np.array([blocks[s] for s in group]), np.array([shares[s] for s in group], dtype=float)
+            release, deadline = _windows(counts, share / share.sum())
+            ends = np.cumsum(counts)[:-1]
+            parts = [np.split(x + first, ends) for x in (_earliest_deadlines_first(release, deadline), release, deadline)]
+            rows += [(s, *(x.tolist() for x in own)) for s, *own in zip(group, *parts)]
+            first += int(counts.sum())
+    return spark.createDataFrame(
+        rows, "mix_source string, mix_slots array<long>, mix_releases array<long>, mix_deadlines array<long>"
     )
 
 
@@ -153,19 +126,15 @@ def mixed_order(docs: DataFrame, weights: dict[str, float] | None = None) -> Dat
             ["mix_source", "mix_part"],
         )
         .withColumn("mix_block", F.floor((F.col("mix_before") + F.col("mix_chars")) / BLOCK_CHARS))
-        .join(F.broadcast(plans), "mix_source")  # PERIOD slots for each phase, and no more phases than sources
-        .withColumn(
-            "mix_phase", F.element_at(F.filter("mix_plan", lambda p: p["first_block"] <= F.col("mix_block")), -1)
-        )
+        .join(F.broadcast(plans), "mix_source")  # three numbers for each block
     )
-    share, nth = F.col("mix_phase.share"), F.col("mix_block") - F.col("mix_phase.first_block")
-    start, turn = F.col("mix_phase.first_slot") + F.floor(nth / share) * PERIOD, F.pmod(nth, share)
+    block = F.col("mix_block").cast("int")
     return placed.select(
         *own,
         "mix_block",
-        (start + F.get("mix_phase.slots", turn.cast("int"))).alias("mix_slot"),
-        (start + _release(share, turn)).alias("mix_release"),
-        (start + _deadline(share, turn)).alias("mix_deadline"),
+        F.get("mix_slots", block).alias("mix_slot"),
+        F.get("mix_releases", block).alias("mix_release"),
+        F.get("mix_deadlines", block).alias("mix_deadline"),
     )
 
 

@@ -1,7 +1,5 @@
-import pytest
-
 from lakecheck.llm import mixing
-from lakecheck.llm.mixing import in_mixed_order, mixed_order, phases, schedule
+from lakecheck.llm.mixing import in_mixed_order, mixed_order, schedule
 
 from .texts import corpus, odd_rows, sentence
 
@@ -10,10 +8,8 @@ def _slots(spark, blocks, weights):
     """Source of each slot, by the plan of every source."""
     found = {}
     for r in schedule(spark, blocks, weights).collect():
-        for block in range(blocks[r.mix_source]):
-            phase = [p for p in r.mix_plan if p.first_block <= block][-1]
-            period, nth = divmod(block - phase.first_block, phase.share)
-            slot = phase.first_slot + period * mixing.PERIOD + phase.slots[nth]
+        assert len(r.mix_slots) == blocks[r.mix_source]
+        for slot in r.mix_slots:
             assert slot not in found
             found[slot] = r.mix_source
     return [found[slot] for slot in sorted(found)]
@@ -29,6 +25,16 @@ def test_each_source_stays_within_a_block_of_its_target(spark):
         assert all(abs(done[s] - w * slot) < 1 for s, w in weights.items())
 
 
+def test_targets_hold_over_a_long_corpus(spark):
+    blocks = {"a": 20_011, "b": 9_973, "c": 5, "d": 1}
+    total = sum(blocks.values())
+    order = _slots(spark, blocks, blocks)
+    done = dict.fromkeys(blocks, 0)
+    for slot, source in enumerate(order, 1):
+        done[source] += 1
+        assert all(abs(done[s] - n * slot / total) < 1 for s, n in blocks.items())
+
+
 def test_others_go_on_when_a_source_runs_out(spark):
     weights = {"a": 1.0, "b": 1.0, "c": 2.0, "none": 0.0}
     blocks = {"a": 300, "b": 5_000, "c": 9_000, "none": 7}
@@ -36,7 +42,6 @@ def test_others_go_on_when_a_source_runs_out(spark):
     assert {s: order.count(s) for s in blocks} == blocks
     assert abs(order[1_500:6_000].count("c") - 3_000) <= 2
     assert order[-7:] == ["none"] * 7
-    assert len(phases(blocks, weights)) <= len(blocks)
 
 
 def test_every_document_has_a_place_between_release_and_deadline(spark, monkeypatch):
@@ -58,7 +63,7 @@ def test_odd_rows(spark):
     assert mixed_order(docs.limit(0)).count() == 0
 
 
-def test_too_many_sources_are_refused(spark):
-    docs = spark.range(mixing.PERIOD + 1).selectExpr("id as doc_id", "'x' as text", "cast(id as string) as source")
-    with pytest.raises(ValueError, match="sources"):
-        mixed_order(docs)
+def test_thousands_of_sources_are_mixed(spark):
+    docs = spark.range(3_000).selectExpr("id as doc_id", "'x' as text", "cast(id as string) as source")
+    found = mixed_order(docs).collect()
+    assert sorted(r.mix_slot for r in found) == list(range(3_000))
