@@ -16,9 +16,10 @@ from __future__ import annotations
 import hashlib
 import json
 import os
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
 from functools import cache
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -44,39 +45,85 @@ def _byte_of_character() -> dict[str, int]:
 
 
 class ByteLevelTokenizer:
-    """A byte-level vocabulary in the JSON format of ``tokenizers``; it sees each text with a space before it."""
+    """A byte-level vocabulary in the JSON format of ``tokenizers``; it sees each text with a space before it.
 
-    def __init__(self, model: bytes) -> None:
-        from tokenizers import Tokenizer
+    Its tokens always spell the text.  Such vocabularies split a text by one fixed pattern
+    first; here they must have no steps besides, and number merged tokens by rank.
+    """
+
+    PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer = Tokenizer.from_str(model.decode("utf-8"))
-        self.tokenizer.encode_special_tokens = True
+    def __init__(self, model: bytes) -> None:
+        from tiktoken import Encoding
+
+        read = json.loads(model)
+        own, vocabulary = read["model"], read["model"]["vocab"]
+        merged = [vocabulary["".join(pair) if isinstance(pair, list) else pair.replace(" ", "")] for pair in own["merges"]]
+        plain = {"type": "ByteLevel", "use_regex": True, "add_prefix_space": False}.items() <= (read["pre_tokenizer"] or {}).items()
+        if read["normalizer"] or not plain or merged != sorted(merged):
+            raise ValueError("not a plain byte-level vocabulary with merged tokens numbered by rank")
         byte_of = _byte_of_character()
-        special = {token["id"] for token in json.loads(model).get("added_tokens", [])}
-        self.tokens = [b""] * self.tokenizer.get_vocab_size()
-        for token, number in self.tokenizer.get_vocab().items():
-            self.tokens[number] = token.encode("utf-8") if number in special else bytes(byte_of[c] for c in token)
+        special = {token["id"] for token in read.get("added_tokens", [])}
+        ranks = {bytes(byte_of[c] for c in token): number for token, number in vocabulary.items() if number not in special}
+        self.encoding = Encoding("byte-level", pat_str=self.PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.tokens = [b""] * (max(ranks.values()) + 1)
+        for token, number in ranks.items():
+            self.tokens[number] = token
+        self.lengths = np.array([*map(len, self.tokens)])
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.tokenizer.encode_batch_fast([" " + text for text in texts], add_special_tokens=False)]
+    def encode(self, texts: list[str]) -> tuple[list[np.ndarray], np.ndarray]:
+        """Token ids of each text, and whether they spell it."""
+        return [self.encoding.encode_to_numpy(" " + text) for text in texts], np.ones(len(texts), dtype=bool)
 
 
 class PieceTokenizer:
-    """A ``sentencepiece`` model, which puts a space before each text by itself."""
+    """A ``sentencepiece`` model, which puts a space before each text by itself.
+
+    Where its pieces hold spaces at their start only, as is usual, no piece reaches into the
+    next word.  Words are then encoded one by one, and those seen lately only once.
+    """
+
+    KEPT_WORDS = 200_000
 
     def __init__(self, model: bytes) -> None:
         from sentencepiece import SentencePieceProcessor
 
         self.processor = SentencePieceProcessor(model_proto=model)
-        pieces = range(self.processor.get_piece_size())
+        numbers = list(range(self.processor.get_piece_size()))
+        pieces = self.processor.id_to_piece(numbers)
         self.tokens = [
             bytes([int(piece[3:5], 16)]) if self.processor.is_byte(i) else piece.replace("▁", " ").encode("utf-8")
-            for i, piece in zip(pieces, self.processor.id_to_piece(list(pieces)), strict=True)
+            for i, piece in zip(numbers, pieces, strict=True)
         ]
-
-    def encode(self, texts: list[str]) -> list[list[int]]:
-        return self.processor.encode(texts, num_threads=1)
+        self.lengths = np.array([*map(len, self.tokens)])
+        by_word = not any("▁" in piece.lstrip("▁") for piece in pieces)
+        # Each word comes with the spaces before it, the last one also with those after it.
+        self.words = re.compile(r" +[^ ]+(?: +\Z)?| +\Z" if by_word else r"(?s).+")
+        # Ids of each word as packed 32-bit numbers.
+        self.known: dict[str, bytes] = {}
+        self.changed: set[str] = set()
+
+    def encode(self, texts: list[str]) -> tuple[list[np.ndarray], np.ndarray]:
+        """Token ids of each text, and whether they spell it."""
+        if len(self.known) > self.KEPT_WORDS:
+            self.known, self.changed = {}, set()
+        split = [self.words.findall(" " + text) for text in texts]
+        new = list(set(chain.from_iterable(split)) - self.known.keys())
+        self._learn(new, self.processor.encode([word[1:] for word in new], num_threads=1))
+        ids = [np.frombuffer(b"".join(map(self.known.__getitem__, own)), dtype=np.int32) for own in split]
+        return ids, np.array([self.changed.isdisjoint(own) if self.changed else True for own in split], dtype=bool)
+
+    def _learn(self, words: list[str], ids: list[list[int]]) -> None:
+        ends = np.cumsum([0, *map(len, ids)])
+        flat = np.fromiter(chain.from_iterable(ids), dtype=np.int32, count=ends[-1])
+        packed = flat.tobytes()
+        self.known.update((word, packed[4 * low : 4 * high]) for word, (low, high) in zip(words, pairwise(ends.tolist()), strict=True))
+        spelled = [word.encode("utf-8") for word in words]
+        bytes_before = np.concatenate([[0], np.cumsum(self.lengths[flat])])[ends]
+        whole = np.array_equal(bytes_before, np.cumsum([0, *map(len, spelled)]))
+        if not (whole and b"".join(map(self.tokens.__getitem__, flat.tolist())) == b"".join(spelled)):
+            own = (b"".join(map(self.tokens.__getitem__, x)) for x in ids)
+            self.changed.update(word for word, x, y in zip(words, own, spelled, strict=True) if x != y)
 
 
 @cache
@@ -117,8 +164,9 @@ def shared_cuts(a: np.ndarray, b: np.ndarray, a_first: np.ndarray, b_first: np.n
                 at = np.searchsorted(a, b[other]) if step > 0 else np.searchsorted(a, b[other], side="right") - 1
         split = cut >= 0
         found.append(cut[split])
-        low, high = np.concatenate([low[split], cut[split] + 1]), np.concatenate([cut[split], high[split]])
-        b_low, b_high = np.concatenate([b_low[split], b_cut[split] + 1]), np.concatenate([b_cut[split], b_high[split]])
+        # Both halves side by side: bisecting for sorted values is much faster.
+        low, high = np.column_stack([low[split], cut[split] + 1]).ravel(), np.column_stack([cut[split], high[split]]).ravel()
+        b_low, b_high = np.column_stack([b_low[split], b_cut[split] + 1]).ravel(), np.column_stack([b_cut[split], b_high[split]]).ravel()
     return np.sort(np.concatenate(found))
 
 
@@ -126,20 +174,16 @@ def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32()), pa.array(values, pa.int32()))
 
 
-def _aligned_run(texts: list[str], first: ByteLevelTokenizer, second: PieceTokenizer) -> list[pa.Array]:
+def _aligned_run(texts: list[str], tokenizers: tuple[ByteLevelTokenizer, PieceTokenizer]) -> list[pa.Array]:
     """Token ids and group sizes of both sides for each text."""
-    spelled = [b" " + text.encode("utf-8") for text in texts]
-    sides = [tokenizer.encode(texts) for tokenizer in (first, second)]
-    whole = np.array([bool(text) for text in texts])
-    for tokenizer, ids in zip((first, second), sides, strict=True):
-        whole &= [b"".join(map(tokenizer.tokens.__getitem__, own)) == text for own, text in zip(ids, spelled, strict=True)]
+    ids, spelled = zip(*(tokenizer.encode(texts) for tokenizer in tokenizers), strict=True)
+    whole = np.array([bool(text) for text in texts]) & spelled[0] & spelled[1]
     ends, firsts, flat = [], [], []
-    for tokenizer, ids in zip((first, second), sides, strict=True):
-        kept = [own if keep else [] for own, keep in zip(ids, whole, strict=True)]
-        firsts.append(np.cumsum([0, *map(len, kept)]))
-        flat.append(np.fromiter(chain.from_iterable(kept), dtype=np.int64, count=firsts[-1][-1]))
-        lengths = np.fromiter(map(len, tokenizer.tokens), dtype=np.int64, count=len(tokenizer.tokens))
-        ends.append(np.cumsum(lengths[flat[-1]]))
+    for tokenizer, own in zip(tokenizers, ids, strict=True):
+        kept = [x for x, keep in zip(own, whole, strict=True) if keep]
+        firsts.append(np.concatenate([[0], np.cumsum(np.where(whole, [*map(len, own)], 0))]))
+        flat.append(np.concatenate([np.empty(0, dtype=np.int64), *kept]))
+        ends.append(np.cumsum(tokenizer.lengths[flat[-1]]))
     cuts = shared_cuts(*ends, *firsts)
     b_cuts = np.searchsorted(ends[1], ends[0][cuts])
     groups = np.diff(np.searchsorted(cuts, firsts[0]))
@@ -149,21 +193,16 @@ def _aligned_run(texts: list[str], first: ByteLevelTokenizer, second: PieceToken
     ]
 
 
-def aligned_tokens(docs: DataFrame, byte_level_model: str, piece_model: str) -> DataFrame:
-    """Both tokenizers' tokens of each text of ``docs`` (doc_id, text), in groups that cover the same bytes.
+_COLUMNS = {"doc_id": "long", "a_ids": "array<int>", "b_ids": "array<int>", "a_sizes": "array<int>", "b_sizes": "array<int>"}
 
-    The models are files of a byte-level vocabulary (JSON) and of a piece vocabulary.
-    Returns (doc_id, a_ids, b_ids, a_sizes, b_sizes): the token ids of both sides in
-    order, and how many of them each group has.  Names of special tokens in a text
-    are plain text.  A text that is null or empty, or that a tokenizer changes so that its
-    tokens no longer spell it, has no tokens.  Repeated rows stay, and so do rows without an id.
-    """
+
+def _aligner(spark: SparkSession, byte_level_model: str, piece_model: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A function that aligns batches of (doc_id, text) in a task; the models travel with it."""
     models = []
     for path in (byte_level_model, piece_model):
         with open(path, "rb") as file:
             models.append(file.read())
-    sent = docs.sparkSession.sparkContext.broadcast(tuple(models))
-    names = ["doc_id", "a_ids", "b_ids", "a_sizes", "b_sizes"]
+    sent = spark.sparkContext.broadcast(tuple(models))
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizers = _tokenizer(ByteLevelTokenizer, sent.value[0]), _tokenizer(PieceTokenizer, sent.value[1])
@@ -174,11 +213,27 @@ def aligned_tokens(docs: DataFrame, byte_level_model: str, piece_model: str) ->
                 before = size[low - 1] if low else 0
                 high = max(low + 1, int(np.searchsorted(size, before + RUN_BYTES, side="right")))
                 texts = [text or "" for text in batch.column("text").slice(low, high - low).to_pylist()]
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(low, high - low), *_aligned_run(texts, *tokenizers)], names=names)
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(low, high - low), *_aligned_run(texts, tokenizers)], names=list(_COLUMNS))
                 low = high
 
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    return rows.mapInArrow(align, "doc_id long, a_ids array<int>, b_ids array<int>, a_sizes array<int>, b_sizes array<int>")
+    return align
+
+
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+
+
+def aligned_tokens(docs: DataFrame, byte_level_model: str, piece_model: str) -> DataFrame:
+    """Both tokenizers' tokens of each text of ``docs`` (doc_id, text), in groups that cover the same bytes.
+
+    The models are files of a byte-level vocabulary (JSON) and of a piece vocabulary.
+    Returns (doc_id, a_ids, b_ids, a_sizes, b_sizes): the token ids of both sides in
+    order, and how many of them each group has.  Names of special tokens in a text
+    are plain text.  A text that is null or empty, or that a tokenizer changes so that its
+    tokens no longer spell it, has no tokens.  Repeated rows stay, and so do rows without an id.
+    """
+    align = _aligner(docs.sparkSession, byte_level_model, piece_model)
+    return _texts(docs).mapInArrow(align, ", ".join(f"{name} {kind}" for name, kind in _COLUMNS.items()))
 
 
 def _flat(batch: pa.RecordBatch, name: str) -> tuple[np.ndarray, np.ndarray]:
@@ -187,30 +242,27 @@ def _flat(batch: pa.RecordBatch, name: str) -> tuple[np.ndarray, np.ndarray]:
     return column.flatten().to_numpy().astype(np.int64), np.cumsum([0, *pc.list_value_length(column).to_numpy()])
 
 
-def _links(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """The linked pair of tokens at the end of each group, and where each row's begin."""
-    pair = 0
-    for side in "ba":
-        last = np.cumsum(_flat(batch, f"{side}_sizes")[0]) - 1
-        pair = pair * _PAIR + _flat(batch, f"{side}_ids")[0][last]
-    return pair, _flat(batch, "a_sizes")[1]
+def _links(batch: pa.RecordBatch) -> pa.Array:
+    """The tokens that end each group of aligned texts, as one number for each pair."""
+    a, b = (_flat(batch, f"{side}_ids")[0][np.cumsum(_flat(batch, f"{side}_sizes")[0]) - 1] for side in "ab")
+    return pa.LargeListArray.from_arrays(pa.array(_flat(batch, "a_sizes")[1]), pa.array(b * _PAIR + a)).cast(pa.list_(pa.int64()))
 
 
-def linked_pairs(aligned: DataFrame) -> DataFrame:
-    """How often each two tokens end together in ``aligned``: (a_id, b_id, links, best).
+def linked_pairs(links: DataFrame) -> DataFrame:
+    """How often each pair stands in the column ``links`` of all rows: (pair, links, best).
 
-    ``best`` tells whether no other ``a_id`` is linked with this ``b_id`` more often.
+    ``best`` tells whether no other ``a`` token is linked with the pair's ``b`` token more often.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            pairs, counts = np.unique(_links(batch)[0], return_counts=True)
+            pairs, counts = np.unique(_flat(batch, "links")[0], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(counts)], names=["pair", "links"])
 
-    pairs = aligned.select("a_ids", "b_ids", "a_sizes", "b_sizes").mapInArrow(count, "pair long, links long").groupBy("pair").agg(F.sum("links").alias("links"))
-    pairs = pairs.select((F.col("pair") % _PAIR).alias("a_id"), F.expr(f"pair div {_PAIR}").alias("b_id"), "links")
+    pairs = links.select("links").mapInArrow(count, "pair long, links long").groupBy("pair").agg(F.sum("links").alias("links"))
+    pairs = pairs.withColumn("b_id", F.expr(f"pair div {_PAIR}"))
     highest = pairs.groupBy("b_id").agg(F.max("links").alias("highest"))
-    return pairs.join(highest, "b_id").select("a_id", "b_id", "links", (F.col("links") == F.col("highest")).alias("best"))
+    return pairs.join(highest, "b_id").select("pair", "links", (F.col("links") == F.col("highest")).alias("best"))
 
 
 @cache
@@ -247,39 +299,41 @@ def alignment_report(docs: DataFrame, byte_level_model: str, piece_model: str) -
     """
     spark = docs.sparkSession
     folder = run_folder(spark, "token-alignment")
-    aligned_tokens(docs, byte_level_model, piece_model).withColumn("row", F.monotonically_increasing_id()).write.parquet(path := os.path.join(folder, "aligned"))
-    aligned = spark.read.parquet(path)
-    linked_pairs(aligned).write.parquet(path := os.path.join(folder, "pairs"))
-    pairs = spark.read.parquet(path)
+    align = _aligner(spark, byte_level_model, piece_model)
 
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in align(batches):
             hashes = [hashlib.sha256(text.encode()).hexdigest() if text else "" for text in _group_texts(batch)]
             sizes = [np.diff(_flat(batch, name)[1]) for name in ("a_ids", "b_ids", "a_sizes")]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("row"), batch.column("doc_id"), *map(pa.array, sizes), pa.array(hashes, pa.string())],
-                names=["row", "doc_id", "n_a", "n_b", "n_groups", "groups_sha256"],
+                [batch.column("doc_id"), *map(pa.array, sizes), pa.array(hashes, pa.string()), _links(batch)],
+                names=["doc_id", "n_a", "n_b", "n_groups", "groups_sha256", "links"],
             )
 
-    parts = aligned.mapInArrow(described, "row long, doc_id long, n_a long, n_b long, n_groups long, groups_sha256 string")
-    parts = parts.select("*", F.lit(0).cast("long").alias("n_best"), F.lit(0).cast("long").alias("count_sum"))
-    # Both vocabularies bound the number of pairs; each block of them is one pass over the stored tokens.
+    rows = _texts(docs).mapInArrow(described, "doc_id long, n_a long, n_b long, n_groups long, groups_sha256 string, links array<long>")
+    rows.withColumn("row", F.monotonically_increasing_id()).write.parquet(path := os.path.join(folder, "texts"))
+    texts = spark.read.parquet(path)
+    linked_pairs(texts).write.parquet(path := os.path.join(folder, "pairs"))
+    pairs = spark.read.parquet(path)
+
+    parts = texts.drop("links").select("*", F.lit(0).cast("long").alias("n_best"), F.lit(0).cast("long").alias("count_sum"))
+    # Both vocabularies bound the number of pairs; each block of them is one pass over the stored links.
     blocks = -(-pairs.count() // BLOCK_PAIRS)
     for block in range(blocks):
-        rows = pairs.where(F.pmod(F.xxhash64("a_id", "b_id"), F.lit(blocks)) == block)
-        own = rows.select((F.col("b_id") * _PAIR + F.col("a_id")).alias("pair"), "links", "best").orderBy("pair").toPandas()
+        rows = pairs.where(F.pmod(F.xxhash64("pair"), F.lit(blocks)) == block)
+        own = rows.orderBy("pair").toPandas()
         sent = spark.sparkContext.broadcast(tuple(own[name].to_numpy() for name in own))
 
         def weighed(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
             known, links, best = sent.value
             for batch in batches:
-                pair, begins = _links(batch)
+                pair, begins = _flat(batch, "links")
                 place = np.minimum(np.searchsorted(known, pair), len(known) - 1)
                 here = known[place] == pair
                 sums = [np.diff(np.concatenate([[0], np.cumsum(np.where(here, x[place], 0))])[begins]) for x in (best, links)]
                 yield pa.RecordBatch.from_arrays([batch.column("row"), *(pa.array(x.astype(np.int64)) for x in sums)], names=["row", "n_best", "count_sum"])
 
-        counted = aligned.select("row", "a_ids", "b_ids", "a_sizes", "b_sizes").mapInArrow(weighed, "row long, n_best long, count_sum long")
+        counted = texts.select("row", "links").mapInArrow(weighed, "row long, n_best long, count_sum long")
         parts = parts.unionByName(counted, allowMissingColumns=True)
     kept = [F.max(name).alias(name) for name in ("doc_id", "n_a", "n_b", "n_groups", "groups_sha256")]
     report = parts.groupBy("row").agg(*kept, F.sum("n_best").alias("n_best"), F.sum("count_sum").alias("count_sum"))

@@ -2,9 +2,12 @@ import hashlib
 import os
 import random
 from collections import Counter
+from functools import cache
 
 import numpy as np
 import pytest
+from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer
 
 from lakecheck.llm import token_alignment
 from lakecheck.llm.token_alignment import ByteLevelTokenizer, PieceTokenizer, aligned_tokens, alignment_report, shared_cuts
@@ -19,9 +22,18 @@ def _tokenizers():
     return [kind(open(path, "rb").read()) for kind, path in zip((ByteLevelTokenizer, PieceTokenizer), _models(), strict=True)]
 
 
+@cache
+def _libraries():
+    """Both models as their own libraries read them."""
+    byte_level = Tokenizer.from_file(_models()[0])
+    byte_level.encode_special_tokens = True
+    return byte_level, SentencePieceProcessor(model_file=_models()[1])
+
+
 def _groups(text, tokenizers):
     """Groups of one text by walking over both lists of tokens byte by byte."""
-    sides = [t.encode([text])[0] if text else [] for t in tokenizers]
+    byte_level, piece = _libraries()
+    sides = [byte_level.encode(f" {text}", add_special_tokens=False).ids, piece.encode(text)] if text else [[], []]
     if any(b"".join(t.tokens[i] for i in ids) != f" {text}".encode() for t, ids in zip(tokenizers, sides, strict=True)):
         return []
     groups, own, ends, places = [], ([], []), [0, 0], [0, 0]
@@ -88,6 +100,19 @@ def test_report_equals_walking_over_the_bytes(spark, monkeypatch, run, block):
     assert {tuple(r) for r in alignment_report(corpus(spark, texts).repartition(4), *_models()).collect()} == expected
 
 
+def test_tokens_equal_those_of_the_libraries():
+    rng = random.Random(6)
+    alphabet = ["  ", " ", " ", "\n", "\t", "\u00a0", "\u3000", "▁", "'s", "the", "ing", "É", "ß", "٣", "7", "42", "…", "<s>", "\x00", "中文", "👩‍👩‍👧", "e\u0301", "zz"]
+    texts = ["".join(rng.choices(alphabet, k=rng.randrange(1, 30))) for _ in range(3_000)] + [" ", "   ", "a ", " a", "a" * 30_000, " " * 30_000]
+    byte_level, piece = _libraries()
+    (a, a_spelled), (b, b_spelled) = (t.encode(texts) for t in _tokenizers())
+    assert [x.tolist() for x in a] == [e.ids for e in byte_level.encode_batch([f" {text}" for text in texts], add_special_tokens=False)]
+    assert a_spelled.all()
+    own = piece.encode(texts)
+    assert all(x.tolist() == y for x, y, spelled in zip(b, own, b_spelled, strict=True) if spelled)
+    assert b_spelled.tolist() == ["▁" not in text for text in texts]
+
+
 def test_groups_spell_the_text(spark):
     tokenizers = _tokenizers()
     texts = {i: text for i, text in TEXTS.items() if text and i != 5}
