@@ -31,6 +31,8 @@ from lakecheck.sources.tables import read_input, run_folder
 
 # Bytes of text that are tokenized together; a longer single text is tokenized on its own.
 RUN_BYTES = 1_000_000
+# Links of texts that are looked up together.
+RUN_LINKS = 1_000_000
 # Linked pairs of tokens whose counts go to the tasks at once.
 BLOCK_PAIRS = 2_000_000
 
@@ -239,7 +241,7 @@ def aligned_tokens(docs: DataFrame, byte_level_model: str, piece_model: str) ->
 def _flat(batch: pa.RecordBatch, name: str) -> tuple[np.ndarray, np.ndarray]:
     """All values of a list column, and where each row's begin."""
     column = batch.column(name)
-    return column.flatten().to_numpy().astype(np.int64), np.cumsum([0, *pc.list_value_length(column).to_numpy()])
+    return column.flatten().to_numpy().astype(np.int64, copy=False), np.cumsum([0, *pc.list_value_length(column).to_numpy()])
 
 
 def _links(batch: pa.RecordBatch) -> pa.Array:
@@ -253,18 +255,21 @@ def linked_pairs(links: DataFrame) -> DataFrame:
 
     ``best`` tells whether no other ``a`` token is linked with the pair's ``b`` token more often.
     """
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            pairs, counts = np.unique(_flat(batch, "links")[0], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(counts)], names=["pair", "links"])
-
-    pairs = links.select("links").mapInArrow(count, "pair long, links long").groupBy("pair").agg(F.sum("links").alias("links"))
+    pairs = links.select(F.explode("links").alias("pair")).groupBy("pair").agg(F.count("*").alias("links"))
     pairs = pairs.withColumn("b_id", F.expr(f"pair div {_PAIR}"))
     highest = pairs.groupBy("b_id").agg(F.max("links").alias("highest"))
     return pairs.join(highest, "b_id").select("pair", "links", (F.col("links") == F.col("highest")).alias("best"))
 
 
+def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches in slices of about RUN_LINKS links."""
+    for batch in batches:
+        ends = np.cumsum(pc.list_value_length(batch.column("links")).to_numpy())
+        for rows in np.split(np.arange(batch.num_rows), np.flatnonzero(np.diff(ends // RUN_LINKS)) + 1):
+            if len(rows):
+                yield batch.slice(rows[0], len(rows))
+
+
 @cache
 def _numerals(bits: int) -> np.ndarray:
     """Numbers below ``2**bits`` as text: followed by a comma, then by ``|``, then by ``;``."""
@@ -326,7 +331,7 @@ def alignment_report(docs: DataFrame, byte_level_model: str, piece_model: str) -
 
         def weighed(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
             known, links, best = sent.value
-            for batch in batches:
+            for batch in _portions(batches):
                 pair, begins = _flat(batch, "links")
                 place = np.minimum(np.searchsorted(known, pair), len(known) - 1)
                 here = known[place] == pair

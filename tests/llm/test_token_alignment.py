@@ -83,6 +83,7 @@ TEXTS = {
 def test_report_equals_walking_over_the_bytes(spark, monkeypatch, run, block):
     monkeypatch.setattr(token_alignment, "RUN_BYTES", run)
     monkeypatch.setattr(token_alignment, "BLOCK_PAIRS", block)
+    monkeypatch.setattr(token_alignment, "RUN_LINKS", run)
     texts = TEXTS | {20 + i: sentence(i, 30) for i in range(12)}
     tokenizers = _tokenizers()
     groups = {i: _groups(text, tokenizers) for i, text in texts.items()}
