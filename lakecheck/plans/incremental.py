@@ -1,9 +1,10 @@
 """Incremental jobs: load only new extract files, and merge batches into current-state tables.
 
 A merge adds the batch's own latest rows to the table and leaves the rest
-alone; readers take the latest row per key over all parts.  Since that is a
-maximum, applying a batch twice, or batches out of order, gives the same table.
-After COMPACT_AFTER batches the parts are merged into one.
+alone; readers take the latest row per key over all of them, in one scan.  Since that
+is a maximum, applying a batch twice, or batches out of order, gives the same table.
+After COMPACT_AFTER batches on plain files, the table is replaced by its latest rows.
+One job at a time may merge into a table.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from lakecheck.functions.rules import strict_rules, where_all_pass
 from lakecheck.functions.values import iso_date
 from lakecheck.operators.cdc import AFTER_FIELDS, governing_events
 from lakecheck.operators.current import ORDER_COLUMNS, latest_per_key, with_employee_key
-from lakecheck.sources import versioned
+from lakecheck.sources.runs import add_to_table, complete_runs, replace_table, stored_table
 from lakecheck.sources.tables import EMPLOYEE_FIELDS, LANDING_COLUMNS
 
 COMPACT_AFTER = 24
@@ -28,14 +29,14 @@ def append_new_files(spark: SparkSession, arrived: DataFrame, bronze: str, fmt:
 
     ``arrived`` holds extract rows with ``source_file`` and an ``arrival``
     column naming the delivery; a file delivered more than once is taken from
-    its first delivery only.  One load is one part of Bronze, entered when it is
-    complete, so a load repeated after a crash or a restart adds nothing twice.
+    its first delivery only.  A load is added whole or not at all, so one that is repeated
+    after a crash or a restart adds nothing twice.
     """
-    table = versioned.read(spark, bronze, fmt)
+    table = stored_table(spark, bronze, fmt)
     new = arrived if table is None else arrived.join(table.select("source_file").distinct(), "source_file", "left_anti")
     first = new.groupBy("source_file").agg(F.min("arrival").alias("arrival"))
     rows = new.join(first, ["source_file", "arrival"], "left_semi").select(*EMPLOYEE_FIELDS, *LANDING_COLUMNS)
-    return versioned.commit(spark, rows, bronze, whole=False, fmt=fmt, label="bronze load")
+    return add_to_table(rows, bronze, fmt, label="bronze load")
 
 
 # --- current-employee Silver kept by merging extracts --------------------------------
@@ -57,13 +58,13 @@ def latest_silver(rows: DataFrame) -> DataFrame:
 
 def merge_extracts(spark: SparkSession, silver_root: str, batch: DataFrame, fmt: str = "parquet") -> None:
     """Merge one delivery of extract rows into the current-employee Silver."""
-    versioned.commit(spark, latest_silver(silver_rows(batch)), silver_root, whole=False, fmt=fmt, label="silver part")
-    if versioned.parts(spark, silver_root) > COMPACT_AFTER:
-        versioned.commit(spark, latest_silver(versioned.read(spark, silver_root, fmt)), silver_root, fmt=fmt, label="silver")
+    add_to_table(latest_silver(silver_rows(batch)), silver_root, fmt, label="merged extracts")
+    if len(complete_runs(spark, silver_root)) > COMPACT_AFTER:
+        replace_table(latest_silver(stored_table(spark, silver_root, fmt)), silver_root, fmt, label="silver")
 
 
 def silver_current(spark: SparkSession, silver_root: str, fmt: str = "parquet") -> DataFrame:
-    state = versioned.read(spark, silver_root, fmt)
+    state = stored_table(spark, silver_root, fmt)
     if state is None:
         raise ValueError(f"no Silver has been merged at {silver_root}")
     return latest_silver(state).select(*[c for c in SILVER_STATE_COLUMNS if c != "line_no"])
@@ -72,22 +73,20 @@ def silver_current(spark: SparkSession, silver_root: str, fmt: str = "parquet")
 # --- change feed merged batch by batch ----------------------------------------------------
 
 
-def apply_change_batch(spark: SparkSession, state_root: str, batch: DataFrame, number: int | None = None, fmt: str = "parquet") -> None:
+def apply_change_batch(spark: SparkSession, state_root: str, batch: DataFrame, fmt: str = "parquet") -> None:
     """Merge a batch of change events into the current-state table.
 
     The table holds each employee's final event.  Deletes stay in it, so an older
-    insert that arrives later loses against them.  With an explicit ``number`` (a
-    micro-batch id), a batch that was merged before is skipped.
+    insert that arrives later loses against them.
     """
-    versioned.commit(spark, governing_events(batch), state_root, whole=False, batch=number, fmt=fmt, label="change part")
-    if versioned.parts(spark, state_root) > COMPACT_AFTER:
-        merged = governing_events(versioned.read(spark, state_root, fmt))
-        versioned.commit(spark, merged, state_root, batch=number, fmt=fmt, label="changes")
+    add_to_table(governing_events(batch), state_root, fmt, label="merged changes")
+    if len(complete_runs(spark, state_root)) > COMPACT_AFTER:
+        replace_table(governing_events(stored_table(spark, state_root, fmt)), state_root, fmt, label="changes")
 
 
 def current_records(spark: SparkSession, state_root: str, fmt: str = "parquet") -> DataFrame:
     """Present employees of a change state: the after record, with the final event's time and id."""
-    state = versioned.read(spark, state_root, fmt)
+    state = stored_table(spark, state_root, fmt)
     if state is None:
         raise ValueError(f"no changes have been merged at {state_root}")
     return governing_events(state).where(F.col("op") != "D").select(

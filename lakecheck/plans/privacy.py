@@ -11,7 +11,7 @@ from lakecheck.functions.values import email_key, employee_key, finite_number_va
 from lakecheck.operators.cdc import normalised_op
 from lakecheck.operators.current import current_employees
 from lakecheck.plans.workforce import CURRENT_EMPLOYEES_SQL
-from lakecheck.sources import versioned
+from lakecheck.sources.runs import replace_table, stored_table
 from lakecheck.sources.tables import EMPLOYEE_CHANGES, EMPLOYEE_ROWS, read_input, run_folder
 
 # Fewest people who must share their traits for any of them to be published.
@@ -79,12 +79,12 @@ def erase_deleted_employees(spark: SparkSession, sf_dir: str) -> DataFrame:
     folder = run_folder(spark, "erasure")
     changes = read_input(spark, sf_dir, EMPLOYEE_CHANGES)
     erased = erased_ids(changes).checkpoint(eager=True)
-    versioned.commit(spark, without_erased(read_input(spark, sf_dir, EMPLOYEE_ROWS), erased), f"{folder}/bronze", label="bronze")
+    replace_table(without_erased(read_input(spark, sf_dir, EMPLOYEE_ROWS), erased), f"{folder}/bronze", label="bronze")
     is_delete = normalised_op() == "D"
     others = changes.where(~is_delete).withColumn("_key", employee_key("employee_id"))
     left = others.join(erased, F.col("_key") == F.col("erased"), "left_anti").select(changes.columns)
-    versioned.commit(spark, changes.where(is_delete).unionByName(left), f"{folder}/changes", label="changes")
-    return versioned.read(spark, f"{folder}/bronze")
+    replace_table(changes.where(is_delete).unionByName(left), f"{folder}/changes", label="changes")
+    return stored_table(spark, f"{folder}/bronze")
 
 
 def anonymous_staff(rows: DataFrame, secret: str) -> DataFrame:

@@ -11,7 +11,7 @@ from lakecheck.operators.contract import field_failures, load_contract
 from lakecheck.operators.validate import strict_valid
 from lakecheck.plans.contract_queries import CHECKED_VALUES_SQL
 from lakecheck.plans.quality import STRICT_VALID_SQL
-from lakecheck.sources import versioned
+from lakecheck.sources.runs import replace_table, stored_table
 from lakecheck.sources.tables import EMPLOYEE_CHANGES, EMPLOYEE_ROWS, FIELD_RULES, read_input, run_folder
 
 # Fields in which an extract row and the change feed are compared.
@@ -128,8 +128,8 @@ def golden_employee_record(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Best record of every employee, stored as a table that replaces the earlier one."""
     best = golden_records(*(read_input(spark, sf_dir, t) for t in (EMPLOYEE_ROWS, EMPLOYEE_CHANGES, FIELD_RULES)))
     root = f"{run_folder(spark, 'golden_record')}/records"
-    versioned.commit(spark, best, root, label="golden records")
-    return versioned.read(spark, root)
+    replace_table(best, root, label="golden records")
+    return stored_table(spark, root)
 
 
 def _differs(one: Column, two: Column) -> Column:

@@ -1,7 +1,7 @@
 """The Bronze -> Silver -> Error -> Gold jobs, as one Spark application.
 
-A rerun replaces its tables safely (see :mod:`lakecheck.sources.versioned`,
-whose ``read`` gives the current table): a stage that fails leaves the earlier
+A rerun replaces its tables safely (see :mod:`lakecheck.sources.runs`,
+whose ``stored_table`` gives the current one): a stage that fails leaves the earlier
 one whole.
 
 Stages run in order; an exception in a stage stops the run before any later
@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lakecheck.operators.curate import group_avg
 from lakecheck.operators.validate import basic_silver, quarantine_by_key, strict_silver
 from lakecheck.sources.extracts import read_extracts_as_text
-from lakecheck.sources import versioned
+from lakecheck.sources.runs import replace_table, stored_table
 
 log = logging.getLogger("lakecheck")
 
@@ -40,51 +40,42 @@ def table_locations(root: str, stages: tuple[str, ...] = ("bronze", "silver", "e
     return {s: os.path.join(root, s) for s in stages}
 
 
-def _replace(df: DataFrame, path: str, fmt: str, label: str) -> int:
-    """Replace the table at ``path``; until that has succeeded, readers find the earlier one."""
-    return versioned.commit(df.sparkSession, df, path, fmt=fmt, label=label)
-
-
-def _current(spark: SparkSession, path: str, fmt: str) -> DataFrame:
-    return versioned.read(spark, path, fmt)
-
-
 def replace_silver(spark: SparkSession, rows: DataFrame, silver_path: str, fmt: str = "parquet") -> int:
     """Replace Silver by the strict-valid rows of a delivery; a failed run leaves the previous Silver readable."""
-    return _replace(strict_silver(rows), silver_path, fmt, label="silver")
+    return replace_table(strict_silver(rows), silver_path, fmt, label="silver")
 
 
 def ingest(spark: SparkSession, raw_path: str, bronze_path: str, fmt: str = "parquet") -> int:
     """Land headed CSV extracts as Bronze, unfiltered, replacing earlier Bronze."""
     raw = read_extracts_as_text(spark, raw_path)
-    return _replace(raw, bronze_path, fmt, label="bronze")
+    return replace_table(raw, bronze_path, fmt, label="bronze")
 
 
 def validate_strict(spark: SparkSession, bronze_path: str, silver_path: str, error_path: str, fmt: str = "parquet") -> tuple[int, int]:
     """Write strict Silver, then the key-based Error table from Bronze and the stored Silver keys."""
-    bronze = _current(spark, bronze_path, fmt)
-    silver_rows = _replace(strict_silver(bronze), silver_path, fmt, label="silver")
-    silver = _current(spark, silver_path, fmt)
-    error_rows = _replace(quarantine_by_key(bronze, silver), error_path, fmt, label="error")
+    bronze = stored_table(spark, bronze_path, fmt)
+    silver_rows = replace_table(strict_silver(bronze), silver_path, fmt, label="silver")
+    silver = stored_table(spark, silver_path, fmt)
+    error_rows = replace_table(quarantine_by_key(bronze, silver), error_path, fmt, label="error")
     return silver_rows, error_rows
 
 
 def validate_basic(spark: SparkSession, bronze_path: str, silver_path: str, fmt: str = "parquet") -> int:
     """Write basic Silver; rejected rows are discarded."""
-    return _replace(basic_silver(_current(spark, bronze_path, fmt)), silver_path, fmt, label="silver")
+    return replace_table(basic_silver(stored_table(spark, bronze_path, fmt)), silver_path, fmt, label="silver")
 
 
 def curate(spark: SparkSession, silver_path: str, gold_path: str, fmt: str = "parquet") -> int:
     """Gold: mean salary per department over the stored Silver."""
-    silver = _current(spark, silver_path, fmt)
-    return _replace(group_avg(silver, "department"), gold_path, fmt, label="gold")
+    silver = stored_table(spark, silver_path, fmt)
+    return replace_table(group_avg(silver, "department"), gold_path, fmt, label="gold")
 
 
 def run_strict_from_bronze(spark: SparkSession, bronze: DataFrame, root: str, fmt: str = "parquet") -> RunResult:
     """Strict run whose Bronze is an existing DataFrame (already-landed rows)."""
     paths = table_locations(root)
     res = RunResult(paths=paths)
-    res.counts["bronze"] = _replace(bronze, paths["bronze"], fmt, label="bronze")
+    res.counts["bronze"] = replace_table(bronze, paths["bronze"], fmt, label="bronze")
     res.counts["silver"], res.counts["error"] = validate_strict(spark, paths["bronze"], paths["silver"], paths["error"], fmt)
     res.counts["gold"] = curate(spark, paths["silver"], paths["gold"], fmt)
     _warn_on_losses(res)

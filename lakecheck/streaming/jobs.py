@@ -228,10 +228,10 @@ def deduped_changes(spark: SparkSession, path: str) -> DataFrame:
 
 
 def upsert_changes(events: DataFrame, state_root: str, checkpoint: str) -> StreamingQuery:
-    """Merge each micro-batch into the current-state table; late older events never win."""
+    """Merge each micro-batch into the current-state table; late older events never win, and a repeated batch changes nothing."""
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        apply_change_batch(batch.sparkSession, state_root, batch, number=batch_id)
+    def merge(batch: DataFrame, _: int) -> None:
+        apply_change_batch(batch.sparkSession, state_root, batch)
 
     return events.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
 
