@@ -1,4 +1,4 @@
-"""Jobs that protect people: erasure of deleted employees, and an export without personal data."""
+"""Jobs that protect people: erasure of deleted employees, an export without personal data, and counts with noise."""
 
 from __future__ import annotations
 
@@ -7,10 +7,12 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakecheck.functions.values import email_key, employee_key, finite_number_value, iso_date
+from lakecheck.functions.values import email_key, employee_key, finite_number_value, iso_date, name_key
 from lakecheck.operators.cdc import normalised_op
 from lakecheck.operators.current import current_employees
-from lakecheck.plans.workforce import CURRENT_EMPLOYEES_SQL
+from lakecheck.operators.lookup import join_dimension
+from lakecheck.operators.noise import noisy_count
+from lakecheck.plans.workforce import CURRENT_EMPLOYEES_SQL, NAME_KEY_DEPT_SQL, department_dimension
 from lakecheck.sources.runs import replace_table, stored_table
 from lakecheck.sources.tables import EMPLOYEE_CHANGES, EMPLOYEE_ROWS, read_input, run_folder
 
@@ -43,6 +45,15 @@ SELECT * FROM p QUALIFY count(*) OVER (PARTITION BY department, gender, birth_de
 """
 
 
+# The counts before noise, one row for each department and status.
+EXACT_HEADCOUNTS_SQL = f"""
+WITH {CURRENT_EMPLOYEES_SQL}
+SELECT d.dept_code, s.status, count(cur.employee_key) AS employees
+FROM (SELECT dept_code, {NAME_KEY_DEPT_SQL} AS k FROM departments) d CROSS JOIN (VALUES ('Active'), ('Inactive')) s(status)
+LEFT JOIN cur ON {NAME_KEY_DEPT_SQL.replace("department", "cur.department")} = d.k AND cur.status = s.status GROUP BY ALL
+"""
+
+
 def erased_ids(changes: DataFrame) -> DataFrame:
     """Ids (column ``erased``) whose latest event is a delete."""
     last = F.max(F.struct("changed_at", "change_id", normalised_op().alias("op"))).alias("last")
@@ -117,3 +128,21 @@ def anonymous_staff(rows: DataFrame, secret: str) -> DataFrame:
 def anonymous_staff_export(spark: SparkSession, sf_dir: str, secret: str | None = None) -> DataFrame:
     """Current employees for analysts; without a ``secret`` the tokens hold for this run only."""
     return anonymous_staff(read_input(spark, sf_dir, EMPLOYEE_ROWS), secret or secrets.token_hex(32))
+
+
+def private_headcounts(spark: SparkSession, sf_dir: str, epsilon: float = 1.0) -> DataFrame:
+    """Current employees by department and status, with noise that hides whether anybody is among them.
+
+    Each person counts in one department and status at most, so the whole table keeps
+    the privacy that ``epsilon`` stands for; smaller values hide more.  Only the noisy
+    table is written.  Reading it again shows the same numbers, since new noise
+    for the same people would give them away bit by bit.
+    """
+    people = current_employees(read_input(spark, sf_dir, EMPLOYEE_ROWS), ["department", "status"]).withColumn("_dkey", name_key("department"))
+    departments = department_dimension(spark, sf_dir).select("_dkey", "dept_code")
+    counts = join_dimension(people, departments, "_dkey", "inner").groupBy("dept_code", "status").agg(F.count("*").alias("employees"))
+    cells = departments.select("dept_code", F.explode(F.array(F.lit("Active"), F.lit("Inactive"))).alias("status"))
+    counted = cells.join(counts, ["dept_code", "status"], "left").select("dept_code", "status", F.coalesce("employees", F.lit(0)).alias("employees"))
+    published = counted.select("dept_code", "status", noisy_count(F.col("employees"), epsilon).alias("noisy_employees"))
+    replace_table(published, path := f"{run_folder(spark, 'private_headcounts')}/published", label="noisy headcounts")
+    return stored_table(spark, path)

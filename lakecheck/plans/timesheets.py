@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakecheck.functions.values import employee_key, trim_spaces
+from lakecheck.functions.values import employee_key, name_key, trim_spaces
 from lakecheck.operators.cdc import normalised_op
+from lakecheck.operators.lookup import join_dimension
+from lakecheck.operators.segments import level_spans
 from lakecheck.operators.spells import spells, whole_months
-from lakecheck.plans.workforce import EMPLOYEE_KEY_SQL
+from lakecheck.plans.workforce import EMPLOYEE_KEY_SQL, department_dimension
 from lakecheck.sources.tables import EMPLOYEE_CHANGES, TIMESHEETS, read_input
 
 OUTSIDE_EMPLOYMENT_SQL = f"""
@@ -44,3 +46,12 @@ def outside_employment(sheets: DataFrame, changes: DataFrame) -> DataFrame:
 def timesheets_outside_employment(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Timesheets of people whom the HR system had as gone or inactive for the whole month."""
     return outside_employment(read_input(spark, sf_dir, TIMESHEETS), read_input(spark, sf_dir, EMPLOYEE_CHANGES))
+
+
+def absence_level_shifts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each department's months in spans of one level of absence; every row but its first starts with a shift."""
+    sheets = read_input(spark, sf_dir, TIMESHEETS).where("absence_days is not null").withColumn("_dkey", name_key("department"))
+    known = join_dimension(sheets, department_dimension(spark, sf_dir).select("_dkey", "dept_code"), "_dkey", "inner")
+    return level_spans(known.select("dept_code", "month", "absence_days"), "dept_code", "month", "absence_days").select(
+        "dept_code", F.col("first").alias("from_month"), F.col("last").alias("to_month"), F.col("values").alias("sheets"), F.col("mean").alias("mean_absence_days")
+    )
