@@ -16,14 +16,14 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
 from lakecheck.functions.rules import failed_names, strict_rules, where_all_pass
-from lakecheck.functions.values import number_value, utc_date, utc_hour_start
-from lakecheck.operators.cdc import dedupe_events
+from lakecheck.functions.values import employee_key, number_value, trim_spaces, utc_date, utc_hour_start
+from lakecheck.operators.cdc import dedupe_events, normalised_op
 from lakecheck.operators.validate import parse_date_append, parse_date_in_place
 from lakecheck.plans.incremental import apply_change_batch
 from lakecheck.sources.feed import distinct_lines, parse_records
@@ -32,6 +32,14 @@ from lakecheck.sources.tables import write_table
 # How late an event may arrive and still be counted before its hour is published.
 CHANGE_LATENESS_HOURS = 72
 
+# Changes and extract rows that arrive later than this are ignored when both are held against each other.
+ARRIVAL_DAYS = 15
+# An extract confirms a change up to this long after it.
+CONFIRMED_WITHIN_DAYS = 40
+# A change counts as unconfirmed once extracts cut this long after it are there.
+SETTLED_AFTER_DAYS = 60
+CONFIRMED_FIELDS = ("salary", "department", "status")
+
 
 def landing_stream(spark: SparkSession, landing: str, schema, files_per_batch: int = 1) -> DataFrame:
     """Parquet files landing in a folder, read as a stream of a few files per micro-batch."""
@@ -275,3 +283,47 @@ def _summed(counts: DataFrame) -> DataFrame:
 def hourly_counts_table(spark: SparkSession, root: str) -> DataFrame:
     """Counts of all hours so far, complete or not, with every event that has arrived."""
     return _summed(read_batches(spark, os.path.join(root, "partials")))
+
+
+# --- changes against extracts -----------------------------------------------------------------------
+
+
+def _as_shown(value: Column) -> Column:
+    """One text for all spellings of a value: numbers by value, others trimmed and in lower case, a null as such."""
+    number = F.concat(F.lit("n"), (number_value(value) + F.lit(0.0)).cast("string"))
+    return F.coalesce(number, F.concat(F.lit("t"), F.lower(trim_spaces(value))), F.lit(""))
+
+
+def report_unconfirmed_changes(changes: DataFrame, rows: DataFrame, path: str, checkpoint: str) -> StreamingQuery:
+    """Append to ``path`` each change that no extract row shows within CONFIRMED_WITHIN_DAYS.
+
+    Both streams keep rows only as long as a partner may still arrive: a change is
+    settled once both watermarks have passed its last day, and comes out then if nothing has matched it.
+    """
+    in_time = lambda arrived, happened: F.col(arrived) <= F.col(happened) + F.expr(f"INTERVAL {ARRIVAL_DAYS} DAYS")
+    made = (
+        changes.where(in_time("received_at", "changed_at") & normalised_op().isin("I", "U"))
+        .select("change_id", employee_key("employee_id").alias("employee_key"), "changed_at", "source_system", *[_as_shown(F.col(f"after.{f}")).alias(f) for f in CONFIRMED_FIELDS])
+        .where("employee_key is not null")
+        .withWatermark("changed_at", f"{ARRIVAL_DAYS} days")
+    )
+    shown = (
+        rows.where(in_time("landed_at", "extracted_at"))
+        .select(employee_key("employee_id").alias("row_key"), "extracted_at", *[_as_shown(F.col(f)).alias(f"row_{f}") for f in CONFIRMED_FIELDS])
+        .where("row_key is not null")
+        .withWatermark("extracted_at", f"{ARRIVAL_DAYS} days")
+    )
+    alike = (F.col("employee_key") == F.col("row_key")) & (F.col("extracted_at") >= F.col("changed_at"))
+    alike &= F.col("extracted_at") <= F.col("changed_at") + F.expr(f"INTERVAL {CONFIRMED_WITHIN_DAYS} DAYS")
+    for field in CONFIRMED_FIELDS:
+        alike &= F.col(field) == F.col(f"row_{field}")
+    unmatched = made.join(shown, alike, "left_outer").where("row_key is null").select("change_id", "employee_key", "changed_at", "source_system")
+    return (
+        unmatched.writeStream.format("parquet").option("path", path).option("checkpointLocation", checkpoint).outputMode("append").trigger(availableNow=True).start()
+    )
+
+
+def unconfirmed_changes(spark: SparkSession, path: str, latest_extract: Column) -> DataFrame:
+    """Reported changes made SETTLED_AFTER_DAYS or more before the latest extract, replayed ones once."""
+    settled = F.col("changed_at") <= latest_extract - F.expr(f"INTERVAL {SETTLED_AFTER_DAYS} DAYS")
+    return spark.read.parquet(path).where(settled).dropDuplicates(["change_id"])

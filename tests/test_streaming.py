@@ -4,6 +4,7 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from lakecheck.operators.cdc import AFTER_FIELDS
 from lakecheck.sources.feed import parse_records
@@ -73,3 +74,21 @@ def test_merged_changes_equal_one_merge(spark, land):
     for day in (9, 3, 7):
         out = land(jobs.upsert_changes, EVENT, [_event(day * 10 + i, day, i) for i in range(5)])
     assert sorted(r.change_id for r in current_records(spark, out).collect()) == [90, 91, 92, 93, 94]
+
+
+def test_changes_without_a_matching_extract_come_out_once_settled(spark, tmp_path):
+    # Made-up careers: 1 is confirmed in other spelling, 2 is shown with an old salary, 3 too late, 4 is still open.
+    utc = dt.timezone.utc
+    day = lambda n: dt.datetime(2026, 1, 1, 12, tzinfo=utc) + dt.timedelta(days=n)
+    after = lambda salary: (salary, "Sales", "Active")
+    changes = [[(i, str(i), "u", day(10 + i), day(10 + i), "hris", after("5000")) for i in (1, 2, 3, 2)], [(4, "4", "U", day(190), day(190), "hris", after("1")), (5, "2", "D", day(200), day(200), "hris", None)]]
+    rows = [[("1", "5e3", "SALES ", "Active", day(20), day(21)), ("2", "4000", "Sales", "Active", day(20), day(20))], [("3", "5000", "Sales", "Active", day(60), day(60)), ("9", "1", "x", "Active", day(200), day(200))]]
+    schemas = "change_id long, employee_id string, op string, changed_at timestamp, received_at timestamp, source_system string, after struct<salary: string, department: string, status: string>", "employee_id string, salary string, department string, status string, extracted_at timestamp, landed_at timestamp"
+    out = str(tmp_path / "out")
+    for landed in zip(changes, rows, strict=True):
+        streams = []
+        for name, schema, part in zip(("changes", "rows"), schemas, landed, strict=True):
+            spark.createDataFrame(part, schema).coalesce(1).write.mode("append").parquet(str(tmp_path / name))
+            streams.append(jobs.landing_stream(spark, str(tmp_path / name), spark.createDataFrame([], schema).schema))
+        jobs.run(jobs.report_unconfirmed_changes(*streams, out, str(tmp_path / "checkpoint")))
+    assert sorted(r.change_id for r in jobs.unconfirmed_changes(spark, out, F.lit(day(200))).collect()) == [2, 3]
