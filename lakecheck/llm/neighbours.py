@@ -1,9 +1,11 @@
-"""Nearest neighbours by inner product, with an index of posting lists.
+"""Nearest neighbours by inner product, with an index of balanced posting lists.
 
-Vectors are listed under their nearest centroid.  A query reads the lists whose
-centroids are not much farther than the nearest ones, however many these are:
-queries in dense regions read few lists, those between clusters more, and where
-all centroids are about as far, nearly all.
+Centroids come from halving a sample again and again, so that their lists are about
+equally long.  A vector near the border between lists stands in several of them.
+The centroids form a graph that each task holds in memory: a search walks along it to
+the nearest centroid and from there over all that are not much farther.  That distance ratio
+alone decides how many lists a query reads: few in dense regions, more between clusters,
+and nearly all where all centroids are about as far.
 
 Centroids are learned from a sample of SAMPLE vectors; every vector is listed.
 A list with many vectors or many queries is split, so no task holds a whole
@@ -12,6 +14,7 @@ region however large it is.
 
 from __future__ import annotations
 
+import heapq
 import math
 import os
 from collections.abc import Iterator
@@ -27,41 +30,106 @@ from lakecheck.sources.tables import read_input, run_folder
 
 SAMPLE = 50_000
 MAX_CENTROIDS = 2_048
+# A vector also stands in lists whose centroids are up to this many times as far as its nearest, in COPIES lists at most.
+COPIED_RATIO = 1.04
+COPIES = 2
 # The nearest lists with this many entries for each neighbour asked for are always read ...
 LEAST_ENTRIES = 20
 # ... and all others up to this many times as far as these.
-SEARCHED_RATIO = 1.2
+SEARCHED_RATIO = 1.1
+# Links of each centroid to its nearest ones, and to others anywhere.
+NEAR_LINKS, FAR_LINKS = 24, 8
 # Most vectors or queries of a list in one task.
 PART = 5_000
 
 
-def _distances(vectors: np.ndarray, centroids: np.ndarray) -> np.ndarray:
-    squared = (vectors**2).sum(axis=1)[:, None] + (centroids**2).sum(axis=1) - 2 * vectors @ centroids.T
-    return np.sqrt(np.maximum(squared, 0))
-
-
-def lists_to_read(queries: np.ndarray, centroids: np.ndarray, sizes: np.ndarray, least: int) -> np.ndarray:
-    """Whether each query reads each list; ``least`` is the number of entries that it reads at least."""
-    distance = _distances(queries, centroids)
-    order = np.argsort(distance, axis=1)
-    enough = np.cumsum(sizes[order], axis=1) >= min(least, sizes.sum())
-    reach = np.take_along_axis(distance, np.take_along_axis(order, enough.argmax(axis=1)[:, None], axis=1), axis=1)
-    return (distance <= SEARCHED_RATIO * reach + 1e-9) & (sizes > 0)
-
-
-def learn_centroids(sample: np.ndarray, count: int, rounds: int = 8) -> np.ndarray:
-    """Centroids by k-means over the sample."""
+def balanced_centroids(sample: np.ndarray, count: int) -> np.ndarray:
+    """Means of ``count`` groups of about equal size, from halving the largest group until there are as many."""
     rng = np.random.default_rng(5)
-    centroids = sample[rng.choice(len(sample), min(count, len(sample)), replace=False)]
-    for _ in range(rounds):
-        nearest = np.concatenate(
-            [np.argmin((centroids**2).sum(axis=1) - 2 * part @ centroids.T, axis=1) for part in np.array_split(sample, len(sample) // 5_000 + 1)]
-        )
-        sizes = np.bincount(nearest, minlength=len(centroids))
-        sums = np.zeros_like(centroids)
-        np.add.at(sums, nearest, sample)
-        centroids = np.where(sizes[:, None] > 0, sums / np.maximum(sizes, 1)[:, None], centroids)
-    return centroids
+    groups = [(-len(sample), 0, sample)]
+    while len(groups) < min(count, len(sample)):
+        _, _, own = heapq.heappop(groups)
+        one, two = own[rng.choice(len(own), 2, replace=False)]
+        for _ in range(4):
+            order = np.argpartition(own @ (two - one), len(own) // 2)
+            halves = own[order[: len(own) // 2]], own[order[len(own) // 2 :]]
+            one, two = (half.mean(axis=0) for half in halves)
+        for half in halves:
+            heapq.heappush(groups, (-len(half), rng.integers(1 << 62), half))
+    return np.stack([own.mean(axis=0) for *_, own in groups])
+
+
+class CentroidGraph:
+    """Centroids linked with their nearest ones and a few others, searched by walking along the links."""
+
+    def __init__(self, centroids: np.ndarray) -> None:
+        self.centroids = centroids
+        squared = (centroids**2).sum(axis=1)
+        apart = squared[:, None] + squared - 2 * centroids @ centroids.T
+        near = np.argsort(apart, axis=1)[:, 1 : NEAR_LINKS + 1]
+        far = np.random.default_rng(6).integers(0, len(centroids), (len(centroids), FAR_LINKS))
+        self.links = np.concatenate([near, far], axis=1)
+
+    @staticmethod
+    def _reach(distance: np.ndarray, sizes: np.ndarray, least: int) -> np.ndarray:
+        """How far away the nearest lists with ``least`` entries are, of those seen; infinite if they hold fewer."""
+        if least <= 1:
+            return distance.min(axis=1)[:, None]
+        order = np.argsort(distance, axis=1)
+        ranked = np.take_along_axis(distance, order, axis=1)
+        enough = np.cumsum(np.where(np.isinf(ranked), 0, sizes[order]), axis=1) >= least
+        reach = np.take_along_axis(ranked, enough.argmax(axis=1)[:, None], axis=1)
+        return np.where(enough.any(axis=1)[:, None], reach, np.inf)
+
+    def within(self, points: np.ndarray, ratio: float, sizes: np.ndarray, least: int) -> np.ndarray:
+        """Distances of ``points`` to the centroids up to ``ratio`` times as far as needed; others are infinite.
+
+        Needed are the nearest lists that hold ``least`` entries together.
+        """
+        shape = len(points), len(self.centroids)
+        distance, opened = np.full(shape, np.inf), np.zeros(shape, dtype=bool)
+        least = min(least, int(sizes.sum()))
+
+        def visit(new: np.ndarray) -> None:
+            row, column = np.nonzero(new & np.isinf(distance))
+            distance[row, column] = np.linalg.norm(points[row] - self.centroids[column], axis=1)
+
+        def follow(rows: np.ndarray, columns: np.ndarray) -> None:
+            opened[rows, columns] = True
+            new = np.zeros(shape, dtype=bool)
+            new[np.repeat(rows, self.links.shape[1]), self.links[columns].ravel()] = True
+            visit(new)
+
+        first = np.zeros(shape, dtype=bool)
+        first[:, 0] = True
+        visit(first)
+        # Down to a centroid that has no nearer one among its links ...
+        rows = np.arange(len(points))
+        while len(rows):
+            nearest = distance[rows].argmin(axis=1)
+            unopened = ~opened[rows, nearest]
+            rows, nearest = rows[unopened], nearest[unopened]
+            follow(rows, nearest)
+        # ... and from there over all that are near enough.
+        while True:
+            limit = ratio * self._reach(distance, sizes, least) + 1e-9
+            rows, columns = np.nonzero(~opened & np.isfinite(distance) & (distance <= limit))
+            if not len(rows):
+                return np.where(distance <= limit, distance, np.inf)
+            follow(rows, columns)
+
+
+def lists_of_vectors(vectors: np.ndarray, graph: CentroidGraph) -> tuple[np.ndarray, np.ndarray]:
+    """Rows and lists of all entries: each vector in its nearest list, and in others about as near."""
+    distance = graph.within(vectors, COPIED_RATIO, np.ones(len(graph.centroids), dtype=int), 1)
+    nearest = np.argsort(distance, axis=1)[:, :COPIES]
+    row, place = np.nonzero(np.isfinite(np.take_along_axis(distance, nearest, axis=1)))
+    return row, nearest[row, place]
+
+
+def lists_of_queries(queries: np.ndarray, graph: CentroidGraph, sizes: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """Rows and lists that each query reads; ``least`` is the number of entries that it reads at least."""
+    return np.nonzero(np.isfinite(graph.within(queries, SEARCHED_RATIO, sizes, least)) & (sizes > 0))
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -102,12 +170,12 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20) -> D
 
     rows = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).select("embedding").toPandas()
     # Half the root of the table's size: lists and their number grow alike.
-    centroids = learn_centroids(raised(rows["embedding"]), min(MAX_CENTROIDS, math.isqrt(measured["n"]) // 2 + 1))
+    graph = CentroidGraph(balanced_centroids(raised(rows["embedding"]), min(MAX_CENTROIDS, math.isqrt(measured["n"]) // 2 + 1)))
 
     folder = run_folder(vectors.sparkSession, "neighbours")
 
     def listed(df: DataFrame, name: str, sizes: np.ndarray | None = None) -> DataFrame:
-        """Vectors with their list; or, given the ``sizes`` of the lists, queries once for each list they read."""
+        """Vectors once for each list they stand in; or, given the ``sizes`` of the lists, queries once for each they read."""
 
         def assign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for batch in batches:
@@ -115,11 +183,11 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20) -> D
                     part = batch.iloc[begin : begin + 128]
                     own = raised(part["embedding"])
                     if sizes is None:
-                        yield part.assign(list=_distances(own, centroids).argmin(axis=1))
-                        continue
-                    own[:, -1] = 0
-                    own *= np.sqrt(longest) / np.linalg.norm(own, axis=1)[:, None]
-                    row, column = np.nonzero(lists_to_read(own, centroids, sizes, LEAST_ENTRIES * k))
+                        row, column = lists_of_vectors(own, graph)
+                    else:
+                        own[:, -1] = 0
+                        own *= np.sqrt(longest) / np.linalg.norm(own, axis=1)[:, None]
+                        row, column = lists_of_queries(own, graph, sizes, LEAST_ENTRIES * k)
                     yield part.iloc[row].assign(list=column)
 
         map_frames(df, assign, "vec_id long, embedding array<double>, list int").write.parquet(path := os.path.join(folder, name))
@@ -128,7 +196,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20) -> D
     entries = listed(vectors, "entries")
     # One number for each centroid.
     counts = entries.groupBy("list").agg(F.count("*").alias("entries"))
-    sizes = np.zeros(len(centroids), dtype=np.int64)
+    sizes = np.zeros(len(graph.centroids), dtype=np.int64)
     for r in counts.collect():
         sizes[r.list] = r.entries
     asked = listed(queries.dropDuplicates(["vec_id"]), "queries", sizes)

@@ -1,7 +1,7 @@
 import numpy as np
 import pandas as pd
 
-from lakecheck.llm.neighbours import nearest_neighbours
+from lakecheck.llm.neighbours import CentroidGraph, balanced_centroids, lists_of_vectors, nearest_neighbours
 
 SCHEMA = "vec_id long, embedding array<float>"
 
@@ -71,3 +71,21 @@ def test_odd_vectors_take_no_part(spark):
     found = nearest_neighbours(table, table).collect()
     assert sorted((r.query_id, r["rank"], r.vec_id) for r in found) == [(0, 1, 8), (0, 2, 9), (8, 1, 0), (8, 2, 9), (9, 1, 8), (9, 2, 0)]
     assert nearest_neighbours(table.limit(0), table).count() == 0
+
+
+def test_graph_search_finds_the_lists_within_the_ratio():
+    rng = np.random.default_rng(3)
+    centres = rng.normal(size=(12, 16)) * 4
+    points = centres[rng.integers(0, 12, 6_000)] + rng.normal(size=(6_000, 16))
+    centroids = balanced_centroids(points, 60)
+    sizes = np.bincount(((points[:, None] - centroids) ** 2).sum(axis=2).argmin(axis=1), minlength=60)
+    assert len(centroids) == 60 and sizes.max() < 3 * sizes.mean()
+    graph = CentroidGraph(centroids)
+    distance = np.linalg.norm(points[:300, None] - centroids, axis=2)
+    wanted = distance <= 1.3 * distance.min(axis=1)[:, None]
+    found = np.isfinite(graph.within(points[:300], 1.3, np.ones(60, dtype=int), 1))
+    assert (found & ~wanted).mean() < 0.01
+    assert (found & wanted).sum() > 0.98 * wanted.sum()
+    row, column = lists_of_vectors(points[:300], graph)
+    assert set(row) == set(range(300)) and len(row) > 300
+    assert np.bincount(row).max() <= 2
