@@ -36,7 +36,7 @@ COPIES = 2
 # The nearest lists with this many entries for each neighbour asked for are always read ...
 LEAST_ENTRIES = 20
 # ... and all others up to this many times as far as these.
-SEARCHED_RATIO = 1.1
+SEARCHED_RATIO = 1.12
 # Links of each centroid to its nearest ones, and to others anywhere.
 NEAR_LINKS, FAR_LINKS = 24, 8
 # Most vectors or queries of a list in one task.
