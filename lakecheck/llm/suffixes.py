@@ -5,9 +5,10 @@ the word position whose following words hash lowest within a window.  Equal
 passages have equal minimisers, so every passage of MIN_WORDS words has at
 least one suffix in the array.  The suffixes are sorted over the whole cluster,
 neighbours that begin alike are matched, and each match is extended to the left
-and the right as far as both texts agree.  A second sort puts suffixes together
-that begin alike and have the same words before them, for passages that end soon
-after a minimiser.
+and the right as far as both texts agree.  Suffixes are ordered word by word up to
+the length of a passage, so texts that go on alike are neighbours however many
+others share their beginning.  A second sort goes by the words before the suffix,
+for passages that end soon after a minimiser.
 """
 
 from __future__ import annotations
@@ -27,12 +28,14 @@ from lakecheck.llm.words import hashed_words, mix, windows
 from lakecheck.sources.tables import read_input, run_folder
 
 MIN_WORDS = 50
-# A suffix is sorted by the hash of its first words and that of as many words after or before them.
+# A suffix is sorted by the hash of its first words, then by the single words after or before them.
 SEED_WORDS = 16
 # Any MIN_WORDS words hold this many seeds, of which the lowest is kept.
 WINDOW = MIN_WORDS - SEED_WORDS + 1
+# A passage reaches up to this many words beyond its lowest seed, to either side.
+CONTEXT_WORDS = WINDOW - 1
 
-_SUFFIX = "seed long, after long, before long, doc_id long, at int"
+_SUFFIX = "seed long, after binary, before binary, doc_id long, at int"
 
 
 def minimisers(seeds: np.ndarray) -> np.ndarray:
@@ -44,6 +47,15 @@ def minimisers(seeds: np.ndarray) -> np.ndarray:
     return np.unique(sliding_window_view(order, WINDOW).argmin(axis=1) + np.arange(len(seeds) - WINDOW + 1))
 
 
+def contexts(hashes: np.ndarray, at: np.ndarray) -> tuple[list[bytes], list[bytes]]:
+    """Two bytes for each of the words after the seeds at ``at``, and for each before them, nearest first."""
+    edge = np.zeros(CONTEXT_WORDS, dtype=">u2")
+    words = sliding_window_view(np.concatenate([edge, hashes.astype(">u2"), edge]), CONTEXT_WORDS)
+    key = f"V{2 * CONTEXT_WORDS}"
+    after, before = words[at + CONTEXT_WORDS + SEED_WORDS], words[at][:, ::-1]
+    return tuple(np.ascontiguousarray(x).view(key).ravel().tolist() for x in (after, before))
+
+
 def _suffixes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         ids = batch["doc_id"].to_numpy()
@@ -53,9 +65,8 @@ def _suffixes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 seeds = windows(words.hashes[begin:end], range(SEED_WORDS))
                 at = minimisers(seeds)
                 if len(at):
-                    edge = np.zeros(SEED_WORDS, dtype=np.uint64)
-                    seed = np.concatenate([edge, seeds, edge]).view(np.int64)
-                    keys = {"seed": seed[at + SEED_WORDS], "after": seed[at + 2 * SEED_WORDS], "before": seed[at]}
+                    after, before = contexts(words.hashes[begin:end], at)
+                    keys = {"seed": seeds[at].view(np.int64), "after": after, "before": before}
                     yield pd.DataFrame({**keys, "doc_id": ids[row], "at": words.start[begin:end][at]})
 
 
@@ -148,9 +159,9 @@ def repeated_passages(spark: SparkSession, docs: DataFrame) -> DataFrame:
         order = ["seed", context, "doc_id", "at"]
         found = stored(
             map_frames(
-                suffixes.repartitionByRange(*order).sortWithinPartitions(*order),
+                suffixes.select(*order).repartitionByRange(*order).sortWithinPartitions(*order),
                 _neighbours,
-                f"{_SUFFIX}, other_id long, other_at int",
+                f"seed long, {context} binary, doc_id long, at int, other_id long, other_at int",
             ),
             f"neighbours-{context}",
         )
@@ -164,7 +175,7 @@ def repeated_passages(spark: SparkSession, docs: DataFrame) -> DataFrame:
             .where("other_seed = seed and other_id <> doc_id")
             .drop("other_seed")
         )
-        return found.where("other_id is not null").unionByName(edges)
+        return found.where("other_id is not null").unionByName(edges).drop(context)
 
     later = F.col("doc_id") > F.col("other_id")
     pairs = stored(
