@@ -2,9 +2,10 @@
 
 Addresses and numbers are found by their form.  Deleting them is not enough
 where the words next to them occur with one person only.  How much a word tells
-about an entity is measured on the whole corpus: the pointwise mutual
-information of both, as a share of the information content of the entity.  Words
-beyond DISCLOSURE are marked for removal too.
+about an entity is measured on the whole corpus: by how many bits it narrows the
+search for the entity (their pointwise mutual information), and how many are then
+still missing.  Words that leave too few missing are marked for removal too, such as
+a name that stands nowhere but beside one address.
 """
 
 from __future__ import annotations
@@ -26,10 +27,13 @@ from lakecheck.sources.tables import read_input, run_folder
 KINDS = ("email", "ip", "card", "phone", "term")
 # Words on each side of an entity that may give it away.
 CONTEXT_WORDS = 10
-# Share of an entity's information that a word must carry to be removed, and in how many
-# different contexts the two must meet; copies of one text are one context.
-DISCLOSURE = 0.9
-MIN_CONTEXTS = 2
+# A word is removed if after it at most so many bits are missing to tell the entity, and it gives
+# at least so many: at 1 and 2, the entity is near every other occurrence of the word, and
+# four times as frequent there as in the whole corpus.
+MISSING_BITS = 1.0
+GIVEN_BITS = 2.0
+# Every word is taken to occur in half a document more, without the entity, so that one meeting proves less than many.
+UNSEEN_DOCS = 0.5
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -74,8 +78,8 @@ def entities(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
-def _context(text: str, found: list[tuple[int, int, int]]) -> Iterator[tuple[int, int, int, int, int]]:
-    """(entity, word, begin, end, context) of the words around each entity, but for words of entities."""
+def _context(text: str, found: list[tuple[int, int, int]]) -> Iterator[tuple[int, int, int, int]]:
+    """(entity, word, begin, end) of the words around each entity, but for words of entities."""
     words = next(hashed_words([text]))
     place = np.cumsum((np.frombuffer(words.texts[0] + b" ", dtype=np.uint8) & 0xC0) != 0x80) - 1
     begins, ends = place[words.start], place[words.end]
@@ -88,14 +92,14 @@ def _context(text: str, found: list[tuple[int, int, int]]) -> Iterator[tuple[int
     hashes = words.hashes.view(np.int64)
     for name, low, high in near:
         around = np.flatnonzero(~taken[low:high]) + low
-        entity, context = xxhash.xxh3_64_intdigest(name), xxhash.xxh3_64_intdigest(hashes[around].tobytes())
+        entity = xxhash.xxh3_64_intdigest(name) >> 1
         for i in around:
-            yield entity >> 1, hashes[i], begins[i], ends[i], context >> 1
+            yield entity, hashes[i], begins[i], ends[i]
 
 
 _FOUND = (
     "doc_id long, text_key long, begins array<int>, kinds array<int>, ends array<int>, entity array<long>, "
-    "word array<long>, word_begin array<int>, word_end array<int>, context array<long>"
+    "word array<long>, word_begin array<int>, word_end array<int>"
 )
 
 
@@ -106,7 +110,7 @@ def _search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for doc_id, key, text in zip(batch["doc_id"], batch["text_key"], batch["text"]):
             found = entities(text) if text else []
             around = zip(*_context(text, found)) if found else ()
-            rows.append((doc_id, key, *(zip(*found) if found else ([],) * 3), *(list(around) or ([],) * 5)))
+            rows.append((doc_id, key, *(zip(*found) if found else ([],) * 3), *(list(around) or ([],) * 4)))
         yield pd.DataFrame(rows, columns=columns, dtype=object)
 
 
@@ -133,23 +137,17 @@ def personal_data(spark: SparkSession, docs: DataFrame) -> DataFrame:
     found = spark.read.parquet(path)
 
     near = found.select(
-        "doc_id", "text_key", F.inline(F.arrays_zip("entity", "word", "word_begin", "word_end", "context"))
+        "doc_id", "text_key", F.inline(F.arrays_zip("entity", "word", "word_begin", "word_end"))
     )
     total = F.lit(float(found.count()))
     words = map_frames(texts.select("text"), _word_counts, "word long, docs long").groupBy("word").agg(F.sum("docs").alias("word_docs"))
     entity_docs = near.select("entity", "doc_id").distinct().groupBy("entity").agg(F.count("*").alias("entity_docs"))
-    together = (
-        near.groupBy("entity", "word", "doc_id").agg(F.min("context").alias("context"))
-        .groupBy("entity", "word")
-        .agg(F.count("*").alias("docs"), F.min("context").alias("one"), F.max("context").alias("other"))
-    )
-    information = F.log(total / F.col("entity_docs"))
-    mutual = F.log(F.col("docs") * total / (F.col("entity_docs") * F.col("word_docs")))
+    together = near.select("entity", "word", "doc_id").distinct().groupBy("entity", "word").agg(F.count("*").alias("docs"))
+    missing = F.log2((F.col("word_docs") + UNSEEN_DOCS) / F.col("docs"))
     revealing = (
-        together.where("one <> other")
-        .join(entity_docs, "entity")
+        together.join(entity_docs, "entity")
         .join(words, "word")
-        .where((information > 0) & (mutual >= DISCLOSURE * information))
+        .where((missing <= MISSING_BITS) & (F.log2(total / F.col("entity_docs")) - missing >= GIVEN_BITS))
         .select("entity", "word")
     )
     terms = (

@@ -1,4 +1,7 @@
+import math
+import random
 import re
+from collections import defaultdict
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -59,10 +62,51 @@ def test_words_that_give_an_entity_away_are_marked(spark):
     assert all(not marked[i] and clean[i] == texts[i] for i in range(10, 60))
 
 
-def test_copies_of_a_text_are_one_context(spark):
-    text = f"{sentence(1, 20)} write to me@mail.example {sentence(2, 20)}"
-    marked, _ = _spans(spark, {**{i: text for i in range(8)}, **{i: sentence(i, 30) for i in range(20, 60)}})
-    assert all(marked[i] == [("me@mail.example", "email")] for i in range(8))
+def test_a_unique_name_beside_a_unique_address_is_marked(spark):
+    # A made-up person whom a single text names; all other words are common ones.
+    common = sentence(1, 30)
+    texts = {i: common for i in range(20)} | {50: f"{common} Zorblatt zb@mail.example {common}"}
+    marked, clean = _spans(spark, texts)
+    assert marked.pop(50) == [("Zorblatt", "term"), ("zb@mail.example", "email")]
+    assert clean[50] == f"{common} [TERM] [EMAIL] {common}"
+    assert not any(marked.values())
+
+
+def test_terms_equal_those_of_a_plain_count(spark):
+    rng, texts = random.Random(5), {}
+    for i in range(150):
+        own = [f"w{int(rng.paretovariate(0.6)) % 400}" for _ in range(40)]
+        for _ in range(i % 3):
+            person = rng.randrange(25)
+            at = rng.randrange(len(own))
+            own[at:at] = [f"name{person}", f"p{person}@mail.example"]
+        texts[i] = " ".join(own)
+
+    near, holds, has = defaultdict(set), defaultdict(set), defaultdict(set)
+    for i, text in texts.items():
+        own = text.split()
+        for j, word in enumerate(own):
+            holds[word].add(i)
+            if "@" in word:
+                has[word].add(i)
+                for other in own[max(0, j - 10) : j + 11]:
+                    near[word, other].add(i)
+
+    def reveals(entity, word):
+        missing = math.log2((len(holds[word]) + 0.5) / len(near[entity, word]))
+        return missing <= 1 and math.log2(len(texts) / len(has[entity])) - missing >= 2
+
+    expected = {}
+    for i, text in texts.items():
+        own = text.split()
+        expected[i] = [
+            (word, "email" if "@" in word else "term")
+            for j, word in enumerate(own)
+            if "@" in word or any("@" in e and reveals(e, word) for e in own[max(0, j - 10) : j + 11])
+        ]
+    marked, _ = _spans(spark, texts)
+    assert marked == expected
+    assert sum(kind == "term" for found in marked.values() for _, kind in found) > 20
 
 
 def test_odd_rows(spark):
