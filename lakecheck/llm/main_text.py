@@ -4,11 +4,13 @@ The element trees of all pages of a host are merged: elements with the same path
 of tags and classes are one node.  A node matters as far as pages differ in it,
 in the words it holds (content) or in how its children are laid out
 (presentation); both are measured as entropy over the pages.  Branches that
-look and read the same on every page are the site's frame and are removed.
+look and read the same on every page are the site's frame and are removed, also
+inside articles, such as a box about the author.  Pages with equal texts count as
+one page, so an article that a site shows at many addresses is not its frame.
 
-Elements that say what they are need no measuring: menus, adverts, comments
-and the like always go, though their words may differ from page to page, and
-articles always stay, though a site may show one article on many pages.
+What elements say about themselves is a hint.  Menus, adverts, comments and the
+like go without being measured, as their words may differ from page to page; but
+a branch that holds the only article of its page stays, whatever it is called.
 """
 
 from __future__ import annotations
@@ -57,27 +59,39 @@ _APART = frozenset(
 )
 # ... and words that name the frame around it, which may hold the article.
 _FRAME = frozenset("header masthead footer nav navbar navigation menu sidebar aside toolbar complementary contentinfo".split())
+# An article has a heading of its own.
+_NOT_IN_ARTICLES = _APART | _FRAME - {"header", "masthead"}
+# Names with one of these tell a state, such as comments-open or with-sidebar.
+_STATES = frozenset("has with no non without open opened closed enabled disabled free".split())
 _WORD = re.compile(r"[a-z]+")
 
 
+def _named(attrs: list[tuple[str, str | None]]) -> set[str]:
+    """Words by which an element names itself."""
+    names = (_WORD.findall(name) for k, v in attrs if v and k in ("class", "id", "role") for name in v.lower().split())
+    return {word for name in names if len(name) == 1 or _STATES.isdisjoint(name) for word in name}
+
+
 class _Element:
-    __slots__ = ("tag", "path", "role", "children")
+    __slots__ = ("tag", "path", "role", "doubt", "children")
 
-    def __init__(self, tag: str, path: str, role: str) -> None:
-        self.tag, self.path, self.role, self.children = tag, path, role, []
+    def __init__(self, tag: str, path: str, role: str, doubt: int) -> None:
+        self.tag, self.path, self.role, self.doubt, self.children = tag, path, role, doubt, []
 
 
 class PageBlocks(HTMLParser):
-    """Blocks of text of a page, as (path, role, text); ``styles`` has the children of each path.
+    """Blocks of text of a page, as (path, role, doubt, text); ``styles`` has the children of each path.
 
-    The role is ``article``, ``frame``, ``apart`` (never article text) or empty (not said).
+    The role is ``article``, ``frame`` or empty (not said).  Text of elements that
+    are apart from any article is left out.  The doubt about an article is the
+    number of elements around it that name themselves something else.
     """
 
     def __init__(self, html: str) -> None:
         super().__init__(convert_charrefs=True)
-        self.open = [_Element("", "", "")]
+        self.open = [_Element("", "", "", 0)]
         self.parts: list[str] = []
-        self.blocks: list[tuple[str, str, str]] = []
+        self.blocks: list[tuple[str, str, int, str]] = []
         self.styles: list[tuple[str, str]] = []
         self.feed(html)
         self.close()
@@ -91,7 +105,7 @@ class PageBlocks(HTMLParser):
             if text:
                 # Inline elements are part of the block around them.
                 block = next(e for e in reversed(self.open) if e.tag not in _INLINE)
-                self.blocks.append((block.path, self.open[-1].role, text))
+                self.blocks.append((block.path, block.role, block.doubt, text))
 
     def _leave(self) -> None:
         if self.open[-1].tag not in _INLINE:
@@ -100,17 +114,25 @@ class PageBlocks(HTMLParser):
         if element.children:
             self.styles.append((element.path, " ".join(element.children)))
 
-    def _role(self, tag: str, attrs: list[tuple[str, str | None]], parent: str) -> str:
-        if parent == "apart" or tag in _NEVER_TEXT:
-            return "apart"
-        named = {w for k, v in attrs if v and k in ("class", "id", "role") for w in _WORD.findall(v.lower())}
-        if named & _APART and tag not in ("html", "body"):
-            return "apart"
+    def _role(self, tag: str, attrs: list[tuple[str, str | None]], parent: _Element) -> tuple[str, int]:
+        """Role of a new element, and the doubt about articles in it."""
+        if parent.role == "never" or tag in _NEVER_TEXT:
+            return "never", 0
+        if tag in ("html", "body"):
+            return parent.role, parent.doubt
+        named = _named(attrs)
+        inside = parent.role == "article"
+        apart = not named.isdisjoint(_NOT_IN_ARTICLES if inside else _APART)
+        if inside and (apart or tag in ("footer", "form")):
+            return "never", 0
+        doubt = parent.doubt + apart
         if tag in _ARTICLE:
-            return "article"
-        if parent != "article" and tag != "body" and (tag in ("header", "footer", "form") or named & _FRAME):
-            return "frame"
-        return "apart" if tag in ("footer", "form") else parent
+            return "article", doubt
+        if inside:
+            return "article", doubt
+        if apart or parent.role == "apart":
+            return "apart", doubt
+        return "frame" if tag in ("header", "footer", "form") or named & _FRAME else parent.role, doubt
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in _INLINE:
@@ -134,7 +156,7 @@ class PageBlocks(HTMLParser):
         parent = self.open[-1]
         style = tag + "".join(f".{v}" for k, v in attrs if k == "class" and v)
         parent.children.append(style)
-        self.open.append(_Element(tag, f"{parent.path}/{style}", self._role(tag, attrs, parent.role)))
+        self.open.append(_Element(tag, f"{parent.path}/{style}", *self._role(tag, attrs, parent)))
 
     def _leave_tag(self) -> str:
         tag = self.open[-1].tag
@@ -149,34 +171,65 @@ class PageBlocks(HTMLParser):
             self._flush()
 
     def handle_data(self, data: str) -> None:
-        self.parts.append(data)
+        if self.open[-1].role not in ("never", "apart"):
+            self.parts.append(data)
+
+
+def candidates(html: str | None) -> tuple[bool, list[tuple[str, str]], list[tuple[str, str]]]:
+    """What may be main text: whether it is an article, its blocks as (path, text), and the children of their paths.
+
+    Of several articles those count about which there is least doubt.  A page
+    without any has the blocks that do not say what they are.
+    """
+    if not html:
+        return False, [], []
+    parsed = PageBlocks(html)
+    least = min((doubt for _, role, doubt, _ in parsed.blocks if role == "article"), default=None)
+    wanted = ("", 0) if least is None else ("article", least)
+    blocks = [(path, text) for path, role, doubt, text in parsed.blocks if (role, doubt) == wanted]
+    paths = {path for path, _ in blocks}
+    return least is not None, blocks, [(path, style) for path, style in parsed.styles if path in paths]
+
+
+_PARSED = (
+    "page_id long, url string, host string, article boolean, variant long, "
+    "paths array<long>, texts array<string>, nodes array<long>, layouts array<long>"
+)
+
 
+def _key(value: str) -> int:
+    return xxhash.xxh3_64_intdigest(value.encode("utf-8", "surrogatepass")) >> 1
 
-def _features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Content and layout of the nodes of each page that do not say what they are."""
+
+def _parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    columns = [part.split()[0] for part in _PARSED.split(", ")]
     for batch in batches:
         rows = []
-        for page, host, html in zip(batch["page_id"], batch["host"], batch["html"]):
-            parsed = PageBlocks(html)
-            plain = [(path, text) for path, role, text in parsed.blocks if not role]
-            paths = {path for path, _ in plain}
-            layouts = [(path, style) for path, style in parsed.styles if path in paths]
-            for kind, found in (("content", plain), ("layout", layouts)):
-                rows += [(host, path, kind, xxhash.xxh3_64_intdigest(x) >> 1, page) for path, x in set(found)]
-        yield pd.DataFrame(rows, columns=["host", "path", "kind", "feature", "page_id"], dtype=object)
+        for page, url, host, html in zip(batch["page_id"], batch["url"], batch["host"], batch["html"]):
+            article, blocks, styles = candidates(html)
+            texts = [text for _, text in blocks]
+            own = sorted({(_key(path), _key(style)) for path, style in styles})
+            variant = _key("\n".join(texts))
+            rows.append((page, url, host, article, variant, [_key(p) for p, _ in blocks], texts, [p for p, _ in own], [x for _, x in own]))
+        yield pd.DataFrame(rows, columns=columns, dtype=object)
 
 
-def site_frames(pages: DataFrame) -> DataFrame:
+def site_frames(parsed: DataFrame) -> DataFrame:
     """Nodes of low importance by host: (host, frame), an array of paths.
 
-    ``pages`` has (page_id, host, html).  The importance of a node is the mean
-    over its texts (or layouts) of 1 - log(pages with it) / log(pages with the node);
-    the higher of content and presentation counts.
+    The importance of a node is the mean over its texts (or layouts) of
+    1 - log(pages with it) / log(pages with the node); the higher of content and
+    presentation counts.  Pages with equal texts are one page.
     """
-    features = map_frames(pages, _features, "host string, path string, kind string, feature long, page_id long")
-    # A page has a feature once, so rows are pages; partial sums keep a large host from one task.
-    counted = features.groupBy("host", "path", "kind", "feature").agg(F.count("*").alias("pages"))
-    seen = features.where("kind = 'content'").select("host", "path", "page_id").distinct()
+
+    def features(kind: str, paths: str, values: str) -> DataFrame:
+        return parsed.select("host", "variant", F.lit(kind).alias("kind"), F.inline(F.arrays_zip(F.col(paths).alias("path"), F.col(values).alias("value"))))
+
+    content = features("content", "paths", "texts").withColumn("value", F.xxhash64("value"))
+    found = content.union(features("layout", "nodes", "layouts")).where("host is not null").distinct()
+    # Partial sums keep a large host from one task.
+    counted = found.groupBy("host", "path", "kind", "value").agg(F.count("*").alias("pages"))
+    seen = content.where("host is not null").select("host", "path", "variant").distinct()
     nodes = seen.groupBy("host", "path").agg(F.count("*").alias("node_pages")).where(F.col("node_pages") >= MIN_PAGES)
     return (
         counted.join(nodes, ["host", "path"])
@@ -190,37 +243,32 @@ def site_frames(pages: DataFrame) -> DataFrame:
     )
 
 
-def page_text(html: str | None, frame: frozenset[str]) -> str:
-    """Blocks of the article of a page, parted by empty lines; without an article, of what is not a frame."""
-    if not html:
-        return ""
-    blocks = PageBlocks(html).blocks
-    article = [text for _, role, text in blocks if role == "article"]
-    return "\n\n".join(article or [text for path, role, text in blocks if not role and path not in frame])
-
-
 def main_texts(pages: DataFrame) -> DataFrame:
     """Main text of every row of ``pages`` (page_id, url, html, ...): (page_id, url, text, n_chars).
 
     Null and empty pages have an empty text.  Pages without a usable url belong
-    to no site and lose only what says itself that it is not article text.
-    Repeated rows are pages of their own.
+    to no site and lose only what says itself that it is not article text.  An
+    article of which nothing would be left stays whole.  Repeated rows are pages
+    of their own.
     """
-    hosted = pages.select("page_id", "url", "html", F.lower(F.try_parse_url("url", F.lit("HOST"))).alias("host"))
+    spark = pages.sparkSession
+    folder = run_folder(spark, "main-text")
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(path := os.path.join(folder, name))
+        return spark.read.parquet(path)
+
+    hosted = pages.select("page_id", "url", F.lower(F.try_parse_url("url", F.lit("HOST"))).alias("host"), "html")
+    parsed = stored(map_frames(hosted, _parse, _PARSED), "parsed")
     # As a table of known size, Spark can send few frames to the pages instead of moving all pages by host.
-    path = os.path.join(run_folder(pages.sparkSession, "main-text"), "frames")
-    site_frames(hosted.where("host is not null and html is not null").select("page_id", "host", "html")).write.parquet(path)
-    frames = pages.sparkSession.read.parquet(path)
-
-    def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            texts = [
-                page_text(html, frozenset(() if frame is None else frame)) for html, frame in zip(batch["html"], batch["frame"])
-            ]
-            yield pd.DataFrame({"page_id": batch["page_id"], "url": batch["url"], "text": texts, "n_chars": [len(t) for t in texts]})
-
-    return map_frames(
-        hosted.join(frames, "host", "left").drop("host"), extract, "page_id long, url string, text string, n_chars long"
+    frames = stored(site_frames(parsed), "frames")
+    kept = F.filter("texts", lambda _, i: ~F.array_contains("frame", F.get("paths", i)))
+    whole = F.col("frame").isNull() | (F.col("article") & (F.size("kept") == 0))
+    return (
+        parsed.join(frames, "host", "left")
+        .withColumn("kept", kept)
+        .select("page_id", "url", F.array_join(F.when(whole, F.col("texts")).otherwise(F.col("kept")), "\n\n").alias("text"))
+        .withColumn("n_chars", F.length("text").cast("long"))
     )
 
 

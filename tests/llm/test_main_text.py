@@ -1,4 +1,4 @@
-from lakecheck.llm.main_text import main_texts, page_text
+from lakecheck.llm.main_text import candidates, main_texts
 
 from .texts import sentence
 
@@ -6,7 +6,7 @@ SCHEMA = "page_id long, url string, html string"
 
 
 def _text(html):
-    return page_text(html, frozenset())
+    return "\n\n".join(text for _, text in candidates(html)[1])
 
 
 def test_blocks_references_and_white_space():
@@ -23,6 +23,30 @@ def test_only_the_article_stays():
     assert _text(html) == "Title\n\nText"
 
 
+def test_names_of_elements_do_not_hide_the_only_article():
+    text = "<h1>Title</h1><p>Text</p>"
+    assert _text(f"<article class='post comments-open'>{text}</article>") == "Title\n\nText"
+    assert _text(f"<main><h1>Title</h1><article class='post comments-open'><p>Text</p></article></main>") == "Title\n\nText"
+    page = f"<div id='promo-page'><article>{text}<div class='share'>Share</div></article><div class='comments'><article>Nice!</article></div></div>"
+    assert _text(page) == "Title\n\nText"
+    assert _text(f"<main><div class='content with-sidebar'>{text}</div></main>") == "Title\n\nText"
+
+
+def test_sidebars_and_adverts_inside_an_article_go():
+    html = """<article><div class="article-header"><h1>Title</h1></div><div class="sidebar"><p>More</p></div>
+    <p>One <span class='ad'>Buy <b>now</b></span>two</p><p class="ad">Buy</p></article>"""
+    assert _text(html) == "Title\n\nOne two"
+
+
+def test_a_box_that_repeats_in_every_article_of_a_site_goes(spark):
+    box = "<div class='by'><p>Written by the desk.</p><p>Write to us.</p></div>"
+    rows = [(i, f"https://b.example.org/{i}", f"<article><p>{sentence(i, 30)}</p>{box}<p>{sentence(i + 100, 9)}</p></article>") for i in range(30)]
+    rows += [(99, "https://c.example.org/", rows[0][2])]
+    found = {r.page_id: r.text for r in main_texts(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert "Written by the desk.\n\nWrite to us." in found.pop(99)
+    assert found == {i: f"{sentence(i, 30)}\n\n{sentence(i + 100, 9)}" for i in range(30)}
+
+
 def test_broken_and_empty_pages():
     assert _text(None) == _text("") == _text("<article>") == ""
     assert _text("plain") == "plain"
