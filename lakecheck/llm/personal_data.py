@@ -199,15 +199,16 @@ def personal_data_report(spark: SparkSession, folder: str) -> DataFrame:
     names = F.array(*map(F.lit, KINDS))
     term = KINDS.index("term")
 
+    def count(kind: int) -> F.Column:
+        # A second parameter of the condition would be the element's index, so the kind comes from outside.
+        return F.size(F.filter("spans", lambda x: x["kind"] == kind)).cast("long")
+
     def listed(spans: F.Column) -> F.Column:
         return F.array_join(F.transform(spans, lambda x: F.concat_ws(":", F.get(names, x["kind"]), x["begin"], x["end"])), ",")
 
     return personal_data(spark, read_input(spark, folder, "documents")).select(
         "doc_id",
-        *(
-            F.size(F.filter("spans", lambda x, kind=kind: x["kind"] == kind)).cast("long").alias(f"n_{name}")
-            for kind, name in enumerate(KINDS[:term])
-        ),
+        *(count(kind).alias(f"n_{name}") for kind, name in enumerate(KINDS[:term])),
         F.sha2(listed(F.filter("spans", lambda x: x["kind"] != term)), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )

@@ -1,3 +1,4 @@
+import hashlib
 import math
 import random
 import re
@@ -6,7 +7,7 @@ from collections import defaultdict
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from lakecheck.llm.personal_data import KINDS, entities, personal_data, redacted
+from lakecheck.llm.personal_data import KINDS, entities, personal_data, personal_data_report, redacted
 
 from .texts import corpus, odd_rows, sentence
 
@@ -115,3 +116,22 @@ def test_odd_rows(spark):
     assert [r.spans for r in found.collect()] == [[]] * docs.count()
     assert redacted(docs, found).count() == docs.count()
     assert personal_data(spark, docs.limit(0)).count() == 0
+
+
+def test_report_counts_each_kind(spark, tmp_path):
+    # Made-up addresses and numbers.
+    texts = {
+        1: "write to a@mail.example or b@mail.example",
+        2: "from 10.0.0.1 and 10.0.0.2, then 10.0.0.3",
+        3: "paid by 4111 1111 1111 1111, call +1 (555) 010-0199 or +1 (555) 010-0198, see 10.0.0.1",
+        4: "nothing here",
+        5: None,
+    }
+    corpus(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    found = {r.doc_id: r for r in personal_data_report(spark, str(tmp_path)).collect()}
+    for i, text in texts.items():
+        base = _plain(text or "")
+        counts = [sum(kind == k for _, kind, _ in base) for k in range(4)]
+        assert [found[i].n_email, found[i].n_ip, found[i].n_card, found[i].n_phone] == counts
+        assert found[i].base_sha256 == hashlib.sha256(",".join(f"{KINDS[k]}:{a}:{b}" for a, k, b in base).encode()).hexdigest()
+    assert (found[1].n_email, found[2].n_ip, found[3].n_card, found[3].n_phone) == (2, 3, 1, 2)
