@@ -16,6 +16,7 @@ from lakecheck.functions.rules import strict_rules, where_all_pass
 from lakecheck.functions.values import iso_date
 from lakecheck.operators.cdc import AFTER_FIELDS, governing_events
 from lakecheck.operators.current import ORDER_COLUMNS, latest_per_key, with_employee_key
+from lakecheck.operators.lookup import join_dimension
 from lakecheck.sources.runs import add_to_table, complete_runs, replace_table, stored_table
 from lakecheck.sources.tables import EMPLOYEE_FIELDS, LANDING_COLUMNS
 
@@ -33,9 +34,11 @@ def append_new_files(spark: SparkSession, arrived: DataFrame, bronze: str, fmt:
     after a crash or a restart adds nothing twice.
     """
     table = stored_table(spark, bronze, fmt)
-    new = arrived if table is None else arrived.join(table.select("source_file").distinct(), "source_file", "left_anti")
-    first = new.groupBy("source_file").agg(F.min("arrival").alias("arrival"))
-    rows = new.join(first, ["source_file", "arrival"], "left_semi").select(*EMPLOYEE_FIELDS, *LANDING_COLUMNS)
+    first = arrived.groupBy("source_file").agg(F.min("arrival").alias("arrival"))
+    if table is not None:
+        first = first.join(table.select("source_file").distinct(), "source_file", "left_anti")
+    # Only file names are compared; the rows themselves stay where they are.
+    rows = join_dimension(arrived, first, ["source_file", "arrival"], "left_semi").select(*EMPLOYEE_FIELDS, *LANDING_COLUMNS)
     return add_to_table(rows, bronze, fmt, label="bronze load")
 
 

@@ -83,3 +83,21 @@ def test_numeric_file_names_stay_text(spark, sf0001, tmp_path):
     assert incremental.append_new_files(spark, rows, root) == 20
     assert incremental.append_new_files(spark, rows, root) == 0
     assert {r.source_file for r in stored_table(spark, root).collect()} == {"007"}
+
+
+def test_loading_new_files_does_not_shuffle_their_rows(spark, sf0001, tmp_path, monkeypatch):
+    plans, add = [], incremental.add_to_table
+
+    def planned(df, *args, **kwargs):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return add(df, *args, **kwargs)
+
+    monkeypatch.setattr(incremental, "add_to_table", planned)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        arrived = spark.read.parquet(f"{sf0001}/employee_rows.parquet").selectExpr("*", "1 as arrival")
+        assert incremental.append_new_files(spark, arrived, str(tmp_path / "bronze")) == arrived.count()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plans[0] and "SortMergeJoin" not in plans[0]
