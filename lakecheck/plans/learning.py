@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lakecheck.functions.rules import all_pass, strict_rules, where_all_pass
 from lakecheck.functions.values import employee_key, finite_number_value, iso_date, name_key
-from lakecheck.operators.anomaly import score_rows, shape_frequencies
+from lakecheck.operators.anomaly import score_rows, shape_frequencies, with_shapes
 from lakecheck.operators.current import current_employees, with_employee_key
 from lakecheck.operators.lookup import checked_broadcast
 from lakecheck.operators.matching import match_names
@@ -153,12 +153,12 @@ def anomalous_row_detection(spark: SparkSession, sf_dir: str) -> DataFrame:
     ``passes_rules`` shows whether the strict rules accept the row, so the
     highest-scoring accepted rows are the bad records the rules miss.
     """
-    # Stored once: the frequencies and the scores both read the rows without their copies.
+    # Stored once: the frequencies and the scores both read the shapes of the rows without their copies.
     path = f"{run_folder(spark, 'anomalies')}/rows"
-    write_table(read_input(spark, sf_dir, EMPLOYEE_ROWS).dropDuplicates(["source_file", "line_no"]), path, label="distinct rows")
+    shaped = with_shapes(read_input(spark, sf_dir, EMPLOYEE_ROWS).withColumn("passes_rules", all_pass(strict_rules())), EMPLOYEE_FIELDS)
+    shapes = [f"_s{i}" for i in range(len(EMPLOYEE_FIELDS))]
+    once = shaped.select("source_file", "line_no", "employee_id", "passes_rules", *shapes).dropDuplicates(["source_file", "line_no"])
+    write_table(once, path, label="distinct rows")
     rows = read_table(spark, path)
     scored = score_rows(rows, EMPLOYEE_FIELDS, shape_frequencies(rows, EMPLOYEE_FIELDS), ["source_file", "line_no"])
-    return scored.select(
-        "source_file", "line_no", "employee_id", "anomaly_score", "rarest_field", "rarest_shape",
-        all_pass(strict_rules()).alias("passes_rules"),
-    )
+    return scored.select("source_file", "line_no", "employee_id", "anomaly_score", "rarest_field", "rarest_shape", "passes_rules")

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakecheck.operators import anomaly
-from lakecheck.operators.anomaly import score_rows, shape_frequencies
+from lakecheck.operators.anomaly import score_rows, shape_frequencies, with_shapes
 from lakecheck.operators.matching import match_names
 from lakecheck.plans import contract_queries, learning
 
@@ -84,3 +84,14 @@ def test_top_scores_are_bad_records_that_the_rules_miss(spark):
     top = rows["anomaly_score"].rank(ascending=False) <= 1_000
     assert scored.count() == scored.select("source_file", "line_no").distinct().count()
     assert bad[top].mean() > 2 * bad.mean()
+
+
+def test_stored_shapes_give_the_same_scores(spark):
+    fields = ["salary", "name"]
+    rows = spark.createDataFrame([(i, str(50_000 + i), "Ann Lee") for i in range(30)] + [(30, "$1,0", "Zoë  É"), (31, None, "")], "id int, salary string, name string")
+    shapes = with_shapes(rows, fields).select("id", "_s0", "_s1")
+    expected = score_rows(rows, fields, shape_frequencies(rows, fields), ["id"]).drop(*fields)
+    found = score_rows(shapes, fields, shape_frequencies(shapes, fields), ["id"])
+    assert found.columns == expected.columns
+    assert sorted(found.collect()) == sorted(expected.collect())
+    assert shapes.where("id = 30").first()[1:] == ("$9,9", "Aau  u")
