@@ -8,7 +8,7 @@ matching and time series built from the extract history.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -321,9 +321,8 @@ def headcount_month_end(spark: SparkSession, sf_dir: str, year: int = 2026) -> D
 
     Each row applies from the first month end at or after its cut time.  The
     latest row per (employee, first month end) comes from a partial
-    aggregate; it is then offered to every later month end of the year (at
-    most 12 copies) and a second aggregate keeps the latest per (employee,
-    month end).  No window or self-join over an employee's history.
+    aggregate, which leaves at most 12 rows for each employee.  Each of them
+    holds until the month end before the employee's next one.
     """
     v = with_employee_key(_valid(spark, sf_dir).select("employee_id", "department", "status", "extracted_at", "source_file", "line_no"))
     v = v.where(F.col("employee_key").isNotNull())
@@ -332,11 +331,12 @@ def headcount_month_end(spark: SparkSession, sf_dir: str, year: int = 2026) -> D
     v = v.withColumn("_m", first).where(F.col("_m") <= 12)
     packed = F.struct("extracted_at", "source_file", "line_no", "department", "status")
     per_month = v.groupBy("employee_key", "_m").agg(F.max(packed).alias("_r"))
-    offered = per_month.select("employee_key", F.explode(F.sequence(F.col("_m"), F.lit(12))).alias("_me"), "_r")
-    asof = offered.groupBy("employee_key", "_me").agg(F.max("_r").alias("_r"))
+    following = F.lead("_m", 1, 13).over(Window.partitionBy("employee_key").orderBy("_m"))
+    held = per_month.select("employee_key", "_m", "_r.department", "_r.status").withColumn("_next", following)
+    asof = held.select("department", "status", F.explode(F.sequence(F.col("_m"), F.col("_next") - 1)).alias("_me"))
     month_end = F.last_day(F.make_date(F.lit(year), F.col("_me"), F.lit(1)))
-    return asof.groupBy(month_end.alias("month_end"), F.col("_r.department").alias("department")).agg(
-        F.count(F.when(F.col("_r.status") == "Active", F.lit(1))).alias("active"),
+    return asof.groupBy(month_end.alias("month_end"), "department").agg(
+        F.count(F.when(F.col("status") == "Active", F.lit(1))).alias("active"),
         F.count(F.lit(1)).alias("total"),
     )
 

@@ -32,3 +32,9 @@ def test_matches_expected_sql(spark, sf001, fn, sql):
 @pytest.mark.parametrize("fn,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_odd_tables(spark, odd, fn, sql):
     check_against_sql(fn(spark, odd), odd, sql, rel=1e-9)
+
+
+def test_month_ends_do_not_copy_rows_before_the_latest_is_known(spark, sf0001):
+    plan = audit.headcount_month_end(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    # One partial and one final step find the latest rows; months are filled up only afterwards.
+    assert plan.count("SortAggregate") == 2
