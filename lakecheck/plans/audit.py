@@ -219,13 +219,23 @@ def name_variants_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def conflicting_rows_report(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Employees listed more than once in one file with differing field values."""
+    """Employees listed more than once in one file with differing field values.
+
+    Records are told apart by 128 bits of hash, so tasks hold numbers instead of whole records.
+    """
+    # Hashes pass over nulls, so each value comes with a mark that tells whether it is one.
+    marked = [x for f in EMPLOYEE_FIELDS for x in (F.col(f).isNull(), F.col(f))]
+    record = F.struct(F.xxhash64(*marked).alias("a"), F.xxhash64(F.lit("record"), *marked).alias("b"))
     rows = with_employee_key(_rows(spark, sf_dir)).where(F.col("employee_key").isNotNull())
-    record = F.struct(*[F.col(f) for f in EMPLOYEE_FIELDS])
-    agg = rows.groupBy("employee_key", "source_file").agg(
-        F.count_distinct("line_no").alias("lines"), F.count_distinct(record).alias("versions")
+    rows = rows.select("employee_key", "source_file", "line_no", record.alias("record"))
+    pair = ["employee_key", "source_file"]
+    # Most employees stand in a file once.  Only those with differing records are counted further.
+    spread = rows.groupBy(*pair).agg(*[f(f"record.{x}").alias(f"{f.__name__}_{x}") for x in "ab" for f in (F.min, F.max)])
+    differing = spread.where("min_a <> max_a or min_b <> max_b").select(F.col("employee_key").alias("_key"), F.col("source_file").alias("_file"))
+    same = (F.col("employee_key") == F.col("_key")) & F.col("source_file").eqNullSafe(F.col("_file"))
+    return rows.join(differing, same, "left_semi").groupBy(*pair).agg(
+        F.count_distinct("line_no").alias("lines"), F.count_distinct("record").alias("versions")
     )
-    return agg.where(F.col("versions") >= 2)
 
 
 def date_consistency_report(spark: SparkSession, sf_dir: str) -> DataFrame:
