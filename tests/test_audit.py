@@ -35,11 +35,11 @@ def test_odd_tables(spark, odd, fn, sql):
 
 
 def test_month_ends_do_not_copy_rows_before_the_latest_is_known(spark, sf0001):
-    plan = audit.headcount_month_end(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    plan = a.headcount_month_end(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     # One partial and one final step find the latest rows; months are filled up only afterwards.
     assert plan.count("SortAggregate") == 2
 
 
 def test_only_differing_records_are_counted(spark, sf0001):
-    plan = audit.conflicting_rows_report(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    plan = a.conflicting_rows_report(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     assert plan.index("Expand") < plan.index("LeftSemi")
