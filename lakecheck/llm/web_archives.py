@@ -58,13 +58,8 @@ def _header(name: str, value: Column) -> Column:
     return F.coalesce(F.concat(F.lit(f"{name}: "), value.cast("string"), F.lit(_END)), F.lit(""))
 
 
-def write_archives(captures: DataFrame, path: str, segment_bytes: int = SEGMENT_BYTES) -> None:
-    """Archive ``captures`` (capture_id long, url string, response binary) as gzipped WARC files in ``path``.
-
-    ``response`` is an HTTP response as received.  Of captures with equal payloads
-    that with the largest id is stored; the others become revisits of it.  Rows
-    that repeat an id are one capture; rows without an id or response are left out.
-    """
+def _segments(captures: DataFrame, segment_bytes: int) -> DataFrame:
+    """The pieces in which each capture is archived, with what their headers need; a revisit is one empty piece."""
     rows = captures.select("capture_id", "url", "response", F.xxhash64("response").alias("response_key")).where(
         "capture_id is not null and response is not null"
     )
@@ -76,20 +71,30 @@ def write_archives(captures: DataFrame, path: str, segment_bytes: int = SEGMENT_
         .select("capture_id", "first.*")
     )
     stored = digests.groupBy("digest").agg(F.max("capture_id").alias("stored_id"))
-    revisit = F.col("capture_id") != F.col("stored_id")
-    number = F.col("part") + 1
     parts = F.greatest(F.ceil(F.length("block") / segment_bytes), F.lit(1)).cast("int")
-    identifier = F.concat(F.lit(_ID), F.col("capture_id"))
-    kind = F.when(number > 1, "continuation").when(revisit, "revisit").otherwise("response")
-    segments = (
+    return (
         rows.join(digests.join(stored, "digest").withColumnRenamed("response_key", "kept_key"), "capture_id")
         .where("response_key = kept_key")
-        .dropDuplicates(["capture_id"])
-        .withColumn("block", F.when(revisit, F.lit(b"")).otherwise(F.col("response")))
+        # Grouped by both columns of the join, rows stay where the join has put them.
+        .dropDuplicates(["capture_id", "response_key"])
+        .withColumn("block", F.when(F.col("capture_id") != F.col("stored_id"), F.lit(b"")).otherwise(F.col("response")))
         .withColumn("parts", parts)
         .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
         .withColumn("data", F.expr(f"substring(block, part * {segment_bytes} + 1, {segment_bytes})"))
     )
+
+
+def write_archives(captures: DataFrame, path: str, segment_bytes: int = SEGMENT_BYTES) -> None:
+    """Archive ``captures`` (capture_id long, url string, response binary) as gzipped WARC files in ``path``.
+
+    ``response`` is an HTTP response as received.  Of captures with equal payloads
+    that with the largest id is stored; the others become revisits of it.  Rows
+    that repeat an id are one capture; rows without an id or response are left out.
+    """
+    revisit = F.col("capture_id") != F.col("stored_id")
+    number = F.col("part") + 1
+    identifier = F.concat(F.lit(_ID), F.col("capture_id"))
+    kind = F.when(number > 1, "continuation").when(revisit, "revisit").otherwise("response")
     several = F.col("parts") > 1
     head = F.concat(
         F.lit(f"WARC/1.1{_END}"),
@@ -107,7 +112,7 @@ def write_archives(captures: DataFrame, path: str, segment_bytes: int = SEGMENT_
         F.lit(_END),
     )
     # Two line breaks end a record, which makes each one a line of the text writer.
-    segments.select(F.concat(head.cast("binary"), "data").cast("string").alias("value")).write.option("lineSep", _END * 2).option(
+    _segments(captures, segment_bytes).select(F.concat(head.cast("binary"), "data").cast("string").alias("value")).write.option("lineSep", _END * 2).option(
         "compression", "gzip"
     ).text(path)
 

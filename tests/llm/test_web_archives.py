@@ -1,6 +1,7 @@
 import gzip
 import os
 
+from lakecheck.llm import web_archives
 from lakecheck.llm.web_archives import archived_payloads, http_payload, payload_digest, read_archives, write_archives
 
 SCHEMA = "capture_id long, url string, response binary"
@@ -59,3 +60,16 @@ def test_odd_rows(spark, tmp_path):
 
 def test_framing_that_ends_early_keeps_what_came():
     assert http_payload(b"HTTP/1.1 200\r\ntransfer-encoding: chunked\r\n\r\n5\r\nab") == b"ab"
+
+
+def test_responses_are_not_moved_again_after_they_met_their_digests(spark, capsys):
+    rows = [(i, f"http://x.example/{i}", _response(b"text")) for i in range(3)]
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        web_archives._segments(spark.createDataFrame(rows, SCHEMA), 100).explain()
+    finally:
+        spark.conf.set(threshold, before)
+    last_steps, join, _ = capsys.readouterr().out.partition("SortMergeJoin")
+    assert join and "Exchange" not in last_steps
