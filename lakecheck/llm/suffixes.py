@@ -202,5 +202,11 @@ def repeated_passages(spark: SparkSession, docs: DataFrame) -> DataFrame:
 
 
 def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """Passages that several documents of ``folder`` have in common."""
-    return repeated_passages(spark, read_input(spark, folder, "documents"))
+    """Passages that documents of ``folder`` share with others, listed under each document that holds them.
+
+    A match has a row for either side, so ``doc_id`` names every document with a shared passage.
+    """
+    found = repeated_passages(spark, read_input(spark, folder, "documents"))
+    swapped = "other_id as doc_id, other_begin as begin, other_begin + end - begin as end, doc_id as other_id, begin as other_begin, words"
+    sides = F.array(F.struct(*found.columns), F.expr(f"struct({swapped})"))
+    return found.select(F.explode(sides).alias("side")).select("side.*")

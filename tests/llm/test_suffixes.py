@@ -1,4 +1,4 @@
-from lakecheck.llm.suffixes import repeated_passages
+from lakecheck.llm.suffixes import repeated_passages, shared_passages
 
 from .texts import corpus, odd_rows, sentence, words
 
@@ -30,6 +30,17 @@ def test_a_passage_in_most_documents_grows_with_their_number_only(spark):
     assert len(found) < 10 * len(texts)
 
 
+def test_every_document_with_a_shared_passage_is_listed(spark, tmp_path):
+    texts = {i: f"{sentence(i, 5 + i)} {sentence(i // 3 + 5000, 60)} {sentence(i + 100, 20)}" for i in range(30)}
+    texts |= {i: sentence(i, 90) for i in range(50, 60)}
+    corpus(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    found = shared_passages(spark, str(tmp_path)).collect()
+    assert {r.doc_id for r in found} == set(range(30))
+    for r in found:
+        passage = texts[r.doc_id][r.begin : r.end]
+        assert len(passage.split()) == r.words and texts[r.other_id][r.other_begin :].startswith(passage)
+
+
 def _linked(pairs):
     """Smallest document that each one reaches."""
     group = {}
