@@ -58,19 +58,13 @@ def _batch_writer(root: str, build: Callable[[DataFrame], dict[str, DataFrame]])
     """foreachBatch body writing each named output to ``<root>/<name>/batch_id=<id>``.
 
     A replayed micro-batch rewrites its own folders, so outputs hold each
-    input row once however often a batch is retried.
+    input row once however often a batch is retried.  Each output reads the
+    landed files itself: that takes less time than a copy of all rows in memory.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        outputs = build(batch)
-        if len(outputs) > 1:
-            batch.persist()
-        try:
-            for name, df in outputs.items():
-                write_table(df, os.path.join(root, name, f"batch_id={batch_id}"), label=f"{name} batch {batch_id}")
-        finally:
-            if len(outputs) > 1:
-                batch.unpersist()
+        for name, df in build(batch).items():
+            write_table(df, os.path.join(root, name, f"batch_id={batch_id}"), label=f"{name} batch {batch_id}")
 
     return write
 

@@ -76,6 +76,20 @@ def test_merged_changes_equal_one_merge(spark, land):
     assert sorted(r.change_id for r in current_records(spark, out).collect()) == [90, 91, 92, 93, 94]
 
 
+def test_validation_splits_a_batch_without_a_copy_in_memory(spark, land, monkeypatch):
+    # Made-up rows; every third one lacks a valid salary.
+    fields = "employee_id name salary hire_date department status gender date_of_birth employment_type".split()
+    rows = [(str(i), "x", "n/a" if i % 3 == 0 else "10", "2020-02-29", "Sales", "Active", None, None, None) for i in range(12)]
+    copies = []
+    monkeypatch.setattr(type(spark.range(1)), "persist", lambda df, *level: copies.append(df) or df)
+    for part in (rows[:5], rows[5:]):
+        out = land(jobs.validate_extract_rows, ", ".join(f"{f} string" for f in fields), part)
+    silver, quarantine = (jobs.read_batches(spark, os.path.join(out, name)).collect() for name in ("silver", "quarantine"))
+    assert sorted(int(r.employee_id) for r in silver) == [i for i in range(12) if i % 3]
+    assert sorted((int(r.employee_id), r.failed_rules) for r in quarantine) == [(i, "salary_numeric") for i in range(0, 12, 3)]
+    assert not copies
+
+
 def test_changes_without_a_matching_extract_come_out_once_settled(spark, tmp_path):
     # Made-up careers: 1 is confirmed in other spelling, 2 is shown with an old salary, 3 too late, 4 is still open.
     utc = dt.timezone.utc
