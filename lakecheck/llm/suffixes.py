@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -60,14 +61,19 @@ def _suffixes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         ids = batch["doc_id"].to_numpy()
         for words in hashed_words(batch["text"], lower=False):
+            # One frame for many texts: most texts have few suffixes.
+            found = []
             for i, row in enumerate(words.rows):
                 begin, end = words.first[i], words.first[i + 1]
                 seeds = windows(words.hashes[begin:end], range(SEED_WORDS))
                 at = minimisers(seeds)
                 if len(at):
                     after, before = contexts(words.hashes[begin:end], at)
-                    keys = {"seed": seeds[at].view(np.int64), "after": after, "before": before}
-                    yield pd.DataFrame({**keys, "doc_id": ids[row], "at": words.start[begin:end][at]})
+                    found.append((seeds[at].view(np.int64), after, before, np.full(len(at), ids[row]), words.start[begin:end][at]))
+            if found:
+                seed, after, before, doc_id, start = zip(*found)
+                keys = {"seed": np.concatenate(seed), "after": list(chain(*after)), "before": list(chain(*before))}
+                yield pd.DataFrame({**keys, "doc_id": np.concatenate(doc_id), "at": np.concatenate(start)})
 
 
 def _neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
